@@ -5,6 +5,9 @@ scale.  Every operand is cast to double before any arithmetic: decimal
 products of these values overflow 38 digits, and decimal division silently
 keeps only six fractional places.  Divisions that can meet a zero use
 ``try_divide`` and give NULL, never infinity.
+
+The helpers return Spark SQL text, so a whole projection is sent to the JVM
+as one ``selectExpr`` and analyzed once; :func:`col` turns text into a Column.
 """
 
 from __future__ import annotations
@@ -18,26 +21,29 @@ DAYS_PER_YEAR_REWARDS = 365.25  # reward emissions use a 365.25-day year
 HOURS_PER_YEAR = 8_760.0
 
 
-def ten_pow(n: int) -> Column:
-    """10^n as an exact double literal (parsed, not computed by pow)."""
-    return F.lit(float(f"1e{n}"))
+def ten(n: int) -> str:
+    """10^n as an exact double literal."""
+    return f"1.0E{n}"
 
 
-def as_double(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("double")
+def dbl(c: str) -> str:
+    return f"CAST({c} AS DOUBLE)"
 
 
-def scaled(c: Column | str, exponent: int) -> Column:
+def scaled(c: str, exponent: int) -> str:
     """Remove a constant scale: ``c / 10^exponent`` in double precision."""
-    return as_double(c) / ten_pow(exponent)
+    return f"({dbl(c)} / {ten(exponent)})"
 
 
-def token_units(c: Column | str, decimals: Column | str) -> Column:
+def token_units(c: str, decimals: str) -> str:
     """Remove a per-row token scale: ``c / 10^decimals``."""
-    d = F.col(decimals) if isinstance(decimals, str) else decimals
-    return as_double(c) / F.pow(F.lit(10.0), d.cast("double"))
+    return f"({dbl(c)} / POWER(10.0D, {decimals}))"
 
 
-def safe_div(a: Column, b: Column) -> Column:
+def safe_div(a: str, b: str) -> str:
     """``a / b``, NULL when ``b`` is zero or NULL."""
-    return F.try_divide(a, b)
+    return f"try_divide({a}, {b})"
+
+
+def col(sql: str) -> Column:
+    return F.expr(sql)

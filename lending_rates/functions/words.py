@@ -1,4 +1,4 @@
-"""Decoding of contract return data.
+"""Decoding of contract return data, as Spark SQL expressions.
 
 Fixed-layout results are ``0x`` followed by 64-hex-digit words; each word is
 an unsigned 256-bit integer.  Stored values are ``DECIMAL(38,0)``, so a word is
@@ -13,86 +13,65 @@ Variable-length results are JSON arrays of positional records, read with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 WORD_HEX = 64
 TWO_POW_64 = "18446744073709551616"
-HEX_RESULT = r"^0[xX]([0-9a-fA-F]{64})+$"
-
-
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+HEX_RESULT = "^0[xX]([0-9a-fA-F]{64})+$"
+DIGITS = "^[0-9]{1,38}$"
+ZERO_HALF = "0" * 32
 
 
-def is_word_hex(hex_col: Column | str) -> Column:
+def is_word_hex(h: str) -> str:
     """True when the text is ``0x`` plus a positive multiple of 64 hex digits."""
-    return F.coalesce(_c(hex_col).rlike(HEX_RESULT), F.lit(False))
+    return f"coalesce({h} RLIKE '{HEX_RESULT}', false)"
 
 
-def word_count(hex_col: Column | str) -> Column:
-    return F.floor((F.length(_c(hex_col)) - F.lit(2)) / F.lit(WORD_HEX)).cast("int")
+def word_count(h: str) -> str:
+    return f"CAST(floor((length({h}) - 2) / {WORD_HEX}) AS INT)"
 
 
-def word_text(hex_col: Column | str, index: int | Column) -> Column:
-    """The 64 hex digits of word ``index`` (0-based)."""
-    start = (F.lit(index) if isinstance(index, int) else index) * F.lit(WORD_HEX) + F.lit(3)
-    return _c(hex_col).substr(start, F.lit(WORD_HEX))
+def word_text(h: str, index: int | str) -> str:
+    """The 64 hex digits of word ``index`` (an int or a SQL expression), 0-based."""
+    start = 3 + WORD_HEX * index if isinstance(index, int) else f"({index}) * {WORD_HEX} + 3"
+    return f"substr({h}, {start}, {WORD_HEX})"
 
 
-def hex_word_to_decimal(word: Column) -> Column:
+def hex_word_to_decimal(w: str) -> str:
     """A 64-hex-digit word as DECIMAL(38,0); NULL when it is 10^38 or more."""
-    top = F.substring(word, 1, 32)
-    hi = F.substring(word, 33, 16)
-    lo = F.substring(word, 49, 16)
-    hi_dec = F.conv(hi, 16, 10).cast("decimal(20,0)")
-    lo_dec = F.conv(lo, 16, 10).cast("decimal(20,0)")
-    value = F.try_add(F.try_multiply(hi_dec, F.lit(TWO_POW_64).cast("decimal(20,0)")), lo_dec)
-    value = value.try_cast("decimal(38,0)")
-    return F.when(
-        (F.length(word) == WORD_HEX) & (top == F.lit("0" * 32)), value
-    )
-
-
-def word_value(hex_col: Column | str, index: int) -> Column:
-    """Word ``index`` of a fixed-layout result as DECIMAL(38,0), NULL if too wide or absent."""
-    return F.when(
-        is_word_hex(hex_col) & (word_count(hex_col) > F.lit(index)),
-        hex_word_to_decimal(word_text(hex_col, index)),
-    )
-
-
-def word_address(hex_col: Column | str, index: int) -> Column:
+    hi = f"CAST(conv(substr({w}, 33, 16), 16, 10) AS DECIMAL(20,0))"
+    lo = f"CAST(conv(substr({w}, 49, 16), 16, 10) AS DECIMAL(20,0))"
+    value = f"try_add(try_multiply({hi}, CAST('{TWO_POW_64}' AS DECIMAL(20,0))), {lo})"
+    return (f"CASE WHEN length({w}) = {WORD_HEX} AND substr({w}, 1, 32) = '{ZERO_HALF}' "
+            f"THEN try_cast({value} AS DECIMAL(38,0)) END")
+
+
+def word_value(h: str, index: int) -> str:
+    """Word ``index`` of a fixed-layout result as DECIMAL(38,0); NULL if too wide or absent."""
+    return (f"CASE WHEN {is_word_hex(h)} AND {word_count(h)} > {index} "
+            f"THEN {hex_word_to_decimal(word_text(h, index))} END")
+
+
+def word_address(h: str, index: int) -> str:
     """Word ``index`` read as an address: ``0x`` plus its last 40 hex digits, lower case."""
-    w = word_text(hex_col, index)
-    return F.when(
-        is_word_hex(hex_col) & (word_count(hex_col) > F.lit(index)),
-        F.concat(F.lit("0x"), F.lower(F.substring(w, 25, 40))),
-    )
+    return (f"CASE WHEN {is_word_hex(h)} AND {word_count(h)} > {index} "
+            f"THEN concat('0x', lower(substr({word_text(h, index)}, 25, 40))) END")
 
 
-def json_records(json_col: Column | str) -> Column:
+def json_records(j: str) -> str:
     """A JSON array of positional records as ``array<array<string>>`` of raw JSON text.
 
     NULL when the text is not a JSON array of arrays.
     """
-    return F.from_json(_c(json_col), "array<array<string>>")
+    return f"from_json({j}, 'array<array<string>>')"
 
 
-def json_array(json_col: Column | str) -> Column:
+def json_array(j: str) -> str:
     """A JSON array as ``array<string>`` of raw element text; NULL if not an array."""
-    return F.from_json(_c(json_col), "array<string>")
+    return f"from_json({j}, 'array<string>')"
 
 
-def json_int(text: Column) -> Column:
+def json_int(t: str) -> str:
     """A JSON number or decimal text holding an integer, as DECIMAL(38,0).
 
     NULL when absent, not an integer, or 10^38 or more.
     """
-    t = F.trim(F.regexp_replace(text, '^"|"$', ""))
-    return F.when(t.rlike(r"^[0-9]{1,38}$"), t.try_cast("decimal(38,0)"))
-
-
-def json_pick(text: Column, path: str) -> Column:
-    """The element at a JSON path such as ``$[3][9][0]`` inside raw record text."""
-    return F.get_json_object(text, path)
+    return f"CASE WHEN trim({t}) RLIKE '{DIGITS}' THEN try_cast(trim({t}) AS DECIMAL(38,0)) END"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lending_rates.functions.fixed_point import SECONDS_PER_DAY, SECONDS_PER_YEAR, as_double, safe_div, scaled
+from lending_rates.functions.fixed_point import SECONDS_PER_DAY, SECONDS_PER_YEAR, dbl, scaled
 from lending_rates.operators.protocols import (
     attach_hour, compound_rows, dated_markets, incentive_rate, silo_summary,
 )
@@ -15,16 +15,12 @@ from lending_rates.sources.registry import Registry, registry
 def compound_incentives(tables, reg: Registry | None = None) -> DataFrame:
     reg = reg or registry(tables)
     rows = attach_hour(compound_rows(tables, reg), tables, "block_number")
-    return rows.select(
-        "market_name", F.col("hour").cast("timestamp").alias("hour"), "block_number",
-        (as_double("base_tracking_supply_speed") * F.lit(SECONDS_PER_DAY) * as_double("get_price"))
-        .alias("rewards_supply_per_day"),
-        (as_double("base_tracking_borrow_speed") * F.lit(SECONDS_PER_DAY) * as_double("get_price"))
-        .alias("rewards_borrow_per_day"),
-        incentive_rate("base_tracking_supply_speed", "get_price", scaled("total_supply", 6))
-        .alias("incentive_supply_rate"),
-        incentive_rate("base_tracking_borrow_speed", "get_price", scaled("total_borrow", 6))
-        .alias("incentive_borrow_rate"),
+    return rows.selectExpr(
+        "market_name", "CAST(hour AS TIMESTAMP) AS hour", "block_number",
+        f"{dbl('base_tracking_supply_speed')} * {SECONDS_PER_DAY} * {dbl('get_price')} AS rewards_supply_per_day",
+        f"{dbl('base_tracking_borrow_speed')} * {SECONDS_PER_DAY} * {dbl('get_price')} AS rewards_borrow_per_day",
+        f"{incentive_rate('base_tracking_supply_speed', 'get_price', scaled('total_supply', 6))} AS incentive_supply_rate",
+        f"{incentive_rate('base_tracking_borrow_speed', 'get_price', scaled('total_borrow', 6))} AS incentive_borrow_rate",
     )
 
 
@@ -43,7 +39,7 @@ def silo_rankings(tables) -> DataFrame:
         F.lower("silo_address").alias("silo_address"), "total_deposits_with_interest", "block")
     dated = attach_hour(rows, tables, "block").filter(F.col("hour").isNotNull())
     per = dated.groupBy(F.to_date("hour").alias("day"), "silo_address").agg(
-        F.avg(scaled("total_deposits_with_interest", 6)).alias("avg_deposits"),
+        F.expr(f"avg({scaled('total_deposits_with_interest', 6)})").alias("avg_deposits"),
         F.count(F.lit(1)).alias("hours"))
     w = Window.partitionBy("day").orderBy(F.col("avg_deposits").desc())
     return per.select("day", "silo_address", "avg_deposits", F.col("hours").cast("bigint"),
@@ -84,14 +80,10 @@ def rate_curve_fit(tables, reg: Registry | None = None) -> DataFrame:
     """
     reg = reg or registry(tables)
     rows = compound_rows(tables, reg).distinct().filter(F.col("total_supply") != 0)
-    u = scaled("get_utilization", 18)
-    k = scaled("borrow_kink", 18)
-    pts = rows.select(
-        "market_name",
-        F.least(u, k).alias("x1"),
-        F.greatest(u - k, F.lit(0.0)).alias("x2"),
-        (scaled("get_borrow_rate", 18) * F.lit(SECONDS_PER_YEAR)).alias("y"),
-        (u > k).alias("above"))
+    u, k = scaled("get_utilization", 18), scaled("borrow_kink", 18)
+    pts = rows.selectExpr(
+        "market_name", f"least({u}, {k}) AS x1", f"greatest({u} - {k}, 0.0D) AS x2",
+        f"{scaled('get_borrow_rate', 18)} * {SECONDS_PER_YEAR} AS y", f"{u} > {k} AS above")
     means = pts.groupBy("market_name").agg(
         F.avg("x1").alias("m1"), F.avg("x2").alias("m2"), F.avg("y").alias("my"),
         F.count(F.lit(1)).alias("rows"), F.max(F.col("above").cast("int")).alias("_above"))
@@ -100,19 +92,14 @@ def rate_curve_fit(tables, reg: Registry | None = None) -> DataFrame:
     s = c.groupBy("market_name", "m1", "m2", "my", "rows", "_above").agg(
         F.sum(d1 * d1).alias("s11"), F.sum(d2 * d2).alias("s22"), F.sum(d1 * d2).alias("s12"),
         F.sum(d1 * dy).alias("s1y"), F.sum(d2 * dy).alias("s2y"), F.sum(dy * dy).alias("syy"))
-    three = F.col("_above") == 1
-    det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1_3 = safe_div(F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12"), det)
-    b2_3 = safe_div(F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12"), det)
-    b1_2 = safe_div(F.col("s1y"), F.col("s11"))
-    s = s.withColumns({
-        "slope_low": F.when(three, b1_3).otherwise(b1_2),
-        "slope_high": F.when(three, b2_3),
-    })
-    ss_res = F.col("syy") - F.col("slope_low") * F.col("s1y") - F.coalesce(F.col("slope_high"), F.lit(0.0)) * F.col("s2y")
-    return s.select(
+    s = s.selectExpr(
+        "*", "s11 * s22 - s12 * s12 AS _det")
+    s = s.selectExpr(
+        "*",
+        "CASE WHEN _above = 1 THEN try_divide(s1y * s22 - s2y * s12, _det) ELSE try_divide(s1y, s11) END AS slope_low",
+        "CASE WHEN _above = 1 THEN try_divide(s2y * s11 - s1y * s12, _det) END AS slope_high")
+    return s.selectExpr(
         "market_name",
-        (F.col("my") - F.col("slope_low") * F.col("m1")
-         - F.coalesce(F.col("slope_high"), F.lit(0.0)) * F.col("m2")).alias("base_rate"),
-        "slope_low", "slope_high", F.col("rows").cast("bigint"),
-        F.when(F.col("syy") != 0, F.lit(1.0) - ss_res / F.col("syy")).alias("r2"))
+        "my - slope_low * m1 - coalesce(slope_high, 0.0D) * m2 AS base_rate",
+        "slope_low", "slope_high", "CAST(rows AS BIGINT) AS rows",
+        "CASE WHEN syy != 0 THEN 1.0D - (syy - slope_low * s1y - coalesce(slope_high, 0.0D) * s2y) / syy END AS r2")

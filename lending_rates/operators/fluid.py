@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lending_rates.functions.fixed_point import as_double, safe_div, token_units
+from lending_rates.functions.fixed_point import dbl, safe_div, token_units
 from lending_rates.operators.protocols import fluid_debt_groups
 from lending_rates.sources.registry import Registry, registry
 
@@ -37,7 +37,7 @@ def vault_concentration(tables) -> DataFrame:
         F.sum("total_borrowed").alias("debt"))
     w = Window.partitionBy("block", "debt_token")
     shares = per_vault.withColumn("_total", F.sum("debt").over(w))
-    shares = shares.withColumn("_share", safe_div(as_double("debt"), as_double("_total")))
+    shares = shares.withColumn("_share", F.expr(safe_div(dbl("debt"), dbl("_total"))))
     agg = shares.groupBy("block", "debt_token").agg(
         F.count(F.lit(1)).alias("vaults"),
         F.first("_total").alias("_total"),
@@ -47,7 +47,7 @@ def vault_concentration(tables) -> DataFrame:
     )
     return agg.select(
         "block", "debt_token", F.col("vaults").cast("bigint"),
-        as_double("_total").alias("total_debt"), F.col("_top.v").alias("top_vault"),
+        F.col("_total").cast("double").alias("total_debt"), F.col("_top.v").alias("top_vault"),
         F.col("_top.s").alias("top_share"),
         F.when(F.col("_total") != 0, F.col("hhi")).alias("hhi"))
 
@@ -65,8 +65,8 @@ def vault_debt_by_collateral(tables) -> DataFrame:
 
 def ftoken_exchange_rate(tables) -> DataFrame:
     rows = tables.fluid_ftoken_raw.distinct()
-    return rows.select(
+    return rows.selectExpr(
         "symbol", "block",
-        token_units("totalAssets", "decimals").alias("total_assets_f"),
-        token_units("totalSupply", "decimals").alias("total_shares_f"),
-        safe_div(as_double("totalAssets"), as_double("totalSupply")).alias("exchange_rate"))
+        f"{token_units('totalAssets', 'decimals')} AS total_assets_f",
+        f"{token_units('totalSupply', 'decimals')} AS total_shares_f",
+        f"{safe_div(dbl('totalAssets'), dbl('totalSupply'))} AS exchange_rate")

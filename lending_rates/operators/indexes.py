@@ -8,154 +8,124 @@ aggregation, so a hot hour or stablecoin is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lending_rates.functions.fixed_point import safe_div
 from lending_rates.operators.protocols import all_markets, dated_markets
 from lending_rates.sources.registry import Registry
 
+E = F.expr
 
-def _weighted(rate: str, weight: str) -> tuple[F.Column, F.Column]:
-    """Sum of rate × weight and sum of weight over rows where both are set."""
-    both = F.col(rate).isNotNull() & F.col(weight).isNotNull()
-    return (F.sum(F.when(both, F.col(rate) * F.col(weight))),
-            F.sum(F.when(both, F.col(weight))))
+
+def _weighted(rate: str, weight: str) -> tuple[str, str]:
+    """SQL sums of rate × weight and of weight over rows where both are set."""
+    both = f"{rate} IS NOT NULL AND {weight} IS NOT NULL"
+    return (f"sum(CASE WHEN {both} THEN {rate} * {weight} END)",
+            f"sum(CASE WHEN {both} THEN {weight} END)")
+
+
+def _index(rows: DataFrame, rate: str, weight: str, index_name: str, total_name: str) -> DataFrame:
+    rows = rows.where(f"hour IS NOT NULL AND {rate} IS NOT NULL AND {weight} IS NOT NULL")
+    agg = rows.groupBy("hour").agg(E(f"sum({rate} * {weight})").alias("_w"), E(f"sum({weight})").alias(total_name))
+    return agg.selectExpr("hour", f"try_divide(_w, {total_name}) AS {index_name}", total_name)
 
 
 def supply_rate_index(tables, reg: Registry | None = None, markets: DataFrame | None = None) -> DataFrame:
-    rows = (markets if markets is not None else all_markets(tables, reg)).filter(
-        F.col("hour").isNotNull() & F.col("net_supply_rate_f").isNotNull()
-        & F.col("total_supply_f").isNotNull())
-    agg = rows.groupBy("hour").agg(
-        F.sum(F.col("net_supply_rate_f") * F.col("total_supply_f")).alias("_w"),
-        F.sum("total_supply_f").alias("total_supply"),
-    )
-    return agg.select("hour", safe_div(F.col("_w"), F.col("total_supply")).alias("supply_rate_index"),
-                      "total_supply")
+    rows = markets if markets is not None else all_markets(tables, reg)
+    return _index(rows, "net_supply_rate_f", "total_supply_f", "supply_rate_index", "total_supply")
 
 
 def borrow_rate_index(tables, reg: Registry | None = None, markets: DataFrame | None = None) -> DataFrame:
-    rows = (markets if markets is not None else all_markets(tables, reg)).filter(
-        F.col("hour").isNotNull() & F.col("net_borrow_rate_f").isNotNull()
-        & F.col("total_borrow_f").isNotNull())
-    agg = rows.groupBy("hour").agg(
-        F.sum(F.col("net_borrow_rate_f") * F.col("total_borrow_f")).alias("_w"),
-        F.sum("total_borrow_f").alias("total_borrow"),
-    )
-    return agg.select("hour", safe_div(F.col("_w"), F.col("total_borrow")).alias("borrow_rate_index"),
-                      "total_borrow")
+    rows = markets if markets is not None else all_markets(tables, reg)
+    return _index(rows, "net_borrow_rate_f", "total_borrow_f", "borrow_rate_index", "total_borrow")
 
 
 def rate_indexes(tables, reg: Registry | None = None, markets: DataFrame | None = None) -> DataFrame:
-    """Both indexes in one aggregation pass, outer-joined on hour."""
-    rows = (markets if markets is not None else all_markets(tables, reg)).filter(
-        F.col("hour").isNotNull())
-    s_ok = F.col("net_supply_rate_f").isNotNull() & F.col("total_supply_f").isNotNull()
-    b_ok = F.col("net_borrow_rate_f").isNotNull() & F.col("total_borrow_f").isNotNull()
+    """Both indexes in one aggregation pass; an hour appears if either side has rows."""
+    rows = (markets if markets is not None else all_markets(tables, reg)).where("hour IS NOT NULL")
+    s_ok = "net_supply_rate_f IS NOT NULL AND total_supply_f IS NOT NULL"
+    b_ok = "net_borrow_rate_f IS NOT NULL AND total_borrow_f IS NOT NULL"
     agg = rows.groupBy("hour").agg(
-        F.sum(F.when(s_ok, F.col("net_supply_rate_f") * F.col("total_supply_f"))).alias("_sw"),
-        F.sum(F.when(s_ok, F.col("total_supply_f"))).alias("total_supply"),
-        F.count(F.when(s_ok, F.lit(1))).alias("_sn"),
-        F.sum(F.when(b_ok, F.col("net_borrow_rate_f") * F.col("total_borrow_f"))).alias("_bw"),
-        F.sum(F.when(b_ok, F.col("total_borrow_f"))).alias("total_borrow"),
-        F.count(F.when(b_ok, F.lit(1))).alias("_bn"),
-    ).filter((F.col("_sn") > 0) | (F.col("_bn") > 0))
-    return agg.select(
+        E(f"sum(CASE WHEN {s_ok} THEN net_supply_rate_f * total_supply_f END)").alias("_sw"),
+        E(f"sum(CASE WHEN {s_ok} THEN total_supply_f END)").alias("total_supply"),
+        E(f"count(CASE WHEN {s_ok} THEN 1 END)").alias("_sn"),
+        E(f"sum(CASE WHEN {b_ok} THEN net_borrow_rate_f * total_borrow_f END)").alias("_bw"),
+        E(f"sum(CASE WHEN {b_ok} THEN total_borrow_f END)").alias("total_borrow"),
+        E(f"count(CASE WHEN {b_ok} THEN 1 END)").alias("_bn"),
+    ).where("_sn > 0 OR _bn > 0")
+    return agg.selectExpr(
         "hour",
-        safe_div(F.col("_sw"), F.col("total_supply")).alias("supply_rate_index"),
-        "total_supply",
-        safe_div(F.col("_bw"), F.col("total_borrow")).alias("borrow_rate_index"),
-        "total_borrow",
-    )
+        "CASE WHEN _sn > 0 THEN try_divide(_sw, total_supply) END AS supply_rate_index",
+        "CASE WHEN _sn > 0 THEN total_supply END AS total_supply",
+        "CASE WHEN _bn > 0 THEN try_divide(_bw, total_borrow) END AS borrow_rate_index",
+        "CASE WHEN _bn > 0 THEN total_borrow END AS total_borrow")
 
 
 def stablecoin_rate_index(tables, reg: Registry | None = None) -> DataFrame:
-    rows = dated_markets(tables, reg).withColumn("stablecoin", F.lower("debt_asset_address"))
+    rows = dated_markets(tables, reg).withColumn("stablecoin", E("lower(debt_asset_address)"))
     sw, s = _weighted("net_supply_rate_f", "total_supply_f")
     bw, b = _weighted("net_borrow_rate_f", "total_borrow_f")
-    agg = rows.groupBy("hour", "stablecoin").agg(sw.alias("_sw"), s.alias("_s"), bw.alias("_bw"), b.alias("_b"))
-    return agg.select(
-        "hour", "stablecoin",
-        safe_div(F.col("_sw"), F.col("_s")).alias("supply_rate"),
-        safe_div(F.col("_bw"), F.col("_b")).alias("borrow_rate"),
-        F.coalesce(F.col("_s"), F.lit(0.0)).alias("total_supply"),
-        F.coalesce(F.col("_b"), F.lit(0.0)).alias("total_borrow"),
-    )
+    agg = rows.groupBy("hour", "stablecoin").agg(E(sw).alias("_sw"), E(s).alias("_s"), E(bw).alias("_bw"), E(b).alias("_b"))
+    return agg.selectExpr(
+        "hour", "stablecoin", "try_divide(_sw, _s) AS supply_rate", "try_divide(_bw, _b) AS borrow_rate",
+        "coalesce(_s, 0.0D) AS total_supply", "coalesce(_b, 0.0D) AS total_borrow")
 
 
 def rate_breakdown(tables, reg: Registry | None = None) -> DataFrame:
     """Daily indexes and average balances by protocol and stablecoin."""
-    rows = dated_markets(tables, reg).withColumns({
-        "day": F.to_date("hour"), "stablecoin": F.lower("debt_asset_address")})
+    rows = dated_markets(tables, reg).selectExpr("*", "to_date(hour) AS day", "lower(debt_asset_address) AS stablecoin")
     sw, s = _weighted("net_supply_rate_f", "total_supply_f")
     bw, b = _weighted("net_borrow_rate_f", "total_borrow_f")
     agg = rows.groupBy("day", "protocol", "stablecoin").agg(
-        sw.alias("_sw"), s.alias("_s"), bw.alias("_bw"), b.alias("_b"),
-        F.sum("total_supply_f").alias("_ts"), F.sum("total_borrow_f").alias("_tb"),
-        F.count_distinct("hour").alias("hours"),
-    )
-    return agg.select(
-        "day", "protocol", "stablecoin",
-        safe_div(F.col("_sw"), F.col("_s")).alias("supply_rate"),
-        safe_div(F.col("_bw"), F.col("_b")).alias("borrow_rate"),
-        (F.col("_ts") / F.col("hours")).alias("avg_total_supply"),
-        (F.col("_tb") / F.col("hours")).alias("avg_total_borrow"),
-        F.col("hours").cast("bigint").alias("hours"),
-    )
+        E(sw).alias("_sw"), E(s).alias("_s"), E(bw).alias("_bw"), E(b).alias("_b"),
+        E("sum(total_supply_f)").alias("_ts"), E("sum(total_borrow_f)").alias("_tb"),
+        E("count(DISTINCT hour)").alias("hours"))
+    return agg.selectExpr(
+        "day", "protocol", "stablecoin", "try_divide(_sw, _s) AS supply_rate",
+        "try_divide(_bw, _b) AS borrow_rate", "_ts / hours AS avg_total_supply",
+        "_tb / hours AS avg_total_borrow", "CAST(hours AS BIGINT) AS hours")
 
 
 def protocol_market_share(tables, reg: Registry | None = None) -> DataFrame:
     rows = dated_markets(tables, reg)
     per = rows.groupBy("hour", "protocol").agg(
-        F.sum(F.coalesce(F.col("total_supply_f"), F.lit(0.0))).alias("supply"),
-        F.sum(F.coalesce(F.col("total_borrow_f"), F.lit(0.0))).alias("borrow"),
-    )
-    hour = Window.partitionBy("hour")
-    return per.select(
+        E("sum(coalesce(total_supply_f, 0.0D))").alias("supply"),
+        E("sum(coalesce(total_borrow_f, 0.0D))").alias("borrow"))
+    return per.selectExpr(
         "hour", "protocol", "supply", "borrow",
-        safe_div(F.col("supply"), F.sum("supply").over(hour)).alias("supply_share"),
-        safe_div(F.col("borrow"), F.sum("borrow").over(hour)).alias("borrow_share"),
-    )
+        "try_divide(supply, sum(supply) OVER (PARTITION BY hour)) AS supply_share",
+        "try_divide(borrow, sum(borrow) OVER (PARTITION BY hour)) AS borrow_share")
 
 
 def stablecoin_totals_hourly(tables, reg: Registry | None = None) -> DataFrame:
-    rows = dated_markets(tables, reg).withColumn("stablecoin", F.lower("debt_asset_address"))
+    rows = dated_markets(tables, reg).withColumn("stablecoin", E("lower(debt_asset_address)"))
     agg = rows.groupBy("hour", "stablecoin").agg(
-        F.coalesce(F.sum("total_supply_f"), F.lit(0.0)).alias("total_supply"),
-        F.coalesce(F.sum("total_borrow_f"), F.lit(0.0)).alias("total_borrow"),
+        E("coalesce(sum(total_supply_f), 0.0D)").alias("total_supply"),
+        E("coalesce(sum(total_borrow_f), 0.0D)").alias("total_borrow"),
         # A struct is never NULL, so a NULL market name counts as one value.
-        F.count_distinct(F.struct("protocol", "market_name")).alias("markets"),
-    )
-    return agg.withColumn("markets", F.col("markets").cast("bigint"))
+        E("CAST(count(DISTINCT struct(protocol, market_name)) AS BIGINT)").alias("markets"))
+    return agg
 
 
 def cross_protocol_spread(tables, reg: Registry | None = None) -> DataFrame:
     """Best supply and cheapest borrow rate per hour and stablecoin, and where each is."""
-    rows = dated_markets(tables, reg).withColumn("stablecoin", F.lower("debt_asset_address"))
-    s, b = F.col("net_supply_rate_f"), F.col("net_borrow_rate_f")
-    # min() over a struct picks the first row in the struct's field order:
-    # best rate, then smallest protocol, then market name with NULL last.
-    tie = [F.col("protocol"), F.col("market_name").isNull(), F.col("market_name")]
+    rows = dated_markets(tables, reg).withColumn("stablecoin", E("lower(debt_asset_address)"))
+    # min() over a struct picks the first row in field order: best rate, then
+    # the smallest protocol, then the market name with NULL last.
+    tie = "protocol, market_name IS NULL, market_name"
     agg = rows.groupBy("hour", "stablecoin").agg(
-        F.min(F.when(s.isNotNull(), F.struct((-s).alias("k"), *tie, s.alias("v")))).alias("_s"),
-        F.min(F.when(b.isNotNull(), F.struct(b.alias("k"), *tie, b.alias("v")))).alias("_b"),
-    )
-    return agg.select(
-        "hour", "stablecoin",
-        F.col("_s.v").alias("max_supply_rate"),
-        F.col("_s.protocol").alias("max_supply_protocol"),
-        F.col("_s.market_name").alias("max_supply_market"),
-        F.col("_b.v").alias("min_borrow_rate"),
-        F.col("_b.protocol").alias("min_borrow_protocol"),
-        F.col("_b.market_name").alias("min_borrow_market"),
-        (F.col("_s.v") - F.col("_b.v")).alias("spread"),
-    )
+        E(f"min(CASE WHEN net_supply_rate_f IS NOT NULL THEN struct(-net_supply_rate_f AS k, {tie}, "
+          "net_supply_rate_f AS v) END)").alias("_s"),
+        E(f"min(CASE WHEN net_borrow_rate_f IS NOT NULL THEN struct(net_borrow_rate_f AS k, {tie}, "
+          "net_borrow_rate_f AS v) END)").alias("_b"))
+    return agg.selectExpr(
+        "hour", "stablecoin", "_s.v AS max_supply_rate", "_s.protocol AS max_supply_protocol",
+        "_s.market_name AS max_supply_market", "_b.v AS min_borrow_rate",
+        "_b.protocol AS min_borrow_protocol", "_b.market_name AS min_borrow_market",
+        "_s.v - _b.v AS spread")
 
 
 def market_utilization(tables, reg: Registry | None = None) -> DataFrame:
-    rows = all_markets(tables, reg)
-    return rows.select(
+    return all_markets(tables, reg).selectExpr(
         "protocol", "hour", "block_number", "market_name", "debt_asset_address",
-        safe_div(F.col("total_borrow_f"), F.col("total_supply_f")).alias("utilization"),
-    )
+        "try_divide(total_borrow_f, total_supply_f) AS utilization")

@@ -2,10 +2,11 @@
 
 Each summary turns one protocol's raw snapshot rows into the canonical
 11 columns: balances in token units and annual base and reward-adjusted
-("net") rates.  Registry attributes are literal maps, so the only join is the
-left join to the hourly calendar, which Spark broadcasts when it is small.
-Repeated raw rows, and hours that share a block, repeat their output rows;
-nothing is deduplicated and no sort is applied.
+("net") rates.  Registry attributes are literal maps and lists, so market
+filters reach the Parquet scan and the only join is the left join to the
+hourly calendar, which Spark broadcasts when it is small.  Repeated raw rows,
+and hours that share a block, repeat their output rows; nothing is
+deduplicated and no sort is applied.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lending_rates.functions.fixed_point import (
-    DAYS_PER_YEAR_REWARDS, SECONDS_PER_DAY, SECONDS_PER_YEAR,
-    as_double, safe_div, scaled, ten_pow, token_units,
+    DAYS_PER_YEAR_REWARDS, SECONDS_PER_DAY, SECONDS_PER_YEAR, dbl, safe_div, scaled, ten, token_units,
+)
+from lending_rates.sources.registry import (
+    AAVE_SYMBOLS, FLUID_MARKETS, Registry, registry, sql_in, sql_literal, sql_map,
 )
-from lending_rates.sources.registry import AAVE_SYMBOLS, FLUID_MARKETS, Registry, literal_map, registry
 
 CANONICAL = [
     "protocol", "hour", "block_number", "market_name", "debt_asset_address",
@@ -26,11 +28,13 @@ CANONICAL = [
 ]
 MEASURES = CANONICAL[5:]
 MARKET_KEY = ["protocol", "market_name", "debt_asset_address"]
+_TYPES = {"protocol": "STRING", "hour": "TIMESTAMP", "block_number": "BIGINT",
+          "market_name": "STRING", "debt_asset_address": "STRING", **{m: "DOUBLE" for m in MEASURES}}
 
 
 def calendar(tables) -> DataFrame:
     """Calendar hours keyed by their first block."""
-    return tables.hourly_blocks.select(F.col("first_block").alias("_cal_block"), "hour")
+    return tables.hourly_blocks.selectExpr("first_block AS _cal_block", "hour")
 
 
 def attach_hour(df: DataFrame, tables, block_col: str) -> DataFrame:
@@ -40,104 +44,83 @@ def attach_hour(df: DataFrame, tables, block_col: str) -> DataFrame:
     serves several hours gives one row per hour.
     """
     cal = calendar(tables)
-    return df.join(cal, df[block_col] == cal["_cal_block"], "left").drop("_cal_block")
-
-
-def _canonical(df: DataFrame, protocol: str, **cols) -> DataFrame:
-    exprs = {"protocol": F.lit(protocol), "hour": F.col("hour"), **cols}
-    out = df.select(*[exprs[c].alias(c) for c in CANONICAL])
-    return out.select(
-        F.col("protocol"), F.col("hour").cast("timestamp").alias("hour"),
-        F.col("block_number").cast("bigint").alias("block_number"),
-        F.col("market_name").cast("string").alias("market_name"),
-        F.col("debt_asset_address").cast("string").alias("debt_asset_address"),
-        *[F.col(m).cast("double").alias(m) for m in MEASURES],
-    )
+    return df.join(cal, df[block_col] == cal["_cal_block"], "left")
+
+
+def _canonical(df: DataFrame, protocol: str, exprs: dict[str, str]) -> DataFrame:
+    exprs = {"protocol": sql_literal(protocol), "hour": "hour", **exprs}
+    return df.selectExpr(*[f"CAST({exprs[c]} AS {_TYPES[c]}) AS {c}" for c in CANONICAL])
 
 
 def aave_summary(tables, reg: Registry | None = None) -> DataFrame:
     """Aave stablecoin reserves; variable debt only; net rates equal base rates."""
-    raw = tables.aave_raw.filter(F.lower("symbol").isin(*AAVE_SYMBOLS))
-    supply_rate = scaled("liquidityRate", 27)
-    borrow_rate = scaled("variableBorrowRate", 27)
-    return _canonical(
-        attach_hour(raw, tables, "block"), "aave",
-        block_number=F.col("block"),
-        market_name=F.col("symbol"),
-        debt_asset_address=F.col("underlyingAsset"),
-        total_supply_f=token_units("totalSupply", "decimals"),
-        total_borrow_f=token_units("totalVariableDebt", "decimals"),
-        supply_rate_f=supply_rate, borrow_rate_f=borrow_rate,
-        net_supply_rate_f=supply_rate, net_borrow_rate_f=borrow_rate,
-    )
+    raw = tables.aave_raw.where(sql_in("lower(symbol)", AAVE_SYMBOLS))
+    supply_rate, borrow_rate = scaled("liquidityRate", 27), scaled("variableBorrowRate", 27)
+    return _canonical(attach_hour(raw, tables, "block"), "aave", {
+        "block_number": "block", "market_name": "symbol", "debt_asset_address": "underlyingAsset",
+        "total_supply_f": token_units("totalSupply", "decimals"),
+        "total_borrow_f": token_units("totalVariableDebt", "decimals"),
+        "supply_rate_f": supply_rate, "borrow_rate_f": borrow_rate,
+        "net_supply_rate_f": supply_rate, "net_borrow_rate_f": borrow_rate,
+    })
 
 
-def incentive_rate(speed: str, price: str, total_f) -> F.Column:
+def incentive_rate(speed: str, price: str, total_f: str) -> str:
     """Reward emissions as an annual rate: speed × 86400 × price / total × 365.25 / 10^23.
 
     The 10^23 is the 10^15 tracking-speed scale times the 10^8 price scale.
     NULL when the total is zero.
     """
-    per_day = as_double(speed) * F.lit(SECONDS_PER_DAY) * as_double(price)
-    return safe_div(per_day, total_f) * F.lit(DAYS_PER_YEAR_REWARDS) / ten_pow(23)
+    per_day = f"({dbl(speed)} * {SECONDS_PER_DAY} * {dbl(price)})"
+    return f"({safe_div(per_day, total_f)} * {DAYS_PER_YEAR_REWARDS} / {ten(23)})"
 
 
 def compound_rows(tables, reg: Registry) -> DataFrame:
     """compound_raw rows of registry markets (exact address match), with attributes."""
     comets = reg.of("compound", "comet")
-    raw = tables.compound_raw.filter(F.col("market").isin(*[e.address for e in comets]))
-    return raw.withColumns({
-        "market_name": literal_map({e.address: e.symbol for e in comets})[F.col("market")],
-        "underlying_token": literal_map({e.address: e.underlying for e in comets})[F.col("market")],
-    })
+    raw = tables.compound_raw.where(sql_in("market", [e.address for e in comets]))
+    return raw.selectExpr(
+        "*", f"{sql_map('market', {e.address: e.symbol for e in comets})} AS market_name",
+        f"{sql_map('market', {e.address: e.underlying for e in comets})} AS underlying_token")
 
 
 def compound_summary(tables, reg: Registry | None = None) -> DataFrame:
     """Compound markets: per-second rates annualized, rewards added to supply and taken from borrow."""
     reg = reg or registry(tables)
-    rows = compound_rows(tables, reg)
-    supply_f = scaled("total_supply", 6)
-    borrow_f = scaled("total_borrow", 6)
-    supply_rate = scaled("get_supply_rate", 18) * F.lit(SECONDS_PER_YEAR)
-    borrow_rate = scaled("get_borrow_rate", 18) * F.lit(SECONDS_PER_YEAR)
+    supply_f, borrow_f = scaled("total_supply", 6), scaled("total_borrow", 6)
+    supply_rate = f"({scaled('get_supply_rate', 18)} * {SECONDS_PER_YEAR})"
+    borrow_rate = f"({scaled('get_borrow_rate', 18)} * {SECONDS_PER_YEAR})"
     inc_supply = incentive_rate("base_tracking_supply_speed", "get_price", supply_f)
     inc_borrow = incentive_rate("base_tracking_borrow_speed", "get_price", borrow_f)
-    return _canonical(
-        attach_hour(rows, tables, "block_number"), "compound",
-        block_number=F.col("block_number"),
-        market_name=F.col("market_name"),
-        debt_asset_address=F.col("underlying_token"),
-        total_supply_f=supply_f, total_borrow_f=borrow_f,
-        supply_rate_f=supply_rate, borrow_rate_f=borrow_rate,
-        net_supply_rate_f=supply_rate + inc_supply,
-        net_borrow_rate_f=borrow_rate - inc_borrow,
-    )
+    return _canonical(attach_hour(compound_rows(tables, reg), tables, "block_number"), "compound", {
+        "block_number": "block_number", "market_name": "market_name",
+        "debt_asset_address": "underlying_token",
+        "total_supply_f": supply_f, "total_borrow_f": borrow_f,
+        "supply_rate_f": supply_rate, "borrow_rate_f": borrow_rate,
+        "net_supply_rate_f": f"{supply_rate} + {inc_supply}",
+        "net_borrow_rate_f": f"{borrow_rate} - {inc_borrow}",
+    })
 
 
 def dolomite_summary(tables, reg: Registry | None = None) -> DataFrame:
     """Dolomite: balances are par × index; the supply rate is derived from utilization."""
     reg = reg or registry(tables)
     coins = reg.stablecoins()
-    key = F.lower("asset_address")
-    raw = tables.dolomite_raw.filter(key.isin(*[e.key for e in coins]))
-    symbol = literal_map({e.key: e.symbol for e in coins})[key]
-    decimals = literal_map({e.key: e.decimals for e in coins})[key]
-    scale = F.pow(F.lit(10.0), decimals.cast("double"))
-    supply_f = as_double("supply_index") * as_double("supply_par") / ten_pow(18) / scale
-    borrow_f = as_double("borrow_index") * as_double("borrow_par") / ten_pow(18) / scale
-    borrow_rate = (as_double("borrow_rate_per_second") * F.lit(SECONDS_PER_DAY) * F.lit(365.0)
-                   / ten_pow(18))
+    raw = tables.dolomite_raw.where(sql_in("lower(asset_address)", [e.key for e in coins])).selectExpr(
+        "*", f"{sql_map('lower(asset_address)', {e.key: e.symbol for e in coins})} AS _symbol",
+        f"{sql_map('lower(asset_address)', {e.key: e.decimals for e in coins})} AS _decimals")
+    scale = "POWER(10.0D, _decimals)"
+    supply_f = f"({dbl('supply_index')} * {dbl('supply_par')} / {ten(18)} / {scale})"
+    borrow_f = f"({dbl('borrow_index')} * {dbl('borrow_par')} / {ten(18)} / {scale})"
+    borrow_rate = f"({dbl('borrow_rate_per_second')} * {SECONDS_PER_DAY} * 365.0D / {ten(18)})"
     utilization = safe_div(borrow_f, supply_f)
-    supply_rate = borrow_rate * utilization * as_double("get_earnings_rate") / ten_pow(18)
-    return _canonical(
-        attach_hour(raw, tables, "block"), "dolomite",
-        block_number=F.col("block"),
-        market_name=symbol,
-        debt_asset_address=F.col("asset_address"),
-        total_supply_f=supply_f, total_borrow_f=borrow_f,
-        supply_rate_f=supply_rate, borrow_rate_f=borrow_rate,
-        net_supply_rate_f=supply_rate, net_borrow_rate_f=borrow_rate,
-    )
+    supply_rate = f"({borrow_rate} * {utilization} * {dbl('get_earnings_rate')} / {ten(18)})"
+    return _canonical(attach_hour(raw, tables, "block"), "dolomite", {
+        "block_number": "block", "market_name": "_symbol", "debt_asset_address": "asset_address",
+        "total_supply_f": supply_f, "total_borrow_f": borrow_f,
+        "supply_rate_f": supply_rate, "borrow_rate_f": borrow_rate,
+        "net_supply_rate_f": supply_rate, "net_borrow_rate_f": borrow_rate,
+    })
 
 
 def fluid_debt_groups(tables, reg: Registry) -> DataFrame:
@@ -148,76 +131,62 @@ def fluid_debt_groups(tables, reg: Registry) -> DataFrame:
     one task as raw rows.
     """
     tokens = {reg.asset(s).address: s for s in FLUID_MARKETS}
-    vaults = tables.fluid_vault_raw.filter(F.col("debt_token").isin(*tokens))
+    vaults = tables.fluid_vault_raw.where(sql_in("debt_token", tokens))
     grouped = vaults.groupBy("block", "debt_token").agg(
-        F.sum("total_borrowed").alias("sum_borrowed"),
-        F.sum(F.col("total_borrowed") * F.col("borrow_rate")).alias("sum_weighted"),
-        F.count(F.lit(1)).alias("vaults"),
+        F.expr("sum(total_borrowed)").alias("sum_borrowed"),
+        F.expr("sum(total_borrowed * borrow_rate)").alias("sum_weighted"),
+        F.expr("count(1)").alias("vaults"),
     )
-    return grouped.withColumns({
-        "debt_token_name": literal_map(tokens)[F.col("debt_token")],
-        "total_debt_f": scaled("sum_borrowed", 6),
-        "rate": safe_div(as_double("sum_weighted"), as_double("sum_borrowed")) / ten_pow(4),
-    })
+    return grouped.selectExpr(
+        "block", "debt_token", "vaults", "sum_borrowed", "sum_weighted",
+        f"{sql_map('debt_token', tokens)} AS debt_token_name",
+        f"{scaled('sum_borrowed', 6)} AS total_debt_f",
+        f"{safe_div(dbl('sum_weighted'), dbl('sum_borrowed'))} / {ten(4)} AS rate")
 
 
 def fluid_summary(tables, reg: Registry | None = None) -> DataFrame:
     """Fluid USDC and USDT: supply from lending tokens, borrow aggregated from vaults."""
     reg = reg or registry(tables)
-    market = F.expr("substring(symbol, 2)")
-    ftokens = (tables.fluid_ftoken_raw
-               .withColumn("market_name", market)
-               .filter(F.col("market_name").isin(*FLUID_MARKETS)))
-    debt = fluid_debt_groups(tables, reg).select(
-        F.col("block").alias("_v_block"), F.col("debt_token_name").alias("_v_market"),
-        "total_debt_f", "rate", F.lit(True).alias("_matched"),
-    )
+    ftokens = tables.fluid_ftoken_raw.where(sql_in("substring(symbol, 2)", FLUID_MARKETS)).selectExpr(
+        "*", "substring(symbol, 2) AS market_name")
+    debt = fluid_debt_groups(tables, reg).selectExpr(
+        "block AS _v_block", "debt_token_name AS _v_market", "total_debt_f", "rate", "true AS _matched")
     joined = ftokens.join(
-        debt,
-        (ftokens["block"] == debt["_v_block"]) & (ftokens["market_name"] == debt["_v_market"]),
-        "left",
-    )
-    supply_rate = as_double("supplyRate") / ten_pow(4)
+        debt, (ftokens["block"] == debt["_v_block"]) & (ftokens["market_name"] == debt["_v_market"]), "left")
+    supply_rate = f"({dbl('supplyRate')} / {ten(4)})"
     # A token with no vault group owes 0 at rate 0; a matched group whose debt
     # sums to zero keeps its NULL rate.
-    borrow_f = F.when(F.col("_matched"), F.col("total_debt_f")).otherwise(F.lit(0.0))
-    borrow_rate = F.when(F.col("_matched"), F.col("rate")).otherwise(F.lit(0.0))
-    return _canonical(
-        attach_hour(joined, tables, "block"), "fluid",
-        block_number=F.col("block"),
-        market_name=F.col("market_name"),
-        debt_asset_address=F.col("underlying"),
-        total_supply_f=token_units("totalSupply", "decimals"),
-        total_borrow_f=borrow_f,
-        supply_rate_f=supply_rate, borrow_rate_f=borrow_rate,
-        net_supply_rate_f=supply_rate + scaled("rewardsRate", 14),
-        net_borrow_rate_f=borrow_rate,
-    )
+    borrow_f = "CASE WHEN _matched THEN total_debt_f ELSE 0.0D END"
+    borrow_rate = "CASE WHEN _matched THEN rate ELSE 0.0D END"
+    return _canonical(attach_hour(joined, tables, "block"), "fluid", {
+        "block_number": "block", "market_name": "market_name", "debt_asset_address": "underlying",
+        "total_supply_f": token_units("totalSupply", "decimals"), "total_borrow_f": borrow_f,
+        "supply_rate_f": supply_rate, "borrow_rate_f": borrow_rate,
+        "net_supply_rate_f": f"{supply_rate} + {scaled('rewardsRate', 14)}",
+        "net_borrow_rate_f": borrow_rate,
+    })
 
 
 def silo_summary(tables, reg: Registry | None = None, debt_asset_symbol: str = "USDC") -> DataFrame:
     """Silo USDC.e balances per silo, named after the silo.
 
     Rows carry the registry address of ``debt_asset_symbol`` (native USDC by
-    default, as the source dashboards label them) although the balances read
-    are USDC.e.
+    default, as the dashboards label them) although the balances read are
+    USDC.e.
     """
     reg = reg or registry(tables)
-    names = tables.silo_markets.select(F.col("silo_address").alias("_m_silo"), "silo_name")
+    names = tables.silo_markets.selectExpr("silo_address AS _m_silo", "silo_name")
     raw = tables.silo_raw
     rows = raw.join(names, raw["silo_address"] == names["_m_silo"], "left")
-    supply_rate = scaled("deposit_apy", 18)
-    borrow_rate = scaled("borrow_apy", 18)
-    return _canonical(
-        attach_hour(rows, tables, "block"), "silo",
-        block_number=F.col("block"),
-        market_name=F.col("silo_name"),
-        debt_asset_address=F.lit(reg.asset(debt_asset_symbol).address),
-        total_supply_f=scaled("total_deposits_with_interest", 6),
-        total_borrow_f=scaled("total_borrow_amount_with_interest", 6),
-        supply_rate_f=supply_rate, borrow_rate_f=borrow_rate,
-        net_supply_rate_f=supply_rate, net_borrow_rate_f=borrow_rate,
-    )
+    supply_rate, borrow_rate = scaled("deposit_apy", 18), scaled("borrow_apy", 18)
+    return _canonical(attach_hour(rows, tables, "block"), "silo", {
+        "block_number": "block", "market_name": "silo_name",
+        "debt_asset_address": sql_literal(reg.asset(debt_asset_symbol).address),
+        "total_supply_f": scaled("total_deposits_with_interest", 6),
+        "total_borrow_f": scaled("total_borrow_amount_with_interest", 6),
+        "supply_rate_f": supply_rate, "borrow_rate_f": borrow_rate,
+        "net_supply_rate_f": supply_rate, "net_borrow_rate_f": borrow_rate,
+    })
 
 
 SUMMARIES = {
@@ -235,10 +204,10 @@ def all_markets(tables, reg: Registry | None = None) -> DataFrame:
     parts = [fn(tables, reg) for fn in SUMMARIES.values()]
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.union(p)
     return out
 
 
 def dated_markets(tables, reg: Registry | None = None) -> DataFrame:
     """all_markets rows that have a calendar hour."""
-    return all_markets(tables, reg).filter(F.col("hour").isNotNull())
+    return all_markets(tables, reg).where("hour IS NOT NULL")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lending_rates.functions.fixed_point import safe_div, scaled
+from lending_rates.functions.fixed_point import scaled
 from lending_rates.operators.protocols import compound_rows
 from lending_rates.sources.registry import Registry, registry
 from lending_rates.sources.tables import BLOCK_COLUMN, RAW_TABLES
@@ -82,11 +82,11 @@ def compound_utilization_check(tables, reg: Registry | None = None, tolerance: f
     """Compound snapshots whose stored utilization disagrees with borrow / supply."""
     reg = reg or registry(tables)
     rows = compound_rows(tables, reg).distinct()
-    stored = scaled("get_utilization", 18)
-    computed = safe_div(F.col("total_borrow").cast("double"), F.col("total_supply").cast("double"))
-    out = rows.select("market_name", "block_number", stored.alias("stored"), computed.alias("computed"))
-    out = out.withColumn("diff", F.col("stored") - F.col("computed"))
-    return out.filter(F.col("computed").isNull() | (F.abs("diff") > F.lit(tolerance)))
+    out = rows.selectExpr(
+        "market_name", "block_number", f"{scaled('get_utilization', 18)} AS stored",
+        "try_divide(CAST(total_borrow AS DOUBLE), CAST(total_supply AS DOUBLE)) AS computed")
+    out = out.withColumn("diff", F.expr("stored - computed"))
+    return out.where(f"computed IS NULL OR abs(diff) > {float(tolerance)}")
 
 
 def compaction_counts(tables) -> DataFrame:

@@ -7,55 +7,59 @@ word it uses fits DECIMAL(38,0); otherwise the block (or market) yields
 nothing and stays pending.
 
 Plans: the attempts of one block are brought together by one hash shuffle on
-``block`` (map-side partial aggregation first); every later step — pivoting
-methods into columns, checking completeness, picking positions — is a
-projection or a window over that same partitioning, so no further shuffle
+``block``; every later step — pivoting methods into columns, checking
+completeness, picking positions — is a projection, or an aggregate or window
+keyed by ``block`` first, over that same partitioning, so no further shuffle
 is needed.  A block's attempts are bounded by the markets read per block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lending_rates.functions.words import (
     hex_word_to_decimal, is_word_hex, json_array, json_int, json_records, word_address,
     word_count, word_text, word_value,
 )
-from lending_rates.sources.registry import Registry, literal_map, registry
+from lending_rates.sources.registry import Registry, registry, sql_in, sql_literal, sql_map
 from lending_rates.sources.tables import conform
 
-OK = F.col("error").isNull()
+E = F.expr
 
 
 def _calls(tables, blocks: DataFrame | None) -> DataFrame:
-    calls = tables.call_results.withColumn("_contract", F.lower("contract"))
+    calls = tables.call_results.withColumn("_contract", E("lower(contract)"))
     if blocks is not None:
         calls = calls.join(blocks.select("block").distinct(), "block", "left_semi")
     return calls
 
 
-def _latest(cond: Column, value: str = "result_hex") -> Column:
-    """Latest successful attempt among rows matching ``cond``: struct(fetched_at, value)."""
-    return F.max(F.when(cond & OK, F.struct(F.col("fetched_at"), F.col(value).alias("v"))))
+def _latest(cond: str, value: str = "result_hex") -> str:
+    """Latest successful attempt among rows matching ``cond``: struct(fetched_at, v)."""
+    return f"max(CASE WHEN ({cond}) AND error IS NULL THEN struct(fetched_at, {value} AS v) END)"
 
 
-def _word(latest: str, index: int) -> Column:
-    return word_value(F.col(f"{latest}.v"), index)
+def _all_set(exprs) -> str:
+    return " AND ".join(f"({e}) IS NOT NULL" for e in exprs) or "true"
+
+
+def _block_window_all(flag: str) -> str:
+    """True when ``flag`` holds on every row of the block."""
+    return f"min(CAST(coalesce({flag}, false) AS INT)) OVER (PARTITION BY block) = 1"
 
 
 # ---------------------------------------------------------------- generic decoding
 
 def decode_call_results(tables) -> DataFrame:
     """Every word of every successful fixed-layout result, as exact decimals."""
-    c = tables.call_results.filter(OK & F.col("result_hex").isNotNull() & is_word_hex("result_hex"))
-    n = word_count("result_hex")
-    rows = c.select("block", "contract", "method", "args", "fetched_at", "result_hex",
-                    F.explode(F.sequence(F.lit(0), n - 1)).alias("word_index"))
-    value = hex_word_to_decimal(word_text("result_hex", F.col("word_index")))
-    return rows.select("block", "contract", "method", "args", "fetched_at",
-                       F.col("word_index").cast("int"), value.alias("value"),
-                       value.isNull().alias("too_wide"))
+    c = tables.call_results.where(f"error IS NULL AND result_hex IS NOT NULL AND {is_word_hex('result_hex')}")
+    rows = c.selectExpr("block", "contract", "method", "args", "fetched_at", "result_hex",
+                        f"explode(sequence(0, {word_count('result_hex')} - 1)) AS word_index")
+    value = hex_word_to_decimal(word_text("result_hex", "word_index"))
+    return rows.selectExpr("block", "contract", "method", "args", "fetched_at",
+                           "CAST(word_index AS INT) AS word_index", f"{value} AS value",
+                           f"({value}) IS NULL AS too_wide")
 
 
 # Words each fixed layout reads, and how many words it needs.
@@ -66,113 +70,94 @@ LAYOUT_WORDS = {
     "getMarketTotalPar": (2, (0, 1)),
 }
 DEFAULT_LAYOUT = (1, (0,))
-JSON_METHODS = ("getFTokensEntireData", "getVaultsEntireData")
 
 
 def quarantine_bad_results(tables) -> DataFrame:
     """Successful attempts whose result cannot be decoded, with the first failing check."""
-    c = tables.call_results.filter(OK)
-    hexv = F.col("result_hex")
-
-    def layout(count: int, used: tuple[int, ...]) -> tuple[Column, Column]:
-        wide = F.lit(False)
-        for i in used:
-            wide = wide | word_value(hexv, i).isNull()
-        return F.lit(count), wide
-
-    needed, too_wide = layout(*DEFAULT_LAYOUT)
-    for method, spec in LAYOUT_WORDS.items():
-        n, wide = layout(*spec)
-        needed = F.when(F.col("method") == method, n).otherwise(needed)
-        too_wide = F.when(F.col("method") == method, wide).otherwise(too_wide)
-    has_hex = hexv.isNotNull()
-    reason = (
-        F.when(hexv.isNull() & F.col("result_json").isNull(), F.lit("empty"))
-        .when(has_hex & ~is_word_hex(hexv), F.lit("bad_hex"))
-        .when(has_hex & (word_count(hexv) < needed), F.lit("word_count"))
-        .when(has_hex & too_wide, F.lit("too_wide"))
-        .when(F.col("result_json").isNotNull() & json_array("result_json").isNull(), F.lit("bad_json"))
-    )
-    return c.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "block", "contract", "method", "args", "fetched_at", "reason")
+    h = "result_hex"
+
+    def wide(used):
+        return " OR ".join(f"({word_value(h, i)}) IS NULL" for i in used)
+
+    needed = "CASE " + " ".join(f"WHEN method = {sql_literal(m)} THEN {n}" for m, (n, _) in LAYOUT_WORDS.items()) \
+        + f" ELSE {DEFAULT_LAYOUT[0]} END"
+    too_wide = "CASE " + " ".join(f"WHEN method = {sql_literal(m)} THEN {wide(u)}" for m, (_, u) in LAYOUT_WORDS.items()) \
+        + f" ELSE {wide(DEFAULT_LAYOUT[1])} END"
+    reason = (f"CASE WHEN {h} IS NULL AND result_json IS NULL THEN 'empty' "
+              f"WHEN {h} IS NOT NULL AND NOT {is_word_hex(h)} THEN 'bad_hex' "
+              f"WHEN {h} IS NOT NULL AND {word_count(h)} < {needed} THEN 'word_count' "
+              f"WHEN {h} IS NOT NULL AND ({too_wide}) THEN 'too_wide' "
+              f"WHEN result_json IS NOT NULL AND {json_array('result_json')} IS NULL THEN 'bad_json' END")
+    c = tables.call_results.where("error IS NULL").selectExpr(
+        "block", "contract", "method", "args", "fetched_at", f"{reason} AS reason")
+    return c.where("reason IS NOT NULL")
 
 
 def failed_blocks(tables, reg: Registry | None = None) -> DataFrame:
     """Per protocol and block, calls that have no successful attempt yet."""
     reg = reg or registry(tables)
-    owner = literal_map(reg.protocol_of_contract())
-    c = tables.call_results.withColumn("_contract", F.lower("contract"))
+    c = tables.call_results.withColumn("_contract", E("lower(contract)"))
     per_call = c.groupBy("block", "_contract", "method", "args").agg(
-        F.max(OK.cast("int")).alias("_ok"),
+        E("max(CAST(error IS NULL AS INT))").alias("_ok"),
         # Latest attempt first, then the smallest error text.
-        F.min(F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("error").alias("e"))).alias("_last"),
-    ).filter(F.col("_ok") == 0)
-    per_call = per_call.withColumn("protocol", F.coalesce(owner[F.col("_contract")], F.lit("unknown")))
+        E("min(struct(-unix_micros(fetched_at) AS t, error AS e))").alias("_last"),
+    ).where("_ok = 0")
+    owner = sql_map("_contract", reg.protocol_of_contract())
+    per_call = per_call.withColumn("protocol", E(f"coalesce({owner}, 'unknown')"))
     agg = per_call.groupBy("protocol", "block").agg(
-        F.count(F.lit(1)).alias("failed_calls"), F.min("_last").alias("_last"))
-    return agg.select("protocol", "block", F.col("failed_calls").cast("bigint"),
-                      F.col("_last.e").alias("last_error"))
+        E("count(1)").alias("failed_calls"), E("min(_last)").alias("_last"))
+    return agg.selectExpr("protocol", "block", "CAST(failed_calls AS BIGINT) AS failed_calls",
+                          "_last.e AS last_error")
 
 
 # ---------------------------------------------------------------- Aave
 
-def _aave_parts(reg: Registry):
-    pool = reg.one("aave", "pool").key
-    reserves = reg.of("aave", "reserve")
-    deposit = {e.key: e.underlying.lower() for e in reg.of("aave", "deposit_token")}
-    debt = {e.key: e.underlying.lower() for e in reg.of("aave", "debt_token")}
-    return pool, reserves, deposit, debt
+def _live(entries, key: str, block: str, strict: bool) -> str:
+    """SQL: the registry market ``key`` is live at ``block``."""
+    start = sql_map(key, {e.key: e.start_block for e in entries})
+    op = ">" if strict else ">="
+    return f"({start} IS NOT NULL AND {block} {op} {start})"
 
 
-def _live_count(entries, block: Column, strict: bool) -> Column:
-    """Number of registry markets already live at ``block`` (no start block: always live)."""
-    total = F.lit(0)
-    for e in entries:
-        if e.start_block is None:
-            live = F.lit(True)
-        elif strict:
-            live = block > F.lit(e.start_block)
-        else:
-            live = block >= F.lit(e.start_block)
-        total = total + live.cast("int")
-    return total
+def _live_count(entries, block: str, strict: bool) -> str:
+    """SQL: number of registry markets already live at ``block``."""
+    op = ">" if strict else ">="
+    parts = [f"CAST({block} {op} {e.start_block}L AS INT)" if e.start_block is not None else "1"
+             for e in entries]
+    return " + ".join(parts) or "0"
 
 
 def aave_snapshot(tables, reg: Registry | None = None, blocks: DataFrame | None = None) -> DataFrame:
     """Aave raw rows for every block where all live reserves' reads succeeded."""
     reg = reg or registry(tables)
-    pool, reserves, deposit, debt = _aave_parts(reg)
-    c = _calls(tables, blocks).filter(
-        F.col("_contract").isin(pool, *deposit, *debt)).repartition("block")
-    is_reserve = (F.col("_contract") == pool) & (F.col("method") == "getReserveData")
-    is_supply = F.col("_contract").isin(*deposit) & (F.col("method") == "totalSupply")
-    is_debt = F.col("_contract").isin(*debt) & (F.col("method") == "totalSupply")
-    reserve = (F.when(is_reserve, F.lower("args"))
-               .when(is_supply, literal_map(deposit)[F.col("_contract")])
-               .when(is_debt, literal_map(debt)[F.col("_contract")]))
-    per = c.withColumn("_reserve", reserve).groupBy("block", "_reserve").agg(
-        _latest(is_reserve).alias("_rd"), _latest(is_supply).alias("_ts"), _latest(is_debt).alias("_td"))
-    start = literal_map({e.key: e.start_block for e in reserves})[F.col("_reserve")]
-    live = start.isNotNull() & (F.col("block") >= start)
+    pool = reg.one("aave", "pool").key
+    reserves = reg.of("aave", "reserve")
+    deposit = {e.key: e.underlying.lower() for e in reg.of("aave", "deposit_token")}
+    debt = {e.key: e.underlying.lower() for e in reg.of("aave", "debt_token")}
+    c = _calls(tables, blocks).where(sql_in("_contract", [pool, *deposit, *debt])).repartition("block")
+    is_reserve = f"_contract = {sql_literal(pool)} AND method = 'getReserveData'"
+    is_supply = f"{sql_in('_contract', deposit)} AND method = 'totalSupply'"
+    is_debt = f"{sql_in('_contract', debt)} AND method = 'totalSupply'"
+    reserve = (f"CASE WHEN {is_reserve} THEN lower(args) WHEN {is_supply} THEN {sql_map('_contract', deposit)} "
+               f"WHEN {is_debt} THEN {sql_map('_contract', debt)} END")
+    per = c.withColumn("_reserve", E(reserve)).groupBy("block", "_reserve").agg(
+        E(_latest(is_reserve)).alias("_rd"), E(_latest(is_supply)).alias("_ts"), E(_latest(is_debt)).alias("_td"))
     values = {
-        "liquidityIndex": _word("_rd", 1), "liquidityRate": _word("_rd", 2),
-        "variableBorrowIndex": _word("_rd", 3), "variableBorrowRate": _word("_rd", 4),
-        "totalSupply": _word("_ts", 0), "totalVariableDebt": _word("_td", 0),
+        "liquidityIndex": word_value("_rd.v", 1), "liquidityRate": word_value("_rd.v", 2),
+        "variableBorrowIndex": word_value("_rd.v", 3), "variableBorrowRate": word_value("_rd.v", 4),
+        "totalSupply": word_value("_ts.v", 0), "totalVariableDebt": word_value("_td.v", 0),
     }
-    good = F.lit(True)
-    for v in values.values():
-        good = good & v.isNotNull()
-    per = per.withColumns({**values, "_live": live, "_good": live & good})
-    w = Window.partitionBy("block")
-    per = per.withColumn("_n_good", F.sum(F.col("_good").cast("int")).over(w))
-    complete = per.filter(F.col("_live") & (F.col("_n_good") == _live_count(reserves, F.col("block"), False)))
-    spell = literal_map({e.key: e.address for e in reserves})[F.col("_reserve")]
-    return conform(complete.withColumns({
-        "underlyingAsset": spell,
-        "name": F.concat(F.lit("Aave Lending "), F.upper(literal_map({e.key: e.symbol for e in reserves})[F.col("_reserve")])),
-        "symbol": literal_map({e.key: e.symbol for e in reserves})[F.col("_reserve")],
-        "decimals": literal_map({e.key: e.decimals for e in reserves})[F.col("_reserve")],
-    }), "aave_raw")
+    per = per.selectExpr("block", "_reserve", *[f"{v} AS {k}" for k, v in values.items()],
+                         f"{_live(reserves, '_reserve', 'block', False)} AS _live")
+    good = f"_live AND {_all_set(values)}"
+    per = per.selectExpr(
+        "*", f"sum(CAST({good} AS INT)) OVER (PARTITION BY block) AS _n_good")
+    complete = per.where(f"_live AND _n_good = {_live_count(reserves, 'block', False)}")
+    symbol = sql_map("_reserve", {e.key: e.symbol for e in reserves})
+    return conform(complete.selectExpr(
+        "*", f"{sql_map('_reserve', {e.key: e.address for e in reserves})} AS underlyingAsset",
+        f"concat('Aave Lending ', upper({symbol})) AS name", f"{symbol} AS symbol",
+        f"{sql_map('_reserve', {e.key: e.decimals for e in reserves})} AS decimals"), "aave_raw")
 
 
 # ---------------------------------------------------------------- Compound
@@ -189,44 +174,37 @@ COMPOUND_METHODS = {
 
 
 def compound_market_reads(tables, reg: Registry, blocks: DataFrame | None = None) -> DataFrame:
-    """Per (block, comet market) with any attempt: the eleven decoded metrics and a
-    ``_good`` flag that all are present."""
+    """Per (block, comet market) with any attempt: the eleven decoded metrics, a
+    ``_good`` flag that all are present, and ``_live`` (after the launch block)."""
     comets = reg.of("compound", "comet")
-    c = _calls(tables, blocks).filter(F.col("_contract").isin(*[e.key for e in comets]))
+    c = _calls(tables, blocks).where(sql_in("_contract", [e.key for e in comets]))
     per = c.groupBy("block", "_contract").agg(
-        *[_latest(F.col("method") == m).alias(f"_{col}") for m, col in COMPOUND_METHODS.items()])
-    values = {col: _word(f"_{col}", 0) for col in COMPOUND_METHODS.values()}
-    good = F.lit(True)
-    for v in values.values():
-        good = good & v.isNotNull()
-    start = literal_map({e.key: e.start_block for e in comets})[F.col("_contract")]
-    return per.withColumns({
-        **values, "_good": good, "_live": F.col("block") > start,
-        "market": literal_map({e.key: e.address for e in comets})[F.col("_contract")],
-        "block_number": F.col("block"),
-    })
+        *[E(_latest(f"method = {sql_literal(m)}")).alias(f"_{col}") for m, col in COMPOUND_METHODS.items()])
+    values = {col: word_value(f"_{col}.v", 0) for col in COMPOUND_METHODS.values()}
+    per = per.selectExpr("block", "_contract", *[f"{v} AS {k}" for k, v in values.items()],
+                         f"{_live(comets, '_contract', 'block', True)} AS _live",
+                         f"{sql_map('_contract', {e.key: e.address for e in comets})} AS market",
+                         "block AS block_number")
+    return per.withColumn("_good", E(_all_set(values.keys())))
 
 
 def compound_snapshot(tables, reg: Registry | None = None) -> DataFrame:
     reg = reg or registry(tables)
-    per = compound_market_reads(tables, reg)
-    return conform(per.filter(F.col("_live") & F.col("_good")), "compound_raw")
+    return conform(compound_market_reads(tables, reg).where("_live AND _good"), "compound_raw")
 
 
 def compound_rate_requests(tables, reg: Registry | None = None) -> DataFrame:
     """Second-round rate requests from each market's latest utilization read."""
     reg = reg or registry(tables)
     comets = reg.of("compound", "comet")
-    c = tables.call_results.withColumn("_contract", F.lower("contract")).filter(
-        F.col("_contract").isin(*[e.key for e in comets]) & (F.col("method") == "getUtilization"))
-    per = c.groupBy("block", "_contract").agg(_latest(F.lit(True)).alias("_u"))
-    u = _word("_u", 0)
-    per = per.withColumn("_uv", u).filter(F.col("_uv").isNotNull())
-    spell = literal_map({e.key: e.address for e in comets})[F.col("_contract")]
-    return per.select(
-        "block", spell.alias("contract"),
-        F.explode(F.array(F.lit("getSupplyRate"), F.lit("getBorrowRate"))).alias("method"),
-        F.col("_uv").cast("string").alias("args"))
+    c = tables.call_results.withColumn("_contract", E("lower(contract)")).where(
+        f"{sql_in('_contract', [e.key for e in comets])} AND method = 'getUtilization'")
+    per = c.groupBy("block", "_contract").agg(E(_latest("true")).alias("_u"))
+    per = per.selectExpr("block", "_contract", f"{word_value('_u.v', 0)} AS _uv").where("_uv IS NOT NULL")
+    spell = sql_map("_contract", {e.key: e.address for e in comets})
+    return per.selectExpr("block", f"{spell} AS contract",
+                          "explode(array('getSupplyRate', 'getBorrowRate')) AS method",
+                          "CAST(_uv AS STRING) AS args")
 
 
 # ---------------------------------------------------------------- Dolomite
@@ -236,120 +214,92 @@ def dolomite_snapshot(tables, reg: Registry | None = None, blocks: DataFrame | N
     reg = reg or registry(tables)
     margin = reg.one("dolomite", "margin").key
     ids = sorted({e.market_id for e in reg.of("dolomite", "market")})
-    c = _calls(tables, blocks).filter(F.col("_contract") == margin)
-    m, a = F.col("method"), F.col("args")
-    aggs = [_latest(m == "getEarningsRate").alias("_er")]
+    c = _calls(tables, blocks).where(f"_contract = {sql_literal(margin)}")
+    aggs = [E(_latest("method = 'getEarningsRate'")).alias("_er")]
     for i in ids:
         for meth, tag in (("getMarketWithInfo", "info"), ("getMarketCachedIndex", "idx"),
                           ("getMarketTotalPar", "par")):
-            aggs.append(_latest((m == meth) & (a == str(i))).alias(f"_{tag}_{i}"))
+            aggs.append(E(_latest(f"method = '{meth}' AND args = '{i}'")).alias(f"_{tag}_{i}"))
     per = c.groupBy("block").agg(*aggs)
-    earnings = _word("_er", 0)
-    markets = []
-    for i in ids:
-        markets.append(F.struct(
-            F.lit(i).alias("asset_index"),
-            word_address(F.col(f"_info_{i}.v"), 0).alias("asset_address"),
-            _word(f"_idx_{i}", 0).alias("borrow_index"),
-            _word(f"_idx_{i}", 1).alias("supply_index"),
-            _word(f"_idx_{i}", 2).alias("last_update_index"),
-            _word(f"_par_{i}", 0).alias("borrow_par"),
-            _word(f"_par_{i}", 1).alias("supply_par"),
-            _word(f"_info_{i}", 18).alias("borrow_rate_per_second"),
-            earnings.alias("get_earnings_rate"),
-        ))
-    rows = per.select("block", F.explode(F.array(*markets)).alias("r")).select("block", "r.*")
     fields = ["asset_address", "borrow_index", "supply_index", "last_update_index", "borrow_par",
               "supply_par", "borrow_rate_per_second", "get_earnings_rate"]
-    good = F.lit(True)
-    for f in fields:
-        good = good & F.col(f).isNotNull()
-    w = Window.partitionBy("block")
-    rows = rows.withColumn("_bad", F.sum((~good).cast("int")).over(w))
-    return conform(rows.filter(F.col("_bad") == 0), "dolomite_raw")
+    markets = []
+    for i in ids:
+        markets.append(
+            f"named_struct('asset_index', {i}, 'asset_address', {word_address(f'_info_{i}.v', 0)}, "
+            f"'borrow_index', {word_value(f'_idx_{i}.v', 0)}, 'supply_index', {word_value(f'_idx_{i}.v', 1)}, "
+            f"'last_update_index', {word_value(f'_idx_{i}.v', 2)}, 'borrow_par', {word_value(f'_par_{i}.v', 0)}, "
+            f"'supply_par', {word_value(f'_par_{i}.v', 1)}, "
+            f"'borrow_rate_per_second', {word_value(f'_info_{i}.v', 18)}, "
+            f"'get_earnings_rate', {word_value('_er.v', 0)})")
+    rows = per.selectExpr("block", f"array({', '.join(markets)}) AS _m").where(
+        "forall(_m, r -> " + " AND ".join(f"r.{f} IS NOT NULL" for f in fields) + ")")
+    rows = rows.selectExpr("block", "explode(_m) AS r").selectExpr("block", "r.*")
+    return conform(rows, "dolomite_raw")
 
 
 # ---------------------------------------------------------------- Silo
 
+SILO_METHODS = {"borrowAPY": "borrow_apy", "depositAPY": "deposit_apy",
+                "totalBorrowAmountWithInterest": "total_borrow_amount_with_interest",
+                "totalDepositsWithInterest": "total_deposits_with_interest"}
+
+
 def silo_reads(tables, reg: Registry, blocks: DataFrame | None = None) -> DataFrame:
     """Per (block, lower-cased silo): the four lens values and a ``_good`` flag."""
     lens = reg.one("silo", "lens")
-    c = _calls(tables, blocks).filter(F.col("_contract") == lens.key)
-    parts = F.split(F.col("args"), ",")
-    c = c.withColumns({"_silo": F.lower(F.get(parts, 0)), "_asset": F.lower(F.get(parts, 1))}).filter(
-        (F.size(parts) == 2) & (F.col("_asset") == lens.underlying.lower()))
-    methods = {"borrowAPY": "borrow_apy", "depositAPY": "deposit_apy",
-               "totalBorrowAmountWithInterest": "total_borrow_amount_with_interest",
-               "totalDepositsWithInterest": "total_deposits_with_interest"}
+    c = _calls(tables, blocks).where(f"_contract = {sql_literal(lens.key)}").selectExpr(
+        "*", "split(args, ',') AS _parts")
+    c = c.selectExpr("*", "lower(get(_parts, 0)) AS _silo", "lower(get(_parts, 1)) AS _asset").where(
+        f"size(_parts) = 2 AND _asset = {sql_literal(lens.underlying.lower())}")
     per = c.groupBy("block", "_silo").agg(
-        *[_latest(F.col("method") == meth).alias(f"_{col}") for meth, col in methods.items()])
-    values = {col: _word(f"_{col}", 0) for col in methods.values()}
-    good = F.lit(True)
-    for v in values.values():
-        good = good & v.isNotNull()
-    return per.withColumns({**values, "_good": good})
+        *[E(_latest(f"method = {sql_literal(m)}")).alias(f"_{col}") for m, col in SILO_METHODS.items()])
+    values = {col: word_value(f"_{col}.v", 0) for col in SILO_METHODS.values()}
+    per = per.selectExpr("block", "_silo", *[f"{v} AS {k}" for k, v in values.items()])
+    return per.withColumn("_good", E(_all_set(values.keys())))
 
 
 def silo_snapshot(tables, reg: Registry | None = None) -> DataFrame:
     reg = reg or registry(tables)
-    per = silo_reads(tables, reg).filter(F.col("_good"))
-    return conform(per.withColumn("silo_address", F.col("_silo")), "silo_raw")
+    per = silo_reads(tables, reg).where("_good").withColumn("silo_address", F.col("_silo"))
+    return conform(per, "silo_raw")
 
 
 # ---------------------------------------------------------------- Fluid
 
-def _field(rec: Column, i: int) -> Column:
-    return F.get(rec, i)
-
-
 def fluid_ftoken_snapshot(tables, reg: Registry | None = None, blocks: DataFrame | None = None) -> DataFrame:
     """One lending-token row per record of each block's latest parseable token list."""
-    c = _calls(tables, blocks).filter(F.col("method") == "getFTokensEntireData")
-    c = c.withColumn("_recs", json_records("result_json")).filter(F.col("_recs").isNotNull())
-    per = c.groupBy("block").agg(_latest(F.lit(True), "_recs").alias("_l"))
+    c = _calls(tables, blocks).where("method = 'getFTokensEntireData'").withColumn(
+        "_recs", E(json_records("result_json"))).where("_recs IS NOT NULL")
+    per = c.groupBy("block").agg(E(_latest("true", "_recs")).alias("_l"))
     numeric = (5, 7, 8, 11, 12)
-
-    def record_ok(r):
-        ok = F.size(r) >= 13
-        for i in numeric:
-            ok = ok & json_int(_field(r, i)).isNotNull()
-        return ok
-
-    per = per.filter(F.forall(F.col("_l.v"), record_ok))
-    rows = per.select("block", F.explode("_l.v").alias("r"))
-    r = F.col("r")
-    return conform(rows.select(
-        _field(r, 3).alias("name"), _field(r, 4).alias("symbol"),
-        json_int(_field(r, 5)).cast("int").alias("decimals"), _field(r, 6).alias("underlying"),
-        json_int(_field(r, 7)).alias("totalAssets"), json_int(_field(r, 8)).alias("totalSupply"),
-        json_int(_field(r, 11)).alias("rewardsRate"), json_int(_field(r, 12)).alias("supplyRate"),
-        "block"), "fluid_ftoken_raw")
+    ok = " AND ".join(["size(r) >= 13"] + [f"({json_int(f'get(r, {i})')}) IS NOT NULL" for i in numeric])
+    rows = per.where(f"forall(_l.v, r -> {ok})").selectExpr("block", "explode(_l.v) AS r")
+    return conform(rows.selectExpr(
+        "get(r, 3) AS name", "get(r, 4) AS symbol", f"CAST({json_int('get(r, 5)')} AS INT) AS decimals",
+        "get(r, 6) AS underlying", f"{json_int('get(r, 7)')} AS totalAssets",
+        f"{json_int('get(r, 8)')} AS totalSupply", f"{json_int('get(r, 11)')} AS rewardsRate",
+        f"{json_int('get(r, 12)')} AS supplyRate", "block"), "fluid_ftoken_raw")
 
 
 def fluid_vault_listings(tables, blocks: DataFrame | None = None) -> DataFrame:
     """Vault rows with their page and position, for blocks whose every landed page
     has a parseable successful attempt; a block with any bad value is dropped whole."""
-    c = _calls(tables, blocks).filter(F.col("method") == "getVaultsEntireData").repartition("block")
-    c = c.withColumn("_recs", json_records("result_json"))
-    per_page = c.groupBy("block", "args").agg(
-        _latest(F.col("_recs").isNotNull(), "_recs").alias("_l"))
-    w = Window.partitionBy("block")
-    per_page = per_page.withColumn("_missing", F.sum(F.col("_l").isNull().cast("int")).over(w))
-    rows = per_page.filter(F.col("_missing") == 0).select(
-        "block", F.col("args").alias("_page_text"), F.posexplode("_l.v").alias("_pos", "r"))
-    r = F.col("r")
-    out = rows.select(
-        _field(r, 0).alias("vault"),
-        json_int(F.get_json_object(_field(r, 6), "$[1]")).alias("total_borrowed"),
-        json_int(F.get_json_object(_field(r, 5), "$[9]")).alias("borrow_rate"),
-        F.get_json_object(_field(r, 3), "$[9][0]").alias("debt_token"),
-        F.get_json_object(_field(r, 3), "$[8][0]").alias("collateral_token"),
-        "block", F.col("_page_text").try_cast("bigint").alias("_page"), "_pos")
-    good = (F.col("vault").isNotNull() & F.col("total_borrowed").isNotNull()
-            & F.col("borrow_rate").isNotNull() & F.col("debt_token").isNotNull()
-            & F.col("collateral_token").isNotNull())
-    out = out.withColumn("_bad", F.sum((~good).cast("int")).over(w))
-    return out.filter(F.col("_bad") == 0).drop("_bad")
+    c = _calls(tables, blocks).where("method = 'getVaultsEntireData'").repartition("block").withColumn(
+        "_recs", E(json_records("result_json")))
+    per_page = c.groupBy("block", "args").agg(E(_latest("_recs IS NOT NULL", "_recs")).alias("_l"))
+    per_page = per_page.withColumn("_all", E(_block_window_all("_l IS NOT NULL"))).where("_all")
+    rows = per_page.selectExpr("block", "args AS _page_text", "posexplode(_l.v) AS (_pos, r)")
+    out = rows.selectExpr(
+        "get(r, 0) AS vault",
+        f"{json_int('get_json_object(get(r, 6), ' + repr('$[1]') + ')')} AS total_borrowed",
+        f"{json_int('get_json_object(get(r, 5), ' + repr('$[9]') + ')')} AS borrow_rate",
+        "get_json_object(get(r, 3), '$[9][0]') AS debt_token",
+        "get_json_object(get(r, 3), '$[8][0]') AS collateral_token",
+        "block", "try_cast(_page_text AS BIGINT) AS _page", "_pos")
+    good = ("vault IS NOT NULL AND total_borrowed IS NOT NULL AND borrow_rate IS NOT NULL "
+            "AND debt_token IS NOT NULL AND collateral_token IS NOT NULL")
+    return out.withColumn("_all", E(_block_window_all(good))).where("_all").drop("_all")
 
 
 def fluid_vault_snapshot(tables, reg: Registry | None = None, blocks: DataFrame | None = None) -> DataFrame:

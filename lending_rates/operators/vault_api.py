@@ -30,7 +30,7 @@ API_COLUMNS = [
 
 
 def usable(responses: DataFrame) -> F.Column:
-    return (F.col("status") == 200) & json_array("body").isNotNull()
+    return F.expr(f"status = 200 AND {json_array('body')} IS NOT NULL")
 
 
 def rejected_responses(tables) -> DataFrame:
@@ -82,7 +82,7 @@ def fluid_api_schema_drift(tables, max_depth: int = 8) -> DataFrame:
     """Every leaf field of the vault objects: first and last seen, presence and nulls."""
     r = tables.vault_api_responses
     ok = r.filter(usable(r))
-    objs = ok.select("fetched_at", F.posexplode(json_array("body")).alias("_pos", "obj")).withColumn(
+    objs = ok.select("fetched_at", F.posexplode(F.expr(json_array("body"))).alias("_pos", "obj")).withColumn(
         "_obj", F.struct("fetched_at", "_pos"))
     entries = objs.select("fetched_at", "_obj",
                           F.explode(F.from_json("obj", "map<string,string>")).alias("key", "value"))
@@ -110,5 +110,5 @@ def fluid_api_reconcile(tables) -> DataFrame:
         "hour", "vault", "page", api_rate.alias("api_rate"),
         F.col("borrow_rate").alias("chain_rate"),
         (api_rate.cast("decimal(38,0)") - F.col("borrow_rate")).cast("decimal(38,0)").alias("rate_diff"),
-        json_int(F.col("totalBorrow")).alias("api_debt"),
+        F.expr(json_int("totalBorrow")).alias("api_debt"),
         F.col("total_borrowed").alias("chain_debt"))

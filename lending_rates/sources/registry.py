@@ -92,6 +92,34 @@ class Registry:
         return out
 
 
+def sql_literal(v) -> str:
+    """A Spark SQL literal for a str, int or None."""
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"{v}L" if abs(v) > 2**31 - 1 else str(v)
+    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def sql_in(expr: str, values) -> str:
+    """``expr IN (...)`` as SQL text; false for an empty list."""
+    values = list(values)
+    if not values:
+        return "false"
+    return f"{expr} IN ({', '.join(sql_literal(v) for v in values)})"
+
+
+def sql_map(expr: str, pairs: dict) -> str:
+    """Lookup of ``expr`` in a literal map, as SQL text; NULL for a missing key."""
+    if not pairs:
+        return "CAST(NULL AS STRING)"
+    body = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in pairs.items())
+    return f"map({body})[{expr}]"
+
+
 def literal_map(pairs: dict) -> Column:
     """A map literal, for lookups by a column: ``literal_map(d)[col]``."""
     if not pairs:
@@ -100,4 +128,4 @@ def literal_map(pairs: dict) -> Column:
 
 
 def registry(tables) -> Registry:
-    return Registry.from_frame(tables.market_registry)
+    return tables.registry

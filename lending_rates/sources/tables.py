@@ -109,6 +109,9 @@ def spark_schema(name: str) -> str:
 class Tables:
     """The tables of one data folder, read lazily with their declared types.
 
+    Each table is read once per instance (with its declared schema, so no
+    footer inference) and the same DataFrame is reused, which lets Spark
+    reuse one scan or broadcast wherever a job needs the table twice.
     ``overrides`` replaces named tables by given DataFrames; jobs use it to
     run over a micro-batch or over a table staged by an earlier step.
     """
@@ -118,6 +121,8 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._overrides = dict(overrides or {})
+        self._read: dict[str, DataFrame] = {}
+        self._registry = None
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -125,8 +130,20 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        df = self.spark.read.parquet(self.path(name))
-        return conform(df, name) if name in SCHEMAS else df
+        if name not in self._read:
+            reader = self.spark.read
+            if name in SCHEMAS:
+                reader = reader.schema(spark_schema(name))
+            self._read[name] = reader.parquet(self.path(name))
+        return self._read[name]
+
+    @property
+    def registry(self):
+        """The market registry as a literal dimension, read once."""
+        if self._registry is None:
+            from lending_rates.sources.registry import Registry
+            self._registry = Registry.from_frame(self.read("market_registry"))
+        return self._registry
 
     def has(self, name: str) -> bool:
         """True when the table is overridden or its folder exists."""
@@ -145,4 +162,7 @@ class Tables:
     def with_tables(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._overrides)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        out = Tables(self.spark, self.root, merged)
+        out._read = {k: v for k, v in self._read.items() if k not in frames}
+        out._registry = self._registry if "market_registry" not in frames else None
+        return out
