@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lending_rates.functions.fixed_point import SECONDS_PER_DAY, SECONDS_PER_YEAR, dbl, scaled
 from lending_rates.operators.protocols import (
-    attach_hour, compound_rows, dated_markets, incentive_rate, silo_summary,
+    SILO_SUMMARY_SQL, attach_hour, compound_rows, dated_markets, incentive_rate, silo_summary,
 )
 from lending_rates.sources.registry import Registry, registry
 
@@ -103,3 +103,56 @@ def rate_curve_fit(tables, reg: Registry | None = None) -> DataFrame:
         "my - slope_low * m1 - coalesce(slope_high, 0.0D) * m2 AS base_rate",
         "slope_low", "slope_high", "CAST(rows AS BIGINT) AS rows",
         "CASE WHEN syy != 0 THEN 1.0D - (syy - slope_low * s1y - coalesce(slope_high, 0.0D) * s2y) / syy END AS r2")
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+COMPOUND_INCENTIVES_SQL = """
+SELECT m.symbol AS market_name, h.hour, c.block_number,
+       CAST(c.base_tracking_supply_speed AS DOUBLE) * 86400::DOUBLE * CAST(c.get_price AS DOUBLE) AS rewards_supply_per_day,
+       CAST(c.base_tracking_borrow_speed AS DOUBLE) * 86400::DOUBLE * CAST(c.get_price AS DOUBLE) AS rewards_borrow_per_day,
+       CAST(c.base_tracking_supply_speed AS DOUBLE) * 86400::DOUBLE * CAST(c.get_price AS DOUBLE)
+         / NULLIF(CAST(c.total_supply AS DOUBLE) / 1e6, 0) * 365.25::DOUBLE / 1e23 AS incentive_supply_rate,
+       CAST(c.base_tracking_borrow_speed AS DOUBLE) * 86400::DOUBLE * CAST(c.get_price AS DOUBLE)
+         / NULLIF(CAST(c.total_borrow AS DOUBLE) / 1e6, 0) * 365.25::DOUBLE / 1e23 AS incentive_borrow_rate
+FROM compound_raw c
+JOIN market_registry m ON m.protocol = 'compound' AND m.kind = 'comet' AND m.address = c.market
+LEFT JOIN hourly_blocks h ON h.first_block = c.block_number
+"""
+
+SILO_CONTINUOUS_RATES_SQL = f"""WITH s AS ({SILO_SUMMARY_SQL})
+SELECT hour, block_number, market_name, supply_rate_f, borrow_rate_f,
+       ln(1 + supply_rate_f) AS supply_rate_cont, ln(1 + borrow_rate_f) AS borrow_rate_cont FROM s
+"""
+
+SILO_RANKINGS_SQL = """WITH r AS (SELECT lower(silo_address) AS silo_address, total_deposits_with_interest, block
+                                  FROM (SELECT DISTINCT * FROM silo_raw)),
+p AS (SELECT CAST(h.hour AS DATE) AS day, r.silo_address,
+             avg(CAST(r.total_deposits_with_interest AS DOUBLE) / 1e6) AS avg_deposits, count(*) AS hours
+      FROM r JOIN hourly_blocks h ON h.first_block = r.block GROUP BY 1, 2)
+SELECT day, silo_address, avg_deposits, hours,
+       CAST(dense_rank() OVER (PARTITION BY day ORDER BY avg_deposits DESC) AS INT) AS rank FROM p
+"""
+
+RATE_CURVE_FIT_SQL = """WITH r AS (
+  SELECT DISTINCT m.symbol AS market_name, c.* FROM compound_raw c
+  JOIN market_registry m ON m.protocol = 'compound' AND m.kind = 'comet' AND m.address = c.market
+  WHERE c.total_supply <> 0),
+p AS (SELECT market_name,
+             least(CAST(get_utilization AS DOUBLE) / 1e18, CAST(borrow_kink AS DOUBLE) / 1e18) AS x1,
+             greatest(CAST(get_utilization AS DOUBLE) / 1e18 - CAST(borrow_kink AS DOUBLE) / 1e18, 0.0) AS x2,
+             CAST(get_borrow_rate AS DOUBLE) / 1e18 * 31536000::DOUBLE AS y,
+             CAST(get_utilization AS DOUBLE) / 1e18 > CAST(borrow_kink AS DOUBLE) / 1e18 AS above FROM r),
+m AS (SELECT market_name, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, count(*) AS rows,
+             max(CAST(above AS INT)) AS above FROM p GROUP BY 1),
+s AS (SELECT m.*, sum((x1 - m1) * (x1 - m1)) AS s11, sum((x2 - m2) * (x2 - m2)) AS s22,
+             sum((x1 - m1) * (x2 - m2)) AS s12, sum((x1 - m1) * (y - my)) AS s1y,
+             sum((x2 - m2) * (y - my)) AS s2y, sum((y - my) * (y - my)) AS syy
+      FROM p JOIN m USING (market_name) GROUP BY ALL),
+b AS (SELECT *, CASE WHEN above = 1 THEN (s1y * s22 - s2y * s12) / NULLIF(s11 * s22 - s12 * s12, 0)
+                     ELSE s1y / NULLIF(s11, 0) END AS slope_low,
+                CASE WHEN above = 1 THEN (s2y * s11 - s1y * s12) / NULLIF(s11 * s22 - s12 * s12, 0) END AS slope_high
+      FROM s)
+SELECT market_name, my - slope_low * m1 - coalesce(slope_high, 0) * m2 AS base_rate, slope_low, slope_high, rows,
+       CASE WHEN syy <> 0 THEN 1 - (syy - slope_low * s1y - coalesce(slope_high, 0) * s2y) / syy END AS r2
+FROM b
+"""

@@ -118,3 +118,56 @@ def pending_work_summary(tables, reg: Registry | None = None) -> DataFrame:
         F.coalesce(F.col("pending_blocks"), F.lit(0)).cast("bigint").alias("pending_blocks"),
         F.coalesce(F.col("work_items"), F.lit(0)).cast("bigint").alias("work_items"),
         "first_hour", "last_hour")
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+AAVE_PENDING_SQL = """
+SELECT first_block AS block, min(hour) AS hour FROM hourly_blocks
+WHERE first_block NOT IN (SELECT block FROM aave_raw WHERE block IS NOT NULL) GROUP BY 1
+"""
+
+DOLOMITE_PENDING_SQL = """
+SELECT first_block AS block, min(hour) AS hour FROM hourly_blocks
+WHERE hour >= TIMESTAMP '2024-01-01' AND first_block NOT IN (SELECT block FROM dolomite_raw WHERE block IS NOT NULL)
+GROUP BY 1
+"""
+
+FLUID_PENDING_SQL = """
+SELECT first_block AS block, min(hour) AS hour FROM hourly_blocks
+WHERE hour > TIMESTAMP '2025-01-01' AND first_block NOT IN (SELECT block FROM fluid_vault_raw WHERE block IS NOT NULL)
+GROUP BY 1
+"""
+
+_BLOCKS_FROM_2024 = """(SELECT first_block AS block, min(hour) AS hour FROM hourly_blocks GROUP BY 1
+   HAVING max(hour) >= TIMESTAMP '2024-01-01')"""
+
+COMPOUND_PENDING_SQL = f"""
+SELECT m.symbol AS market_name, m.address AS contract_address, b.block, b.hour
+FROM {_BLOCKS_FROM_2024} b
+JOIN market_registry m ON m.protocol = 'compound' AND m.kind = 'comet' AND b.block > m.start_block
+WHERE b.block NOT IN (SELECT block_number FROM compound_raw WHERE block_number IS NOT NULL)
+"""
+
+SILO_PENDING_SQL = f"""
+SELECT DISTINCT m.silo_address, b.block, b.hour
+FROM {_BLOCKS_FROM_2024} b JOIN silo_markets m ON b.block > m.block_live
+WHERE b.block NOT IN (SELECT block FROM silo_raw WHERE block IS NOT NULL)
+"""
+
+SILO_WORK_BATCHES_SQL = f"""WITH p AS ({SILO_PENDING_SQL})
+SELECT block, min(hour) AS hour, list_sort(list(DISTINCT silo_address)) AS silos,
+       CAST(count(DISTINCT silo_address) AS INT) AS silo_count
+FROM p GROUP BY block
+"""
+
+PENDING_WORK_SUMMARY_SQL = f"""WITH w AS (
+  SELECT 'aave' AS protocol, block, hour FROM ({AAVE_PENDING_SQL})
+  UNION ALL SELECT 'compound', block, hour FROM ({COMPOUND_PENDING_SQL})
+  UNION ALL SELECT 'dolomite', block, hour FROM ({DOLOMITE_PENDING_SQL})
+  UNION ALL SELECT 'fluid', block, hour FROM ({FLUID_PENDING_SQL})
+  UNION ALL SELECT 'silo', block, hour FROM ({SILO_PENDING_SQL})),
+p AS (SELECT unnest(['aave', 'compound', 'dolomite', 'fluid', 'silo']) AS protocol)
+SELECT p.protocol, count(DISTINCT w.block) AS pending_blocks, count(w.block) AS work_items,
+       min(w.hour) AS first_hour, max(w.hour) AS last_hour
+FROM p LEFT JOIN w USING (protocol) GROUP BY p.protocol
+"""

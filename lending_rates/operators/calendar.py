@@ -126,3 +126,59 @@ def shared_block_hours(tables) -> DataFrame:
         F.sort_array(F.collect_list("hour")).alias("hours"),
         F.count(F.lit(1)).cast("int").alias("hour_count"))
     return agg.filter(F.col("hour_count") >= 2)
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+_HOURLY = "SELECT date_trunc('hour', ts) AS hour, min(block) AS m FROM chain_blocks GROUP BY 1"
+
+REBUILD_CALENDAR_SQL = f"""WITH b AS ({_HOURLY}),
+s AS (SELECT unnest(generate_series((SELECT min(hour) FROM b), (SELECT max(hour) FROM b), INTERVAL 1 HOUR)) AS hour)
+SELECT CAST(epoch(s.hour) AS BIGINT) AS timestamp, s.hour,
+       min(b.m) OVER (ORDER BY s.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS first_block
+FROM s LEFT JOIN b USING (hour)
+"""
+
+EXTEND_CALENDAR_SQL = f"""WITH b AS ({_HOURLY}),
+lo AS (SELECT max(hour) + INTERVAL 1 HOUR AS lo FROM hourly_blocks),
+s AS (SELECT unnest(generate_series((SELECT lo FROM lo), (SELECT max(hour) FROM b), INTERVAL 1 HOUR)) AS hour),
+c AS (SELECT s.hour, min(b.m) OVER (ORDER BY s.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS first_block
+      FROM s LEFT JOIN b USING (hour))
+SELECT CAST(epoch(hour) AS BIGINT) AS timestamp, hour, first_block FROM c
+WHERE hour <= TIMESTAMP '2025-02-28 23:00:00' AND first_block IS NOT NULL
+"""
+
+CALENDAR_GAPS_SQL = """WITH w AS (SELECT DISTINCT hour FROM hourly_blocks WHERE hour = date_trunc('hour', hour)),
+s AS (SELECT unnest(generate_series((SELECT min(hour) FROM w) + INTERVAL 1 HOUR,
+                                    (SELECT max(hour) FROM w) - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour)
+SELECT hour FROM s WHERE hour NOT IN (SELECT hour FROM w)
+"""
+
+CALENDAR_AUDIT_SQL = f"""WITH b AS ({_HOURLY}),
+st AS (SELECT hour, first_block FROM hourly_blocks WHERE hour = date_trunc('hour', hour)),
+s AS (SELECT unnest(generate_series((SELECT min(hour) FROM st), (SELECT max(hour) FROM st), INTERVAL 1 HOUR)) AS hour),
+a AS (SELECT hour FROM s UNION SELECT hour FROM b),
+c AS (SELECT a.hour, min(b.m) OVER (ORDER BY a.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS cb
+      FROM a LEFT JOIN b USING (hour)),
+j AS (SELECT s.hour, st.first_block AS stored_block, c.cb AS computed_block
+      FROM s LEFT JOIN st USING (hour) LEFT JOIN c USING (hour))
+SELECT hour, stored_block, computed_block,
+       CASE WHEN stored_block IS NULL THEN 'missing' WHEN computed_block IS NULL THEN 'unverifiable'
+            WHEN stored_block <> computed_block THEN 'mismatch' END AS issue
+FROM j WHERE stored_block IS NULL OR computed_block IS NULL OR stored_block <> computed_block
+"""
+
+CHAIN_HALTS_SQL = f"""WITH b AS ({_HOURLY}),
+s AS (SELECT unnest(generate_series((SELECT min(hour) FROM b), (SELECT max(hour) FROM b), INTERVAL 1 HOUR)) AS hour),
+g AS (SELECT s.hour, b.m, min(CASE WHEN b.m IS NOT NULL THEN s.hour END)
+             OVER (ORDER BY s.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nb,
+             min(b.m) OVER (ORDER BY s.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nblock
+      FROM s LEFT JOIN b USING (hour))
+SELECT min(hour) AS halt_start, max(hour) AS halt_end, count(*) AS hours,
+       (SELECT min(g2.nblock) FROM g g2 WHERE g2.hour = g.nb) AS next_block
+FROM g WHERE m IS NULL GROUP BY nb
+"""
+
+SHARED_BLOCK_HOURS_SQL = """
+SELECT first_block, list_sort(list(hour)) AS hours, CAST(count(*) AS INT) AS hour_count
+FROM hourly_blocks GROUP BY first_block HAVING count(*) >= 2
+"""

@@ -70,3 +70,46 @@ def ftoken_exchange_rate(tables) -> DataFrame:
         f"{token_units('totalAssets', 'decimals')} AS total_assets_f",
         f"{token_units('totalSupply', 'decimals')} AS total_shares_f",
         f"{safe_div(dbl('totalAssets'), dbl('totalSupply'))} AS exchange_rate")
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+FLUID_DEBT_BY_TOKEN_SQL = """
+SELECT v.block, v.debt_token, t.symbol AS debt_token_name, CAST(sum(v.total_borrowed) AS DOUBLE) / 1e6 AS total_debt_f,
+       CAST(sum(v.total_borrowed * v.borrow_rate) AS DOUBLE) / NULLIF(CAST(sum(v.total_borrowed) AS DOUBLE), 0) / 1e4
+         AS rate,
+       count(*) AS vaults
+FROM fluid_vault_raw v
+JOIN market_registry t ON t.protocol = 'asset' AND t.kind = 'token' AND t.symbol IN ('USDC', 'USDT')
+  AND v.debt_token = t.address
+GROUP BY 1, 2, 3
+"""
+
+_CLEAN = """(SELECT lower(vault) AS vault, total_borrowed, borrow_rate, lower(debt_token) AS debt_token,
+          lower(collateral_token) AS collateral_token, block FROM (SELECT DISTINCT * FROM fluid_vault_raw))"""
+
+VAULT_CONCENTRATION_SQL = f"""WITH pv AS (SELECT block, debt_token, vault, sum(total_borrowed) AS debt
+                                 FROM {_CLEAN} GROUP BY ALL),
+t AS (SELECT block, debt_token, sum(debt) AS total, count(*) AS vaults FROM pv GROUP BY ALL),
+top AS (SELECT DISTINCT ON (block, debt_token) block, debt_token, vault, debt FROM pv
+        ORDER BY block, debt_token, debt DESC, vault),
+hh AS (SELECT pv.block, pv.debt_token,
+              sum((CAST(pv.debt AS DOUBLE) / NULLIF(CAST(t.total AS DOUBLE), 0))
+                  * (CAST(pv.debt AS DOUBLE) / NULLIF(CAST(t.total AS DOUBLE), 0))) AS hhi
+       FROM pv JOIN t USING (block, debt_token) GROUP BY ALL)
+SELECT t.block, t.debt_token, t.vaults, CAST(t.total AS DOUBLE) AS total_debt, top.vault AS top_vault,
+       CAST(top.debt AS DOUBLE) / NULLIF(CAST(t.total AS DOUBLE), 0) AS top_share, hh.hhi
+FROM t JOIN top USING (block, debt_token) JOIN hh USING (block, debt_token)
+"""
+
+VAULT_DEBT_BY_COLLATERAL_SQL = f"""
+SELECT block, collateral_token, debt_token, count(DISTINCT vault) AS vaults, sum(total_borrowed) AS total_borrowed,
+       count(DISTINCT CASE WHEN total_borrowed = 0 THEN vault END) AS zero_debt_vaults
+FROM {_CLEAN} GROUP BY 1, 2, 3
+"""
+
+FTOKEN_EXCHANGE_RATE_SQL = """
+SELECT symbol, block, CAST(totalAssets AS DOUBLE) / pow(10.0, decimals) AS total_assets_f,
+       CAST(totalSupply AS DOUBLE) / pow(10.0, decimals) AS total_shares_f,
+       CAST(totalAssets AS DOUBLE) / NULLIF(CAST(totalSupply AS DOUBLE), 0) AS exchange_rate
+FROM (SELECT DISTINCT * FROM fluid_ftoken_raw)
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lending_rates.operators.protocols import all_markets, dated_markets
+from lending_rates.operators.protocols import ALL_MARKETS_SQL, all_markets, dated_markets
 from lending_rates.sources.registry import Registry
 
 E = F.expr
@@ -129,3 +129,78 @@ def market_utilization(tables, reg: Registry | None = None) -> DataFrame:
     return all_markets(tables, reg).selectExpr(
         "protocol", "hour", "block_number", "market_name", "debt_asset_address",
         "try_divide(total_borrow_f, total_supply_f) AS utilization")
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+_AM = f"WITH am AS ({ALL_MARKETS_SQL})\n"
+
+SUPPLY_RATE_INDEX_SQL = _AM + """
+SELECT hour, sum(net_supply_rate_f * total_supply_f) / NULLIF(sum(total_supply_f), 0) AS supply_rate_index,
+       sum(total_supply_f) AS total_supply
+FROM am WHERE hour IS NOT NULL AND net_supply_rate_f IS NOT NULL AND total_supply_f IS NOT NULL
+GROUP BY hour
+"""
+
+BORROW_RATE_INDEX_SQL = _AM + """
+SELECT hour, sum(net_borrow_rate_f * total_borrow_f) / NULLIF(sum(total_borrow_f), 0) AS borrow_rate_index,
+       sum(total_borrow_f) AS total_borrow
+FROM am WHERE hour IS NOT NULL AND net_borrow_rate_f IS NOT NULL AND total_borrow_f IS NOT NULL
+GROUP BY hour
+"""
+
+_W = """
+  sum(CASE WHEN net_supply_rate_f IS NOT NULL AND total_supply_f IS NOT NULL THEN net_supply_rate_f * total_supply_f END) AS sw,
+  sum(CASE WHEN net_supply_rate_f IS NOT NULL AND total_supply_f IS NOT NULL THEN total_supply_f END) AS s,
+  sum(CASE WHEN net_borrow_rate_f IS NOT NULL AND total_borrow_f IS NOT NULL THEN net_borrow_rate_f * total_borrow_f END) AS bw,
+  sum(CASE WHEN net_borrow_rate_f IS NOT NULL AND total_borrow_f IS NOT NULL THEN total_borrow_f END) AS b
+"""
+
+STABLECOIN_RATE_INDEX_SQL = _AM + f"""
+SELECT hour, stablecoin, sw / NULLIF(s, 0) AS supply_rate, bw / NULLIF(b, 0) AS borrow_rate,
+       coalesce(s, 0.0) AS total_supply, coalesce(b, 0.0) AS total_borrow
+FROM (SELECT hour, lower(debt_asset_address) AS stablecoin, {_W}
+      FROM am WHERE hour IS NOT NULL GROUP BY 1, 2)
+"""
+
+RATE_BREAKDOWN_SQL = _AM + f"""
+SELECT day, protocol, stablecoin, sw / NULLIF(s, 0) AS supply_rate, bw / NULLIF(b, 0) AS borrow_rate,
+       ts / hours AS avg_total_supply, tb / hours AS avg_total_borrow, hours
+FROM (SELECT CAST(hour AS DATE) AS day, protocol, lower(debt_asset_address) AS stablecoin, {_W},
+             sum(total_supply_f) AS ts, sum(total_borrow_f) AS tb, count(DISTINCT hour) AS hours
+      FROM am WHERE hour IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+PROTOCOL_MARKET_SHARE_SQL = _AM + """
+SELECT hour, protocol, supply, borrow,
+       supply / NULLIF(sum(supply) OVER (PARTITION BY hour), 0) AS supply_share,
+       borrow / NULLIF(sum(borrow) OVER (PARTITION BY hour), 0) AS borrow_share
+FROM (SELECT hour, protocol, sum(coalesce(total_supply_f, 0)) AS supply, sum(coalesce(total_borrow_f, 0)) AS borrow
+      FROM am WHERE hour IS NOT NULL GROUP BY 1, 2)
+"""
+
+STABLECOIN_TOTALS_HOURLY_SQL = _AM + """
+SELECT hour, lower(debt_asset_address) AS stablecoin, coalesce(sum(total_supply_f), 0.0) AS total_supply,
+       coalesce(sum(total_borrow_f), 0.0) AS total_borrow,
+       count(DISTINCT protocol || '|' || coalesce(market_name, chr(0))) AS markets
+FROM am WHERE hour IS NOT NULL GROUP BY 1, 2
+"""
+
+CROSS_PROTOCOL_SPREAD_SQL = _AM + """
+, g AS (SELECT hour, lower(debt_asset_address) AS stablecoin, protocol, market_name,
+               net_supply_rate_f AS s, net_borrow_rate_f AS b FROM am WHERE hour IS NOT NULL),
+best AS (SELECT DISTINCT ON (hour, stablecoin) hour, stablecoin, s, protocol, market_name FROM g
+         WHERE s IS NOT NULL ORDER BY hour, stablecoin, s DESC, protocol, market_name NULLS LAST),
+cheap AS (SELECT DISTINCT ON (hour, stablecoin) hour, stablecoin, b, protocol, market_name FROM g
+          WHERE b IS NOT NULL ORDER BY hour, stablecoin, b, protocol, market_name NULLS LAST),
+k AS (SELECT DISTINCT hour, stablecoin FROM g)
+SELECT k.hour, k.stablecoin, best.s AS max_supply_rate, best.protocol AS max_supply_protocol,
+       best.market_name AS max_supply_market, cheap.b AS min_borrow_rate, cheap.protocol AS min_borrow_protocol,
+       cheap.market_name AS min_borrow_market, best.s - cheap.b AS spread
+FROM k LEFT JOIN best USING (hour, stablecoin) LEFT JOIN cheap USING (hour, stablecoin)
+"""
+
+MARKET_UTILIZATION_SQL = _AM + """
+SELECT protocol, hour, block_number, market_name, debt_asset_address,
+       total_borrow_f / NULLIF(total_supply_f, 0) AS utilization
+FROM am
+"""

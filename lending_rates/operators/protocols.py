@@ -211,3 +211,100 @@ def all_markets(tables, reg: Registry | None = None) -> DataFrame:
 def dated_markets(tables, reg: Registry | None = None) -> DataFrame:
     """all_markets rows that have a calendar hour."""
     return all_markets(tables, reg).where("hour IS NOT NULL")
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own
+# names; each states what its query returns, for checking the plans above.
+_CAL = "LEFT JOIN hourly_blocks h ON h.first_block = "
+
+AAVE_SUMMARY_SQL = f"""
+SELECT 'aave' AS protocol, h.hour, a.block AS block_number, a.symbol AS market_name,
+       a.underlyingAsset AS debt_asset_address,
+       CAST(a.totalSupply AS DOUBLE) / pow(10.0, a.decimals) AS total_supply_f,
+       CAST(a.totalVariableDebt AS DOUBLE) / pow(10.0, a.decimals) AS total_borrow_f,
+       CAST(a.liquidityRate AS DOUBLE) / 1e27 AS supply_rate_f,
+       CAST(a.variableBorrowRate AS DOUBLE) / 1e27 AS borrow_rate_f,
+       CAST(a.liquidityRate AS DOUBLE) / 1e27 AS net_supply_rate_f,
+       CAST(a.variableBorrowRate AS DOUBLE) / 1e27 AS net_borrow_rate_f
+FROM aave_raw a {_CAL}a.block
+WHERE lower(a.symbol) IN ('usdc', 'usdt', 'dai', 'gho', 'usdc.e')
+"""
+
+COMPOUND_SUMMARY_SQL = f"""
+SELECT 'compound' AS protocol, h.hour, c.block_number, m.symbol AS market_name,
+       m.underlying AS debt_asset_address,
+       CAST(c.total_supply AS DOUBLE) / 1e6 AS total_supply_f,
+       CAST(c.total_borrow AS DOUBLE) / 1e6 AS total_borrow_f,
+       CAST(c.get_supply_rate AS DOUBLE) / 1e18 * 31536000::DOUBLE AS supply_rate_f,
+       CAST(c.get_borrow_rate AS DOUBLE) / 1e18 * 31536000::DOUBLE AS borrow_rate_f,
+       CAST(c.get_supply_rate AS DOUBLE) / 1e18 * 31536000::DOUBLE
+         + CAST(c.base_tracking_supply_speed AS DOUBLE) * 86400::DOUBLE * CAST(c.get_price AS DOUBLE)
+           / NULLIF(CAST(c.total_supply AS DOUBLE) / 1e6, 0) * 365.25::DOUBLE / 1e23 AS net_supply_rate_f,
+       CAST(c.get_borrow_rate AS DOUBLE) / 1e18 * 31536000::DOUBLE
+         - CAST(c.base_tracking_borrow_speed AS DOUBLE) * 86400::DOUBLE * CAST(c.get_price AS DOUBLE)
+           / NULLIF(CAST(c.total_borrow AS DOUBLE) / 1e6, 0) * 365.25::DOUBLE / 1e23 AS net_borrow_rate_f
+FROM compound_raw c
+JOIN market_registry m ON m.protocol = 'compound' AND m.kind = 'comet' AND m.address = c.market
+{_CAL}c.block_number
+"""
+
+DOLOMITE_SUMMARY_SQL = f"""
+WITH coins AS (
+  SELECT lower(address) AS k, symbol, decimals FROM market_registry
+  WHERE protocol = 'asset' AND kind = 'token' AND symbol IN ('USDC', 'USDT', 'USDC.e', 'DAI', 'GHO')),
+d AS (
+  SELECT r.*, c.symbol AS coin,
+         CAST(r.supply_index AS DOUBLE) * CAST(r.supply_par AS DOUBLE) / 1e18 / pow(10.0, c.decimals) AS ts,
+         CAST(r.borrow_index AS DOUBLE) * CAST(r.borrow_par AS DOUBLE) / 1e18 / pow(10.0, c.decimals) AS tb,
+         CAST(r.borrow_rate_per_second AS DOUBLE) * 86400::DOUBLE * 365::DOUBLE / 1e18 AS br
+  FROM dolomite_raw r JOIN coins c ON lower(r.asset_address) = c.k)
+SELECT 'dolomite' AS protocol, h.hour, d.block AS block_number, d.coin AS market_name,
+       d.asset_address AS debt_asset_address, d.ts AS total_supply_f, d.tb AS total_borrow_f,
+       d.br * (d.tb / NULLIF(d.ts, 0)) * CAST(d.get_earnings_rate AS DOUBLE) / 1e18 AS supply_rate_f,
+       d.br AS borrow_rate_f,
+       d.br * (d.tb / NULLIF(d.ts, 0)) * CAST(d.get_earnings_rate AS DOUBLE) / 1e18 AS net_supply_rate_f,
+       d.br AS net_borrow_rate_f
+FROM d {_CAL}d.block
+"""
+
+FLUID_SUMMARY_SQL = f"""
+WITH tokens AS (
+  SELECT address, symbol FROM market_registry
+  WHERE protocol = 'asset' AND kind = 'token' AND symbol IN ('USDC', 'USDT')),
+v AS (
+  SELECT v.block, t.symbol AS market_name, sum(v.total_borrowed) AS sb,
+         sum(v.total_borrowed * v.borrow_rate) AS sw
+  FROM fluid_vault_raw v JOIN tokens t ON v.debt_token = t.address GROUP BY 1, 2)
+SELECT 'fluid' AS protocol, h.hour, f.block AS block_number, substring(f.symbol, 2) AS market_name,
+       f.underlying AS debt_asset_address,
+       CAST(f.totalSupply AS DOUBLE) / pow(10.0, f.decimals) AS total_supply_f,
+       CASE WHEN v.block IS NULL THEN 0.0 ELSE CAST(v.sb AS DOUBLE) / 1e6 END AS total_borrow_f,
+       CAST(f.supplyRate AS DOUBLE) / 1e4 AS supply_rate_f,
+       CASE WHEN v.block IS NULL THEN 0.0
+            ELSE CAST(v.sw AS DOUBLE) / NULLIF(CAST(v.sb AS DOUBLE), 0) / 1e4 END AS borrow_rate_f,
+       CAST(f.supplyRate AS DOUBLE) / 1e4 + CAST(f.rewardsRate AS DOUBLE) / 1e14 AS net_supply_rate_f,
+       CASE WHEN v.block IS NULL THEN 0.0
+            ELSE CAST(v.sw AS DOUBLE) / NULLIF(CAST(v.sb AS DOUBLE), 0) / 1e4 END AS net_borrow_rate_f
+FROM fluid_ftoken_raw f
+LEFT JOIN v ON v.block = f.block AND v.market_name = substring(f.symbol, 2)
+{_CAL}f.block
+WHERE substring(f.symbol, 2) IN ('USDC', 'USDT')
+"""
+
+SILO_SUMMARY_SQL = f"""
+SELECT 'silo' AS protocol, h.hour, s.block AS block_number, m.silo_name AS market_name,
+       (SELECT address FROM market_registry WHERE protocol = 'asset' AND kind = 'token' AND symbol = 'USDC')
+         AS debt_asset_address,
+       CAST(s.total_deposits_with_interest AS DOUBLE) / 1e6 AS total_supply_f,
+       CAST(s.total_borrow_amount_with_interest AS DOUBLE) / 1e6 AS total_borrow_f,
+       CAST(s.deposit_apy AS DOUBLE) / 1e18 AS supply_rate_f,
+       CAST(s.borrow_apy AS DOUBLE) / 1e18 AS borrow_rate_f,
+       CAST(s.deposit_apy AS DOUBLE) / 1e18 AS net_supply_rate_f,
+       CAST(s.borrow_apy AS DOUBLE) / 1e18 AS net_borrow_rate_f
+FROM silo_raw s LEFT JOIN silo_markets m ON m.silo_address = s.silo_address
+{_CAL}s.block
+"""
+
+ALL_MARKETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (AAVE_SUMMARY_SQL, COMPOUND_SUMMARY_SQL, DOLOMITE_SUMMARY_SQL,
+                                     FLUID_SUMMARY_SQL, SILO_SUMMARY_SQL))

@@ -102,3 +102,42 @@ def compaction_counts(tables) -> DataFrame:
         ).select(F.lit(name).alias("table_name"), F.col("rows_before").cast("bigint"),
                  F.col("rows_after").cast("bigint")))
     return _union(parts)
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+_RAW = [("aave_raw", "block", "lower(underlyingAsset)"), ("compound_raw", "block_number", "lower(market)"),
+        ("dolomite_raw", "block", "CAST(asset_index AS VARCHAR)"), ("fluid_ftoken_raw", "block", "lower(symbol)"),
+        ("fluid_vault_raw", "block", "lower(vault)"), ("silo_raw", "block", "lower(silo_address)")]
+
+DUPLICATE_SNAPSHOTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {k} AS market, {b} AS block, count(*) AS copies,
+       count(DISTINCT r) AS distinct_rows
+FROM (SELECT *, {t} AS r FROM {t}) GROUP BY 2, 3 HAVING count(*) > 1""" for t, b, k in _RAW)
+
+ORPHAN_SNAPSHOTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {b} AS block, count(*) AS rows FROM {t}
+WHERE {b} NOT IN (SELECT first_block FROM hourly_blocks) GROUP BY 2""" for t, b, _ in _RAW)
+
+COVERAGE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, c.day, count(*) AS calendar_blocks,
+       count(p.block) AS present_blocks, count(p.block) / count(*) AS coverage
+FROM (SELECT DISTINCT CAST(hour AS DATE) AS day, first_block FROM hourly_blocks) c
+LEFT JOIN (SELECT DISTINCT {b} AS block FROM {t}) p ON p.block = c.first_block GROUP BY c.day""" for t, b, _ in _RAW)
+
+UNNAMED_SILOS_SQL = """
+SELECT silo_address, count(*) AS rows, min(block) AS first_block, max(block) AS last_block FROM silo_raw
+WHERE silo_address NOT IN (SELECT silo_address FROM silo_markets WHERE silo_address IS NOT NULL) GROUP BY 1
+"""
+
+COMPOUND_UTILIZATION_CHECK_SQL = """
+SELECT market_name, block_number, stored, computed, stored - computed AS diff
+FROM (SELECT DISTINCT m.symbol AS market_name, c.*, CAST(c.get_utilization AS DOUBLE) / 1e18 AS stored,
+             CAST(c.total_borrow AS DOUBLE) / NULLIF(CAST(c.total_supply AS DOUBLE), 0) AS computed
+      FROM compound_raw c
+      JOIN market_registry m ON m.protocol = 'compound' AND m.kind = 'comet' AND m.address = c.market)
+WHERE computed IS NULL OR abs(stored - computed) > 0.001
+"""
+
+COMPACT_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_after""" for t, _, _ in _RAW)

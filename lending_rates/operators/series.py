@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lending_rates.functions.fixed_point import HOURS_PER_YEAR
 from lending_rates.functions.ordered import ordinal
 from lending_rates.operators.indexes import borrow_rate_index, supply_rate_index
-from lending_rates.operators.protocols import CANONICAL, MARKET_KEY, MEASURES, dated_markets
+from lending_rates.operators.protocols import ALL_MARKETS_SQL, CANONICAL, MARKET_KEY, MEASURES, dated_markets
 from lending_rates.sources.registry import Registry
 
 
@@ -189,3 +189,105 @@ def top_markets_by_supply(tables, reg: Registry | None = None, k: int = 10) -> D
     ranked = per.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).select(
         "day", F.col("rank").cast("int"), *MARKET_KEY, "avg_supply")
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+_KEY = "protocol, market_name, debt_asset_address"
+_SERIES = f"""WITH am AS ({ALL_MARKETS_SQL}),
+d AS (SELECT DISTINCT * FROM am WHERE hour IS NOT NULL),
+s AS (SELECT {_KEY}, hour, avg(net_supply_rate_f) AS net_supply_rate, avg(net_borrow_rate_f) AS net_borrow_rate
+      FROM d GROUP BY ALL)
+"""
+
+RATE_DELTAS_SQL = _SERIES + f"""
+SELECT {_KEY}, hour, net_supply_rate, net_borrow_rate, lag(hour) OVER w AS prev_hour,
+       net_supply_rate - lag(net_supply_rate) OVER w AS supply_delta,
+       net_borrow_rate - lag(net_borrow_rate) OVER w AS borrow_delta
+FROM s WINDOW w AS (PARTITION BY {_KEY} ORDER BY hour)
+"""
+
+DAILY_RATE_VOLATILITY_SQL = _SERIES + f"""
+SELECT {_KEY}, CAST(hour AS DATE) AS day, stddev_samp(net_supply_rate) AS supply_std,
+       stddev_samp(net_borrow_rate) AS borrow_std, count(*) AS hours
+FROM s GROUP BY ALL
+"""
+
+SUPPLY_GROWTH_ACCRUAL_SQL = _SERIES + f"""
+, f AS (SELECT {_KEY}, hour, net_supply_rate,
+               coalesce(1 + coalesce(lag(net_supply_rate) OVER w, 0)
+                        * (epoch(hour) - epoch(lag(hour) OVER w)) / 3600.0 / 8760.0, 1.0) AS factor
+        FROM s WINDOW w AS (PARTITION BY {_KEY} ORDER BY hour))
+SELECT {_KEY}, hour, net_supply_rate,
+       exp(sum(ln(factor)) OVER (PARTITION BY {_KEY} ORDER BY hour ROWS UNBOUNDED PRECEDING)) AS growth
+FROM f
+"""
+
+_IDX = f"""WITH am AS ({ALL_MARKETS_SQL}),
+si AS (SELECT hour, sum(net_supply_rate_f * total_supply_f) / NULLIF(sum(total_supply_f), 0) AS v
+       FROM am WHERE hour IS NOT NULL AND net_supply_rate_f IS NOT NULL AND total_supply_f IS NOT NULL GROUP BY hour),
+bi AS (SELECT hour, sum(net_borrow_rate_f * total_borrow_f) / NULLIF(sum(total_borrow_f), 0) AS v
+       FROM am WHERE hour IS NOT NULL AND net_borrow_rate_f IS NOT NULL AND total_borrow_f IS NOT NULL GROUP BY hour)
+"""
+
+INDEX_DAILY_OHLC_SQL = _IDX + """
+SELECT CAST(hour AS DATE) AS day, arg_min(v, hour) AS open, max(v) AS high, min(v) AS low,
+       arg_max(v, hour) AS close, count(*) AS hours
+FROM si WHERE v IS NOT NULL GROUP BY 1
+"""
+
+INDEX_MOVING_AVERAGE_SQL = _IDX + """
+, p AS (SELECT coalesce(si.hour, bi.hour) AS hour, si.v AS s, bi.v AS b FROM si FULL JOIN bi ON si.hour = bi.hour)
+SELECT hour, avg(s) OVER w AS supply_ma_7d, avg(b) OVER w AS borrow_ma_7d, count(s) OVER w AS points
+FROM p WINDOW w AS (ORDER BY hour RANGE BETWEEN INTERVAL 167 HOURS PRECEDING AND CURRENT ROW)
+"""
+
+LATEST_RATES_SQL = f"""WITH am AS ({ALL_MARKETS_SQL})
+SELECT DISTINCT ON ({_KEY}) * FROM am WHERE hour IS NOT NULL
+ORDER BY {_KEY}, hour DESC, block_number DESC, total_supply_f DESC NULLS LAST, net_supply_rate_f DESC NULLS LAST
+"""
+
+TOP_MARKETS_BY_SUPPLY_SQL = f"""WITH am AS ({ALL_MARKETS_SQL}),
+p AS (SELECT CAST(hour AS DATE) AS day, {_KEY}, sum(total_supply_f) / count(DISTINCT hour) AS avg_supply
+      FROM am WHERE hour IS NOT NULL AND total_supply_f IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY avg_supply DESC, protocol,
+                                   market_name NULLS LAST, debt_asset_address) AS rank FROM p)
+SELECT day, rank, {_KEY}, avg_supply FROM r WHERE rank <= 10
+"""
+
+_M6 = "total_supply_f, total_borrow_f, supply_rate_f, borrow_rate_f, net_supply_rate_f, net_borrow_rate_f"
+
+MARKET_HOUR_GRID_SQL = f"""WITH am AS ({ALL_MARKETS_SQL}),
+d AS (SELECT DISTINCT * FROM am WHERE hour IS NOT NULL),
+o AS (SELECT {_KEY}, hour, avg(total_supply_f) AS a1, avg(total_borrow_f) AS a2, avg(supply_rate_f) AS a3,
+             avg(borrow_rate_f) AS a4, avg(net_supply_rate_f) AS a5, avg(net_borrow_rate_f) AS a6
+      FROM d GROUP BY ALL),
+m AS (SELECT {_KEY}, min(hour) AS first FROM o GROUP BY ALL),
+c AS (SELECT DISTINCT hour FROM hourly_blocks),
+g AS (SELECT m.protocol, m.market_name, m.debt_asset_address, c.hour FROM m JOIN c ON c.hour >= m.first),
+j AS (SELECT g.*, o.hour IS NOT NULL AS observed,
+             CASE WHEN o.hour IS NOT NULL THEN struct_pack(a1 := o.a1, a2 := o.a2, a3 := o.a3, a4 := o.a4,
+                                                           a5 := o.a5, a6 := o.a6) END AS obs
+      FROM g LEFT JOIN o ON g.protocol = o.protocol AND g.market_name IS NOT DISTINCT FROM o.market_name
+        AND g.debt_asset_address IS NOT DISTINCT FROM o.debt_asset_address AND g.hour = o.hour),
+k AS (SELECT *, last_value(obs IGNORE NULLS) OVER (PARTITION BY {_KEY} ORDER BY hour
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cv FROM j)
+SELECT {_KEY}, hour, observed, cv.a1 AS total_supply_f, cv.a2 AS total_borrow_f, cv.a3 AS supply_rate_f,
+       cv.a4 AS borrow_rate_f, cv.a5 AS net_supply_rate_f, cv.a6 AS net_borrow_rate_f
+FROM k
+"""
+
+STALE_MARKETS_SQL = f"""WITH am AS ({ALL_MARKETS_SQL}),
+d AS (SELECT DISTINCT * FROM am WHERE hour IS NOT NULL),
+ph AS (SELECT {_KEY}, hour, count(*) AS n, any_value(total_supply_f) AS a, any_value(total_borrow_f) AS b,
+              any_value(supply_rate_f) AS c, any_value(borrow_rate_f) AS e FROM d GROUP BY ALL),
+cal AS (SELECT hour, row_number() OVER (ORDER BY hour) AS ord FROM (SELECT DISTINCT hour FROM hourly_blocks)),
+s AS (SELECT ph.*, cal.ord FROM ph JOIN cal USING (hour) WHERE n = 1),
+f AS (SELECT *, CASE WHEN lag(ord) OVER w = ord - 1
+                      AND a IS NOT DISTINCT FROM lag(a) OVER w AND b IS NOT DISTINCT FROM lag(b) OVER w
+                      AND c IS NOT DISTINCT FROM lag(c) OVER w AND e IS NOT DISTINCT FROM lag(e) OVER w
+                 THEN 0 ELSE 1 END AS brk
+      FROM s WINDOW w AS (PARTITION BY {_KEY} ORDER BY ord)),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY {_KEY} ORDER BY ord ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT {_KEY}, min(hour) AS run_start, max(hour) AS run_end, count(*) AS hours
+FROM r GROUP BY {_KEY}, run HAVING count(*) >= 6
+"""
