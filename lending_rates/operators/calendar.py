@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from lending_rates.functions.ordered import hour_spine, suffix_min
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+def _one_hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _hourly_min_block(blocks: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def extend_calendar(tables, as_of: dt.datetime | str = "2025-02-28 23:59:59",
     latest = latest_stored_hour(tables)
     if latest is None and start is None:
         raise ValueError("the calendar is empty; pass the first hour as start")
-    first = (F.lit(latest).cast("timestamp") + HOUR if latest is not None
+    first = (F.lit(latest).cast("timestamp") + _one_hour() if latest is not None
              else F.date_trunc("hour", F.lit(start).cast("timestamp")))
     stop = F.date_trunc("hour", F.lit(as_of).cast("timestamp"))
     blocks = tables.chain_blocks.filter(F.col("ts") >= first)
@@ -80,7 +82,7 @@ def _whole_hours(cal: DataFrame) -> DataFrame:
 def calendar_gaps(tables) -> DataFrame:
     """Whole hours strictly between the first and last stored hour with no row."""
     stored = _whole_hours(tables.hourly_blocks).select("hour").distinct()
-    bounds = stored.agg((F.min("hour") + HOUR).alias("lo"), (F.max("hour") - HOUR).alias("hi"))
+    bounds = stored.agg((F.min("hour") + _one_hour()).alias("lo"), (F.max("hour") - _one_hour()).alias("hi"))
     return hour_spine(bounds, "lo", "hi").join(stored, "hour", "left_anti")
 
 
