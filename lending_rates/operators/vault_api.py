@@ -60,21 +60,29 @@ def fluid_api_ingest(tables) -> DataFrame:
     return rows.select(*[n for n, _ in API_COLUMNS], "page", "ingest_timestamp")
 
 
-def _leaves(entries: DataFrame, depth: int) -> DataFrame:
-    """Expand (key, value) JSON entries until every value is a scalar, array or null."""
+def _leaves(entries: DataFrame, max_depth: int) -> DataFrame:
+    """Expand (key, value) JSON entries until every value is a scalar, array or null.
+
+    Each level parses only the values that are objects; the loop stops at the
+    first level with none left (one small existence check per level).
+    """
+    is_obj = "coalesce(startswith(trim(value), '{'), false)"
     out = []
     level = entries
-    for _ in range(depth):
-        is_obj = F.coalesce(F.trim("value").startswith("{"), F.lit(False))
-        out.append(level.filter(~is_obj))
-        level = level.filter(is_obj).select(
-            "fetched_at", "_obj",
-            F.explode(F.from_json("value", "map<string,string>")).alias("k", "value"),
-            "key").select("fetched_at", "_obj", F.concat_ws("_", "key", "k").alias("key"), "value")
-    out.append(level)
+    for _ in range(max_depth):
+        out.append(level.where(f"NOT {is_obj}"))
+        nested = level.where(is_obj)
+        if nested.isEmpty():
+            level = None
+            break
+        level = nested.selectExpr(
+            "fetched_at", "_obj", "key", "explode(from_json(value, 'map<string,string>')) AS (k, value)",
+        ).selectExpr("fetched_at", "_obj", "concat_ws('_', key, k) AS key", "value")
+    if level is not None:
+        out.append(level)
     res = out[0]
     for o in out[1:]:
-        res = res.unionByName(o)
+        res = res.union(o)
     return res
 
 
