@@ -60,41 +60,32 @@ def fluid_api_ingest(tables) -> DataFrame:
     return rows.select(*[n for n, _ in API_COLUMNS], "page", "ingest_timestamp")
 
 
-def _leaves(entries: DataFrame, max_depth: int) -> DataFrame:
-    """Expand (key, value) JSON entries until every value is a scalar, array or null.
+def _flatten_entries(entries: str, depth: int, level: int = 0) -> str:
+    """SQL: an ``array<struct<key, value>>`` of JSON entries with nested objects
+    replaced by their leaves, keys joined by '_', down to ``depth`` levels.
 
-    Each level parses only the values that are objects; the loop stops at the
-    first level with none left (one small existence check per level).
+    Built from nested higher-order functions, so each object is flattened in
+    one projection without re-reading the response at every level.
     """
-    is_obj = "coalesce(startswith(trim(value), '{'), false)"
-    out = []
-    level = entries
-    for _ in range(max_depth):
-        out.append(level.where(f"NOT {is_obj}"))
-        nested = level.where(is_obj)
-        if nested.isEmpty():
-            level = None
-            break
-        level = nested.selectExpr(
-            "fetched_at", "_obj", "key", "explode(from_json(value, 'map<string,string>')) AS (k, value)",
-        ).selectExpr("fetched_at", "_obj", "concat_ws('_', key, k) AS key", "value")
-    if level is not None:
-        out.append(level)
-    res = out[0]
-    for o in out[1:]:
-        res = res.union(o)
-    return res
+    if depth == 0:
+        return entries
+    e, x = f"e{level}", f"x{level}"
+    parsed = f"from_json({e}.value, 'map<string,string>')"
+    children = (f"transform(map_entries({parsed}), {x} -> "
+                f"named_struct('key', concat({e}.key, '_', {x}.key), 'value', {x}.value))")
+    is_obj = f"coalesce(startswith(ltrim({e}.value), '{{'), false) AND {parsed} IS NOT NULL"
+    return (f"flatten(transform({entries}, {e} -> CASE WHEN {is_obj} "
+            f"THEN {_flatten_entries(children, depth - 1, level + 1)} ELSE array({e}) END))")
 
 
 def fluid_api_schema_drift(tables, max_depth: int = 8) -> DataFrame:
     """Every leaf field of the vault objects: first and last seen, presence and nulls."""
     r = tables.vault_api_responses
     ok = r.filter(usable(r))
-    objs = ok.select("fetched_at", F.posexplode(F.expr(json_array("body"))).alias("_pos", "obj")).withColumn(
-        "_obj", F.struct("fetched_at", "_pos"))
-    entries = objs.select("fetched_at", "_obj",
-                          F.explode(F.from_json("obj", "map<string,string>")).alias("key", "value"))
-    leaves = _leaves(entries, max_depth)
+    objs = ok.selectExpr("fetched_at", f"explode({json_array('body')}) AS obj")
+    top = "map_entries(from_json(obj, 'map<string,string>'))"
+    leaves = objs.selectExpr("fetched_at", f"explode({_flatten_entries(top, max_depth)}) AS e").selectExpr(
+        "fetched_at", "e.key AS key", "e.value AS value")
     return leaves.groupBy(F.col("key").alias("field")).agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
         F.count(F.lit(1)).alias("objects"),
