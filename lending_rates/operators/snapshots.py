@@ -132,8 +132,9 @@ def aave_snapshot(tables, reg: Registry | None = None, blocks: DataFrame | None
     reg = reg or registry(tables)
     pool = reg.one("aave", "pool").key
     reserves = reg.of("aave", "reserve")
-    deposit = {e.key: e.underlying.lower() for e in reg.of("aave", "deposit_token")}
-    debt = {e.key: e.underlying.lower() for e in reg.of("aave", "debt_token")}
+    # A token whose reserve is unknown cannot complete any reserve; it is skipped.
+    deposit = {e.key: e.underlying.lower() for e in reg.of("aave", "deposit_token") if e.underlying}
+    debt = {e.key: e.underlying.lower() for e in reg.of("aave", "debt_token") if e.underlying}
     c = _calls(tables, blocks).where(sql_in("_contract", [pool, *deposit, *debt])).repartition("block")
     is_reserve = f"_contract = {sql_literal(pool)} AND method = 'getReserveData'"
     is_supply = f"{sql_in('_contract', deposit)} AND method = 'totalSupply'"
@@ -251,7 +252,7 @@ def silo_reads(tables, reg: Registry, blocks: DataFrame | None = None) -> DataFr
     c = _calls(tables, blocks).where(f"_contract = {sql_literal(lens.key)}").selectExpr(
         "*", "split(args, ',') AS _parts")
     c = c.selectExpr("*", "lower(get(_parts, 0)) AS _silo", "lower(get(_parts, 1)) AS _asset").where(
-        f"size(_parts) = 2 AND _asset = {sql_literal(lens.underlying.lower())}")
+        f"size(_parts) = 2 AND _asset = {sql_literal((lens.underlying or '').lower())}")
     per = c.groupBy("block", "_silo").agg(
         *[E(_latest(f"method = {sql_literal(m)}")).alias(f"_{col}") for m, col in SILO_METHODS.items()])
     values = {col: word_value(f"_{col}.v", 0) for col in SILO_METHODS.values()}
