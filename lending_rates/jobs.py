@@ -37,6 +37,7 @@ def silo_summary(spark, root): return protocols.silo_summary(tables(spark, root)
 def all_markets(spark, root): return protocols.all_markets(tables(spark, root))
 def supply_rate_index(spark, root): return indexes.supply_rate_index(tables(spark, root))
 def borrow_rate_index(spark, root): return indexes.borrow_rate_index(tables(spark, root))
+def rate_indexes(spark, root): return indexes.rate_indexes(tables(spark, root))
 def stablecoin_rate_index(spark, root): return indexes.stablecoin_rate_index(tables(spark, root))
 def rate_breakdown(spark, root): return indexes.rate_breakdown(tables(spark, root))
 def protocol_market_share(spark, root): return indexes.protocol_market_share(tables(spark, root))

@@ -204,3 +204,8 @@ SELECT protocol, hour, block_number, market_name, debt_asset_address,
        total_borrow_f / NULLIF(total_supply_f, 0) AS utilization
 FROM am
 """
+
+RATE_INDEXES_SQL = f"""WITH s AS ({SUPPLY_RATE_INDEX_SQL}), b AS ({BORROW_RATE_INDEX_SQL})
+SELECT coalesce(s.hour, b.hour) AS hour, s.supply_rate_index, s.total_supply, b.borrow_rate_index, b.total_borrow
+FROM s FULL JOIN b ON s.hour = b.hour
+"""
