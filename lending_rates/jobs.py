@@ -17,6 +17,8 @@ from lending_rates.operators import (
     analytics, backfill, calendar, fluid, indexes, ingest, protocols, quality, series, snapshots,
     vault_api,
 )
+from lending_rates.plans import views
+from lending_rates.plans.presentation import latest_first
 from lending_rates.session import prepare_session
 from lending_rates.sources import sinks
 from lending_rates.sources.tables import RAW_TABLES, Tables
@@ -48,13 +50,9 @@ def market_utilization(spark, root): return indexes.market_utilization(tables(sp
 
 def publish_views(spark, root, prefix: str = "") -> DataFrame:
     """Register the five summaries and their union as temporary views (replacing
-    older ones) and return the union, read back through SQL."""
-    t = tables(spark, root)
-    reg = protocols.registry(t)
-    for name, fn in protocols.SUMMARIES.items():
-        fn(t, reg).createOrReplaceTempView(f"{prefix}{name}_summary")
-    protocols.all_markets(t, reg).createOrReplaceTempView(f"{prefix}all_markets")
-    return spark.sql(f"SELECT * FROM {prefix}all_markets")
+    older ones) and return the union read back through SQL, newest first."""
+    names = views.publish_views(tables(spark, root), prefix)
+    return latest_first(spark.sql(f"SELECT * FROM {names[-1]}"))
 
 
 # ------------------------------------------------------------ market series and reports

@@ -20,6 +20,7 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lending_rates.operators import backfill, snapshots
 from lending_rates.sources.registry import Registry, registry, sql_literal
@@ -113,7 +114,9 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], concu
     Requests of one block stay in one partition, so a block is read by one
     reader and its calls can be batched by the transport.
     """
-    return requests.repartition(concurrency, "block").mapInPandas(
+    # Newest blocks first within each reader, as backfills catch up from the present.
+    ordered = requests.repartition(concurrency, "block").sortWithinPartitions(F.col("block").desc())
+    return ordered.mapInPandas(
         _fetcher(transport_factory, max_retries, retry_delay_s, clock), ATTEMPT_SCHEMA)
 
 
