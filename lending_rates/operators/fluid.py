@@ -24,8 +24,13 @@ def fluid_debt_by_token(tables, reg: Registry | None = None) -> DataFrame:
 
 
 def _clean_vaults(tables) -> DataFrame:
-    """Distinct vault rows with lower-cased addresses."""
-    return tables.fluid_vault_raw.distinct().select(
+    """Distinct vault rows with lower-cased addresses, laid out by block.
+
+    Every report below groups by block first, so one shuffle on ``block``
+    serves the de-duplication, the per-vault sums and the per-token window.
+    A block holds at most one row per vault, so no block is a hot key.
+    """
+    return tables.fluid_vault_raw.repartition("block").distinct().select(
         F.lower("vault").alias("vault"), "total_borrowed", "borrow_rate",
         F.lower("debt_token").alias("debt_token"), F.lower("collateral_token").alias("collateral_token"),
         "block")
@@ -53,14 +58,21 @@ def vault_concentration(tables) -> DataFrame:
 
 
 def vault_debt_by_collateral(tables) -> DataFrame:
+    """Vault debt per block and token pair: exact sums, distinct vaults, vaults owing zero.
+
+    Vaults are counted by grouping per vault first (no ``count(DISTINCT)``
+    expansion), so the whole report runs on the one shuffle by block.
+    """
     rows = _clean_vaults(tables)
-    agg = rows.groupBy("block", "collateral_token", "debt_token").agg(
-        F.count_distinct("vault").alias("vaults"),
-        F.sum("total_borrowed").alias("total_borrowed"),
-        F.count_distinct(F.when(F.col("total_borrowed") == 0, F.col("vault"))).alias("zero_debt_vaults"))
-    return agg.select("block", "collateral_token", "debt_token", F.col("vaults").cast("bigint"),
-                      F.col("total_borrowed").cast("decimal(38,0)"),
-                      F.col("zero_debt_vaults").cast("bigint"))
+    per_vault = rows.groupBy("block", "collateral_token", "debt_token", "vault").agg(
+        F.expr("sum(total_borrowed)").alias("_debt"),
+        F.expr("max(CAST(total_borrowed = 0 AS INT))").alias("_zero"))
+    agg = per_vault.groupBy("block", "collateral_token", "debt_token").agg(
+        F.expr("count(1)").alias("vaults"), F.expr("sum(_debt)").alias("total_borrowed"),
+        F.expr("sum(_zero)").alias("zero_debt_vaults"))
+    return agg.selectExpr("block", "collateral_token", "debt_token", "CAST(vaults AS BIGINT) AS vaults",
+                          "CAST(total_borrowed AS DECIMAL(38,0)) AS total_borrowed",
+                          "CAST(zero_debt_vaults AS BIGINT) AS zero_debt_vaults")
 
 
 def ftoken_exchange_rate(tables) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lending_rates.functions.fixed_point import HOURS_PER_YEAR
 from lending_rates.functions.ordered import ordinal
-from lending_rates.operators.indexes import borrow_rate_index, supply_rate_index
+from lending_rates.operators.indexes import rate_indexes, supply_rate_index
 from lending_rates.operators.protocols import ALL_MARKETS_SQL, CANONICAL, MARKET_KEY, MEASURES, dated_markets
 from lending_rates.sources.registry import Registry
 
@@ -152,9 +152,8 @@ def index_moving_average(tables, reg: Registry | None = None, window_hours: int
     there, so the average is a distributed group-by rather than one ordered
     window over the whole history.
     """
-    s = supply_rate_index(tables, reg).select("hour", F.col("supply_rate_index").alias("s"))
-    b = borrow_rate_index(tables, reg).select("hour", F.col("borrow_rate_index").alias("b"))
-    points = s.join(b, "hour", "full")
+    # Both indexes come from one aggregation pass over the canonical table.
+    points = rate_indexes(tables, reg).selectExpr("hour", "supply_rate_index AS s", "borrow_rate_index AS b")
     hours = points.select("hour")
     spread = points.select(
         F.explode(F.sequence(F.lit(0), F.lit(window_hours - 1))).alias("_k"), "hour", "s", "b")
