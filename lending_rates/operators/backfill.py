@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lending_rates.sources.registry import Registry, registry
+from lending_rates.sources.tables import checked_broadcast
 
 DEFAULT_START = dt.datetime(2024, 1, 1)
 FLUID_START = dt.datetime(2025, 1, 1)
@@ -78,11 +79,11 @@ def silo_pending(tables, start: dt.datetime = DEFAULT_START) -> DataFrame:
     """Each silo from the market list at every pending block after it went live.
 
     The pending blocks are range-joined to the silo list on
-    ``block > block_live``; the result is exactly the work list, one row per
-    (silo, block).
+    ``block > block_live``, with the list broadcast after a size check; the
+    result is exactly the work list, one row per (silo, block).
     """
     blocks = pending_blocks(tables, tables.silo_raw, "block", start)
-    silos = live_silos(tables)
+    silos = checked_broadcast(live_silos(tables))
     pairs = blocks.join(silos, blocks["block"] > silos["block_live"], "inner")
     return pairs.select("silo_address", "block", "hour").distinct()
 
