@@ -17,7 +17,6 @@ from lending_rates.functions.ordered import ordinal
 from lending_rates.operators.indexes import rate_indexes, supply_rate_index
 from lending_rates.operators.protocols import ALL_MARKETS_SQL, CANONICAL, MARKET_KEY, MEASURES, dated_markets
 from lending_rates.sources.registry import Registry
-from lending_rates.sources.tables import checked_broadcast
 
 
 def _by_market_hour(rows: DataFrame) -> DataFrame:
@@ -97,9 +96,10 @@ def market_hour_grid(tables, reg: Registry | None = None) -> DataFrame:
     obs = _hour_means(tables, reg)
     cal_hours = tables.hourly_blocks.select(F.col("hour").cast("timestamp").alias("hour")).distinct()
     starts = obs.groupBy(*MARKET_KEY).agg(F.min("hour").alias("_first"))
-    # Markets are few (one per protocol market); each is paired with the
-    # calendar hours from its first observation on.
-    grid = cal_hours.join(checked_broadcast(starts), F.col("hour") >= F.col("_first")).drop("_first")
+    # Each market is paired with the calendar hours from its first observation on.
+    # The market list is the output of an aggregate; adaptive execution sees
+    # its real size at run time and broadcasts it for the range join.
+    grid = cal_hours.join(starts, F.col("hour") >= F.col("_first")).drop("_first")
     o = obs.select(*[F.col(k).alias(f"_o_{k}") for k in MARKET_KEY], F.col("hour").alias("_o_hour"),
                    F.struct(*MEASURES).alias("_obs"))
     cond = [grid[k].eqNullSafe(o[f"_o_{k}"]) for k in MARKET_KEY] + [grid["hour"] == o["_o_hour"]]
