@@ -307,3 +307,53 @@ def fluid_vault_snapshot(tables, reg: Registry | None = None, blocks: DataFrame
     """One vault row per record of each block's vault pages; a block with a page
     that has no parseable successful attempt is dropped whole."""
     return conform(fluid_vault_listings(tables, blocks), "fluid_vault_raw")
+
+
+# Reference SQL (DuckDB dialect) for the queries above.  DuckDB reads a
+# 128-bit hex word as UHUGEINT directly, an independent route to the same values.
+_TEN38 = "CAST('100000000000000000000000000000000000000' AS UHUGEINT)"
+
+
+def _duck_word(w: str) -> str:
+    low = f"CAST('0x' || substr({w}, 33, 32) AS UHUGEINT)"
+    return (f"CASE WHEN substr({w}, 1, 32) = '{'0' * 32}' AND {low} < {_TEN38} "
+            f"THEN CAST({low} AS DECIMAL(38,0)) END")
+
+
+DECODE_CALL_RESULTS_SQL = f"""
+WITH c AS (SELECT * FROM call_results
+           WHERE error IS NULL AND result_hex IS NOT NULL AND regexp_full_match(result_hex, '0[xX]([0-9a-fA-F]{{64}})+')),
+w AS (SELECT c.*, unnest(range(0, (length(result_hex) - 2) // 64)) AS word_index FROM c),
+v AS (SELECT *, substr(result_hex, 3 + 64 * word_index, 64) AS wt FROM w)
+SELECT block, contract, method, args, fetched_at, CAST(word_index AS INT) AS word_index,
+       {_duck_word('wt')} AS value, ({_duck_word('wt')}) IS NULL AS too_wide
+FROM v
+"""
+
+FAILED_BLOCKS_SQL = """
+WITH owner AS (SELECT k, first(protocol ORDER BY protocol = 'asset', protocol, kind) AS protocol
+               FROM (SELECT lower(address) AS k, protocol, kind FROM market_registry) GROUP BY k),
+calls AS (SELECT block, lower(contract) AS c, method, args FROM call_results
+          GROUP BY ALL HAVING count(CASE WHEN error IS NULL THEN 1 END) = 0),
+a AS (SELECT coalesce(o.protocol, 'unknown') AS protocol, r.block, lower(r.contract) AS c, r.method, r.args,
+             r.error, r.fetched_at
+      FROM call_results r JOIN calls k ON r.block = k.block AND lower(r.contract) = k.c
+        AND r.method = k.method AND r.args = k.args
+      LEFT JOIN owner o ON o.k = lower(r.contract))
+SELECT protocol, block, count(DISTINCT (c, method, args)) AS failed_calls,
+       first(error ORDER BY fetched_at DESC, error) AS last_error
+FROM a GROUP BY protocol, block
+"""
+
+COMPOUND_RATE_REQUESTS_SQL = f"""
+WITH m AS (SELECT address, lower(address) AS k FROM market_registry WHERE protocol = 'compound' AND kind = 'comet'),
+u AS (SELECT r.block, m.address AS contract,
+             first(r.result_hex ORDER BY r.fetched_at DESC, r.result_hex DESC) AS h
+      FROM call_results r JOIN m ON lower(r.contract) = m.k
+      WHERE r.method = 'getUtilization' AND r.error IS NULL GROUP BY 1, 2),
+d AS (SELECT block, contract,
+             CASE WHEN regexp_full_match(h, '0[xX]([0-9a-fA-F]{{64}})+') THEN {_duck_word('substr(h, 3, 64)')} END AS uv
+      FROM u)
+SELECT block, contract, unnest(['getSupplyRate', 'getBorrowRate']) AS method, CAST(uv AS VARCHAR) AS args
+FROM d WHERE uv IS NOT NULL
+"""
