@@ -39,7 +39,9 @@ def pending_blocks(tables, done: DataFrame, done_col: str, start: dt.datetime |
         F.min("hour").alias("_any"), F.min(F.when(qualifies, F.col("hour"))).alias("_q"))
     per_block = per_block.filter(F.col("_q").isNotNull()).select(
         "block", (F.col("_q") if hour_of_qualifying else F.col("_any")).alias("hour"))
-    finished = done.select(F.col(done_col).alias("block")).filter(F.col("block").isNotNull())
+    # Distinct first: the raw table is reduced map-side to one row per block
+    # before the anti-join shuffles it.
+    finished = done.select(F.col(done_col).alias("block")).filter(F.col("block").isNotNull()).distinct()
     return per_block.join(finished, "block", "left_anti")
 
 

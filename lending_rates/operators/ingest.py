@@ -68,7 +68,7 @@ def fluid_ingest_rows(tables, reg: Registry | None = None,
     """(lending-token rows, vault rows) for pending Fluid blocks, each table judged on its own."""
     pending = backfill.fluid_pending(tables, start)
     vaults = snapshots.fluid_vault_snapshot(tables, blocks=pending)
-    have_tokens = tables.fluid_ftoken_raw.select("block").filter(F.col("block").isNotNull())
+    have_tokens = tables.fluid_ftoken_raw.select("block").filter(F.col("block").isNotNull()).distinct()
     token_blocks = pending.join(have_tokens, "block", "left_anti")
     tokens = snapshots.fluid_ftoken_snapshot(tables, blocks=token_blocks)
     return tokens, vaults
