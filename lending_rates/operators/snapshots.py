@@ -357,3 +357,101 @@ d AS (SELECT block, contract,
 SELECT block, contract, unnest(['getSupplyRate', 'getBorrowRate']) AS method, CAST(uv AS VARCHAR) AS args
 FROM d WHERE uv IS NOT NULL
 """
+
+
+def _duck_word_of(h: str, i: int) -> str:
+    """Word ``i`` of a fixed-layout result in DuckDB; NULL if too wide, malformed or absent."""
+    ok = f"regexp_full_match({h}, '0[xX]([0-9a-fA-F]{{64}})+') AND (length({h}) - 2) // 64 > {i}"
+    return f"CASE WHEN {ok} THEN {_duck_word(f'substr({h}, {3 + 64 * i}, 64)')} END"
+
+
+_LATEST = "first(result_hex ORDER BY fetched_at DESC, result_hex DESC)"
+
+COMPOUND_SNAPSHOT_SQL = f"""
+WITH m AS (SELECT address, lower(address) AS k, start_block FROM market_registry
+           WHERE protocol = 'compound' AND kind = 'comet'),
+l AS (SELECT r.block, m.address AS market, m.start_block, r.method, {_LATEST} AS h
+      FROM call_results r JOIN m ON lower(r.contract) = m.k WHERE r.error IS NULL GROUP BY ALL),
+w AS (SELECT *, {_duck_word_of('h', 0)} AS v FROM l),
+p AS (SELECT block, market, start_block,
+             {', '.join(f"max(CASE WHEN method = '{m}' THEN v END) AS {c}" for m, c in COMPOUND_METHODS.items())}
+      FROM w GROUP BY ALL)
+SELECT market, total_borrow, total_supply, tracking_index_scale, borrow_kink, get_utilization, base_index_scale,
+       base_tracking_borrow_speed, base_tracking_supply_speed, get_supply_rate, get_borrow_rate, get_price,
+       block AS block_number
+FROM p WHERE block > start_block AND {' AND '.join(f'{c} IS NOT NULL' for c in COMPOUND_METHODS.values())}
+"""
+
+SILO_SNAPSHOT_SQL = f"""
+WITH lens AS (SELECT lower(address) AS k, lower(underlying) AS u FROM market_registry
+              WHERE protocol = 'silo' AND kind = 'lens'),
+c AS (SELECT r.*, lower(split_part(r.args, ',', 1)) AS silo, lower(split_part(r.args, ',', 2)) AS asset,
+             len(string_split(r.args, ',')) AS parts
+      FROM call_results r JOIN lens ON lower(r.contract) = lens.k),
+l AS (SELECT c.block, c.silo, c.method, {_LATEST} AS h FROM c JOIN lens ON c.asset = lens.u
+      WHERE c.parts = 2 AND c.error IS NULL GROUP BY ALL),
+w AS (SELECT *, {_duck_word_of('h', 0)} AS v FROM l),
+p AS (SELECT block, silo, {', '.join(f"max(CASE WHEN method = '{m}' THEN v END) AS {c}" for m, c in SILO_METHODS.items())}
+      FROM w GROUP BY ALL)
+SELECT silo AS silo_address, borrow_apy, deposit_apy, total_borrow_amount_with_interest,
+       total_deposits_with_interest, block
+FROM p WHERE {' AND '.join(f'{c} IS NOT NULL' for c in SILO_METHODS.values())}
+"""
+
+DOLOMITE_SNAPSHOT_SQL = f"""
+WITH mg AS (SELECT lower(address) AS k FROM market_registry WHERE protocol = 'dolomite' AND kind = 'margin'),
+ids AS (SELECT DISTINCT market_id AS id FROM market_registry WHERE protocol = 'dolomite' AND kind = 'market'),
+c AS (SELECT r.* FROM call_results r JOIN mg ON lower(r.contract) = mg.k),
+blocks AS (SELECT DISTINCT block FROM c),
+l AS (SELECT block, method, args, {_LATEST} AS h FROM c WHERE error IS NULL GROUP BY ALL),
+er AS (SELECT block, {_LATEST} AS h FROM c WHERE error IS NULL AND method = 'getEarningsRate' GROUP BY 1),
+r AS (SELECT b.block, ids.id AS asset_index,
+             CASE WHEN regexp_full_match(info.h, '0[xX]([0-9a-fA-F]{{64}})+')
+                  THEN '0x' || lower(substr(info.h, 27, 40)) END AS asset_address,
+             {_duck_word_of('idx.h', 0)} AS borrow_index, {_duck_word_of('idx.h', 1)} AS supply_index,
+             CAST({_duck_word_of('idx.h', 2)} AS BIGINT) AS last_update_index,
+             {_duck_word_of('par.h', 0)} AS borrow_par, {_duck_word_of('par.h', 1)} AS supply_par,
+             {_duck_word_of('info.h', 18)} AS borrow_rate_per_second, {_duck_word_of('er.h', 0)} AS get_earnings_rate
+      FROM blocks b CROSS JOIN ids
+      LEFT JOIN l info ON info.block = b.block AND info.method = 'getMarketWithInfo' AND info.args = CAST(ids.id AS VARCHAR)
+      LEFT JOIN l idx ON idx.block = b.block AND idx.method = 'getMarketCachedIndex' AND idx.args = CAST(ids.id AS VARCHAR)
+      LEFT JOIN l par ON par.block = b.block AND par.method = 'getMarketTotalPar' AND par.args = CAST(ids.id AS VARCHAR)
+      LEFT JOIN er ON er.block = b.block),
+g AS (SELECT *, bool_and(asset_address IS NOT NULL AND borrow_index IS NOT NULL AND supply_index IS NOT NULL
+                         AND last_update_index IS NOT NULL AND borrow_par IS NOT NULL AND supply_par IS NOT NULL
+                         AND borrow_rate_per_second IS NOT NULL AND get_earnings_rate IS NOT NULL)
+                OVER (PARTITION BY block) AS complete FROM r)
+SELECT asset_index, asset_address, block, borrow_index, supply_index, last_update_index, borrow_par, supply_par,
+       borrow_rate_per_second, get_earnings_rate
+FROM g WHERE complete
+"""
+
+AAVE_SNAPSHOT_SQL = f"""
+WITH res AS (SELECT DISTINCT lower(address) AS k, address, symbol, decimals, start_block FROM market_registry
+             WHERE protocol = 'aave' AND kind = 'reserve'),
+tok AS (SELECT lower(address) AS k, lower(underlying) AS r, kind FROM market_registry
+        WHERE protocol = 'aave' AND kind IN ('deposit_token', 'debt_token') AND underlying IS NOT NULL),
+pool AS (SELECT lower(address) AS k FROM market_registry WHERE protocol = 'aave' AND kind = 'pool'),
+c AS (SELECT r.*, CASE WHEN lower(r.contract) IN (SELECT k FROM pool) AND r.method = 'getReserveData' THEN 'rd'
+                       WHEN t.kind = 'deposit_token' AND r.method = 'totalSupply' THEN 'ts'
+                       WHEN t.kind = 'debt_token' AND r.method = 'totalSupply' THEN 'td' END AS field,
+             CASE WHEN lower(r.contract) IN (SELECT k FROM pool) AND r.method = 'getReserveData' THEN lower(r.args)
+                  ELSE t.r END AS reserve
+      FROM call_results r LEFT JOIN tok t ON lower(r.contract) = t.k
+      WHERE lower(r.contract) IN (SELECT k FROM pool) OR t.k IS NOT NULL),
+blocks AS (SELECT DISTINCT block FROM c),
+l AS (SELECT block, reserve, field, {_LATEST} AS h FROM c WHERE error IS NULL AND field IS NOT NULL GROUP BY ALL),
+r AS (SELECT b.block, res.*, {_duck_word_of('rd.h', 1)} AS liquidityIndex, {_duck_word_of('rd.h', 2)} AS liquidityRate,
+             {_duck_word_of('rd.h', 3)} AS variableBorrowIndex, {_duck_word_of('rd.h', 4)} AS variableBorrowRate,
+             {_duck_word_of('ts.h', 0)} AS totalSupply, {_duck_word_of('td.h', 0)} AS totalVariableDebt
+      FROM blocks b JOIN res ON b.block >= res.start_block
+      LEFT JOIN l rd ON rd.block = b.block AND rd.reserve = res.k AND rd.field = 'rd'
+      LEFT JOIN l ts ON ts.block = b.block AND ts.reserve = res.k AND ts.field = 'ts'
+      LEFT JOIN l td ON td.block = b.block AND td.reserve = res.k AND td.field = 'td'),
+g AS (SELECT *, bool_and(liquidityIndex IS NOT NULL AND liquidityRate IS NOT NULL AND variableBorrowIndex IS NOT NULL
+                         AND variableBorrowRate IS NOT NULL AND totalSupply IS NOT NULL
+                         AND totalVariableDebt IS NOT NULL) OVER (PARTITION BY block) AS complete FROM r)
+SELECT address AS underlyingAsset, 'Aave Lending ' || upper(symbol) AS name, symbol, decimals, liquidityIndex,
+       variableBorrowIndex, liquidityRate, variableBorrowRate, totalSupply, totalVariableDebt, block
+FROM g WHERE complete
+"""
