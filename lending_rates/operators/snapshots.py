@@ -455,3 +455,51 @@ SELECT address AS underlyingAsset, 'Aave Lending ' || upper(symbol) AS name, sym
        variableBorrowIndex, liquidityRate, variableBorrowRate, totalSupply, totalVariableDebt, block
 FROM g WHERE complete
 """
+
+_JSON_RECORDS = ("json_valid(result_json) AND json_type(CAST(result_json AS JSON)) = 'ARRAY' AND "
+                 "list_bool_and(list_transform(CAST(json_extract(result_json, '$[*]') AS JSON[]), "
+                 "lambda x: json_type(x) = 'ARRAY'))")
+
+
+def _duck_int(text: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({text}), '[0-9]{{1,38}}') THEN CAST(trim({text}) AS DECIMAL(38,0)) END"
+
+
+FLUID_FTOKEN_SNAPSHOT_SQL = f"""
+WITH c AS (SELECT * FROM call_results WHERE method = 'getFTokensEntireData' AND error IS NULL
+           AND result_json IS NOT NULL AND {_JSON_RECORDS}),
+l AS (SELECT block, first(result_json ORDER BY fetched_at DESC, result_json DESC) AS j FROM c GROUP BY 1),
+r AS (SELECT block, unnest(CAST(json_extract(j, '$[*]') AS JSON[])) AS rec FROM l),
+v AS (SELECT block, json_array_length(rec) AS n, json_extract_string(rec, '$[3]') AS name,
+             json_extract_string(rec, '$[4]') AS symbol, {_duck_int("json_extract_string(rec, '$[5]')")} AS decimals,
+             json_extract_string(rec, '$[6]') AS underlying,
+             {_duck_int("json_extract_string(rec, '$[7]')")} AS totalAssets,
+             {_duck_int("json_extract_string(rec, '$[8]')")} AS totalSupply,
+             {_duck_int("json_extract_string(rec, '$[11]')")} AS rewardsRate,
+             {_duck_int("json_extract_string(rec, '$[12]')")} AS supplyRate FROM r),
+g AS (SELECT *, bool_and(n >= 13 AND decimals IS NOT NULL AND totalAssets IS NOT NULL AND totalSupply IS NOT NULL
+                         AND rewardsRate IS NOT NULL AND supplyRate IS NOT NULL) OVER (PARTITION BY block) AS ok FROM v)
+SELECT name, symbol, CAST(decimals AS INT) AS decimals, underlying, totalAssets, totalSupply, rewardsRate,
+       supplyRate, block
+FROM g WHERE ok
+"""
+
+FLUID_VAULT_SNAPSHOT_SQL = f"""
+WITH c AS (SELECT * FROM call_results WHERE method = 'getVaultsEntireData'),
+pages AS (SELECT block, args, first(CASE WHEN error IS NULL AND result_json IS NOT NULL AND {_JSON_RECORDS}
+                                         THEN result_json END
+                                    ORDER BY (error IS NULL AND result_json IS NOT NULL AND {_JSON_RECORDS}) DESC,
+                                             fetched_at DESC, result_json DESC) AS j
+          FROM c GROUP BY 1, 2),
+b AS (SELECT block FROM pages GROUP BY 1 HAVING count(*) = count(j)),
+r AS (SELECT p.block, unnest(CAST(json_extract(p.j, '$[*]') AS JSON[])) AS rec FROM pages p JOIN b USING (block)),
+v AS (SELECT json_extract_string(rec, '$[0]') AS vault,
+             {_duck_int("json_extract_string(rec, '$[6][1]')")} AS total_borrowed,
+             {_duck_int("json_extract_string(rec, '$[5][9]')")} AS borrow_rate,
+             json_extract_string(rec, '$[3][9][0]') AS debt_token,
+             json_extract_string(rec, '$[3][8][0]') AS collateral_token, block FROM r),
+g AS (SELECT *, bool_and(vault IS NOT NULL AND total_borrowed IS NOT NULL AND borrow_rate IS NOT NULL
+                         AND debt_token IS NOT NULL AND collateral_token IS NOT NULL)
+                OVER (PARTITION BY block) AS ok FROM v)
+SELECT vault, total_borrowed, borrow_rate, debt_token, collateral_token, block FROM g WHERE ok
+"""
