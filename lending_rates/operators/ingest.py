@@ -125,3 +125,39 @@ def run_fluid_ingest(tables, target_root: str | None = None) -> DataFrame:
     wrote_vaults = append_rows(vaults, root, "fluid_vault_raw")
     return rows_written(wrote_tokens, "fluid_ftoken_raw").unionByName(
         rows_written(wrote_vaults, "fluid_vault_raw"))
+
+
+# Reference SQL (DuckDB dialect): the rows each ingest appends to a raw table
+# that starts as given.
+AAVE_INGEST_SQL = f"""WITH s AS ({snapshots.AAVE_SNAPSHOT_SQL}), p AS ({backfill.AAVE_PENDING_SQL})
+SELECT * FROM s WHERE block IN (SELECT block FROM p)
+"""
+
+DOLOMITE_INGEST_SQL = f"""WITH s AS ({snapshots.DOLOMITE_SNAPSHOT_SQL}), p AS ({backfill.DOLOMITE_PENDING_SQL})
+SELECT * FROM s WHERE block IN (SELECT block FROM p)
+"""
+
+COMPOUND_INGEST_SQL = f"""WITH s AS ({snapshots.COMPOUND_SNAPSHOT_SQL}), p AS ({backfill.COMPOUND_PENDING_SQL}),
+w AS (SELECT block, count(*) AS n FROM p GROUP BY 1),
+g AS (SELECT block_number AS block, count(*) AS n FROM s GROUP BY 1)
+SELECT s.* FROM s JOIN w ON s.block_number = w.block JOIN g ON g.block = w.block AND g.n = w.n
+"""
+
+SILO_INGEST_SQL = f"""WITH s AS ({snapshots.SILO_SNAPSHOT_SQL}), p AS ({backfill.SILO_PENDING_SQL}),
+j AS (SELECT p.silo_address, p.block, s.borrow_apy, s.deposit_apy, s.total_borrow_amount_with_interest,
+             s.total_deposits_with_interest, s.block IS NOT NULL AS good
+      FROM p LEFT JOIN s ON s.silo_address = lower(p.silo_address) AND s.block = p.block),
+c AS (SELECT block FROM j GROUP BY 1 HAVING bool_and(good))
+SELECT silo_address, borrow_apy, deposit_apy, total_borrow_amount_with_interest, total_deposits_with_interest, block
+FROM j WHERE block IN (SELECT block FROM c)
+"""
+
+FLUID_INGEST_SQL = f"""WITH v AS ({snapshots.FLUID_VAULT_SNAPSHOT_SQL}), f AS ({snapshots.FLUID_FTOKEN_SNAPSHOT_SQL}),
+p AS ({backfill.FLUID_PENDING_SQL})
+SELECT 'fluid_ftoken_raw' AS table_name, block, count(*) AS rows_written FROM f
+WHERE block IN (SELECT block FROM p) AND block NOT IN (SELECT block FROM fluid_ftoken_raw WHERE block IS NOT NULL)
+GROUP BY block
+UNION ALL
+SELECT 'fluid_vault_raw' AS table_name, block, count(*) AS rows_written FROM v
+WHERE block IN (SELECT block FROM p) GROUP BY block
+"""

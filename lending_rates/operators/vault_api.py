@@ -111,3 +111,25 @@ def fluid_api_reconcile(tables) -> DataFrame:
         (api_rate.cast("decimal(38,0)") - F.col("borrow_rate")).cast("decimal(38,0)").alias("rate_diff"),
         F.expr(json_int("totalBorrow")).alias("api_debt"),
         F.col("total_borrowed").alias("chain_debt"))
+
+
+# Reference SQL (DuckDB dialect): the rows the API ingest appends to an empty table.
+FLUID_API_INGEST_SQL = """
+WITH ok AS (SELECT * FROM vault_api_responses WHERE status = 200 AND json_valid(body)
+            AND json_type(CAST(body AS JSON)) = 'ARRAY'),
+o AS (SELECT fetched_at, page, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS o FROM ok)
+SELECT TRY_CAST(json_extract_string(o, '$.id') AS BIGINT) AS id, json_extract_string(o, '$.address') AS address,
+       json_extract_string(o, '$.type') AS type,
+       json_extract_string(o, '$.supplyToken.token0.address') AS supplyToken_token0_address,
+       TRY_CAST(json_extract_string(o, '$.supplyToken.token0.decimals') AS BIGINT) AS supplyToken_token0_decimals,
+       json_extract_string(o, '$.borrowToken.token0.address') AS borrowToken_token0_address,
+       TRY_CAST(json_extract_string(o, '$.borrowToken.token0.decimals') AS BIGINT) AS borrowToken_token0_decimals,
+       json_extract_string(o, '$.totalBorrow') AS totalBorrow,
+       TRY_CAST(json_extract_string(o, '$.borrowRate.vault.rate') AS BIGINT) AS borrowRate_vault_rate,
+       json_extract_string(o, '$.limits.withdrawable') AS limits_withdrawable,
+       json_extract_string(o, '$.limits.borrowable') AS limits_borrowable,
+       TRY_CAST(json_extract_string(o, '$.rewards.rate') AS BIGINT) AS rewards_rate,
+       json_extract_string(o, '$.rewards.token') AS rewards_token,
+       page, CAST(epoch(fetched_at) AS BIGINT) AS ingest_timestamp
+FROM o
+"""

@@ -11,9 +11,10 @@ import pytest
 from lending_rates import jobs
 
 MODULES = ("protocols", "indexes", "series", "calendar", "backfill", "quality", "fluid", "analytics",
-           "snapshots", "vault_api")
+           "snapshots", "vault_api", "ingest")
 # Jobs that write are checked through their read-only parts elsewhere.
-WRITERS = {"extend_calendar", "compact_raw_tables"}
+WRITERS = {"extend_calendar", "compact_raw_tables", "aave_ingest", "compound_ingest", "dolomite_ingest",
+           "silo_ingest", "fluid_ingest", "fluid_api_ingest"}
 
 
 def reference_sql():
