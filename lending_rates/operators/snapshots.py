@@ -503,3 +503,25 @@ g AS (SELECT *, bool_and(vault IS NOT NULL AND total_borrowed IS NOT NULL AND bo
                 OVER (PARTITION BY block) AS ok FROM v)
 SELECT vault, total_borrowed, borrow_rate, debt_token, collateral_token, block FROM g WHERE ok
 """
+
+
+def _duck_wide(used) -> str:
+    return " OR ".join(f"({_duck_word_of('result_hex', i)}) IS NULL" for i in used)
+
+
+QUARANTINE_BAD_RESULTS_SQL = f"""
+WITH n AS (SELECT *, CASE method {' '.join(f"WHEN '{m}' THEN {c}" for m, (c, _) in LAYOUT_WORDS.items())}
+                     ELSE {DEFAULT_LAYOUT[0]} END AS need,
+                  CASE method {' '.join(f"WHEN '{m}' THEN {_duck_wide(u)}" for m, (_, u) in LAYOUT_WORDS.items())}
+                     ELSE {_duck_wide(DEFAULT_LAYOUT[1])} END AS wide
+           FROM call_results WHERE error IS NULL),
+r AS (SELECT *, CASE WHEN result_hex IS NULL AND result_json IS NULL THEN 'empty'
+                     WHEN result_hex IS NOT NULL AND NOT regexp_full_match(result_hex, '0[xX]([0-9a-fA-F]{{64}})+')
+                       THEN 'bad_hex'
+                     WHEN result_hex IS NOT NULL AND (length(result_hex) - 2) // 64 < need THEN 'word_count'
+                     WHEN result_hex IS NOT NULL AND wide THEN 'too_wide'
+                     WHEN result_json IS NOT NULL AND NOT coalesce(json_valid(result_json)
+                          AND json_type(CAST(result_json AS JSON)) = 'ARRAY', false) THEN 'bad_json' END AS reason
+      FROM n)
+SELECT block, contract, method, args, fetched_at, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -14,7 +14,7 @@ MODULES = ("protocols", "indexes", "series", "calendar", "backfill", "quality",
            "snapshots", "vault_api", "ingest")
 # Jobs that write are checked through their read-only parts elsewhere.
 WRITERS = {"extend_calendar", "compact_raw_tables", "aave_ingest", "compound_ingest", "dolomite_ingest",
-           "silo_ingest", "fluid_ingest", "fluid_api_ingest"}
+           "silo_ingest", "fluid_ingest", "fluid_api_ingest", "quarantine_bad_results"}
 
 
 def reference_sql():
