@@ -59,35 +59,54 @@ def fluid_pending(tables, start: dt.datetime = FLUID_START) -> DataFrame:
                           hour_of_qualifying=True)
 
 
-def compound_pending(tables, reg: Registry | None = None, start: dt.datetime = DEFAULT_START) -> DataFrame:
-    """Live registry markets at pending blocks (the launch block itself excluded)."""
+def compound_pending(tables, reg: Registry | None = None, start: dt.datetime = DEFAULT_START,
+                     by_market: bool = False) -> DataFrame:
+    """Live registry markets at pending blocks (the launch block itself excluded).
+
+    By default a block is done once any market has a row at it.  With
+    ``by_market`` each (market, block) pair is checked on its own, so a market
+    added later is backfilled at blocks already ingested for the others.
+    """
     reg = reg or registry(tables)
-    blocks = pending_blocks(tables, tables.compound_raw, "block_number", start)
+    comets = reg.of("compound", "comet")
+    done = tables.compound_raw.limit(0) if by_market else tables.compound_raw
+    blocks = pending_blocks(tables, done, "block_number", start)
     markets = F.array(*[F.struct(F.lit(e.symbol).alias("market_name"),
                                  F.lit(e.address).alias("contract_address"),
                                  F.lit(e.start_block).cast("bigint").alias("start_block"))
-                        for e in reg.of("compound", "comet")])
+                        for e in comets])
     # A per-row fan-out over the literal market list; no join is needed.
     pairs = blocks.select("block", "hour", F.explode(markets).alias("m"))
-    return pairs.filter(F.col("block") > F.col("m.start_block")).select(
+    pairs = pairs.filter(F.col("block") > F.col("m.start_block")).select(
         "m.market_name", "m.contract_address", "block", "hour")
+    if by_market:
+        have = tables.compound_raw.select(F.col("market").alias("contract_address"),
+                                          F.col("block_number").alias("block")).distinct()
+        pairs = pairs.join(have, ["contract_address", "block"], "left_anti")
+    return pairs
 
 
 def live_silos(tables) -> DataFrame:
     return tables.silo_markets.select("silo_address", "block_live").distinct()
 
 
-def silo_pending(tables, start: dt.datetime = DEFAULT_START) -> DataFrame:
+def silo_pending(tables, start: dt.datetime = DEFAULT_START, by_market: bool = False) -> DataFrame:
     """Each silo from the market list at every pending block after it went live.
 
     The pending blocks are range-joined to the silo list on
     ``block > block_live``, with the list broadcast after a size check; the
-    result is exactly the work list, one row per (silo, block).
+    result is exactly the work list, one row per (silo, block).  With
+    ``by_market`` each (silo, block) pair is checked on its own.
     """
-    blocks = pending_blocks(tables, tables.silo_raw, "block", start)
+    done = tables.silo_raw.limit(0) if by_market else tables.silo_raw
+    blocks = pending_blocks(tables, done, "block", start)
     silos = checked_broadcast(live_silos(tables))
     pairs = blocks.join(silos, blocks["block"] > silos["block_live"], "inner")
-    return pairs.select("silo_address", "block", "hour").distinct()
+    pairs = pairs.select("silo_address", "block", "hour").distinct()
+    if by_market:
+        have = tables.silo_raw.select("silo_address", "block").distinct()
+        pairs = pairs.join(have, ["silo_address", "block"], "left_anti")
+    return pairs
 
 
 def silo_work_batches(tables) -> DataFrame:

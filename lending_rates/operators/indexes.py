@@ -71,17 +71,26 @@ def stablecoin_rate_index(tables, reg: Registry | None = None) -> DataFrame:
         "coalesce(_s, 0.0D) AS total_supply", "coalesce(_b, 0.0D) AS total_borrow")
 
 
-def rate_breakdown(tables, reg: Registry | None = None) -> DataFrame:
-    """Daily indexes and average balances by protocol and stablecoin."""
-    rows = dated_markets(tables, reg).selectExpr("*", "to_date(hour) AS day", "lower(debt_asset_address) AS stablecoin")
+def rate_breakdown(tables, reg: Registry | None = None, period: str = "day") -> DataFrame:
+    """Indexes and average balances by period, protocol and stablecoin.
+
+    ``period`` is ``hour``, ``day`` (the default, keyed by a ``day`` date),
+    ``week`` or ``month`` (keyed by ``period_start``, the period's first hour).
+    """
+    if period not in ("hour", "day", "week", "month"):
+        raise ValueError(f"unsupported period {period!r}")
+    key = ("to_date(hour) AS day" if period == "day"
+           else f"date_trunc('{period}', hour) AS period_start")
+    key_name = "day" if period == "day" else "period_start"
+    rows = dated_markets(tables, reg).selectExpr("*", key, "lower(debt_asset_address) AS stablecoin")
     sw, s = _weighted("net_supply_rate_f", "total_supply_f")
     bw, b = _weighted("net_borrow_rate_f", "total_borrow_f")
-    agg = rows.groupBy("day", "protocol", "stablecoin").agg(
+    agg = rows.groupBy(key_name, "protocol", "stablecoin").agg(
         E(sw).alias("_sw"), E(s).alias("_s"), E(bw).alias("_bw"), E(b).alias("_b"),
         E("sum(total_supply_f)").alias("_ts"), E("sum(total_borrow_f)").alias("_tb"),
         E("count(DISTINCT hour)").alias("hours"))
     return agg.selectExpr(
-        "day", "protocol", "stablecoin", "try_divide(_sw, _s) AS supply_rate",
+        key_name, "protocol", "stablecoin", "try_divide(_sw, _s) AS supply_rate",
         "try_divide(_bw, _b) AS borrow_rate", "_ts / hours AS avg_total_supply",
         "_tb / hours AS avg_total_borrow", "CAST(hours AS BIGINT) AS hours")
 
