@@ -8,7 +8,6 @@ branches from the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 
 from lending_rates.operators import protocols
 from lending_rates.sources.registry import registry
