@@ -20,8 +20,14 @@ from lending_rates.sources.registry import Registry
 
 
 def _by_market_hour(rows: DataFrame) -> DataFrame:
-    """Distinct canonical rows, laid out by market and hour for the following aggregates."""
-    return rows.repartition(*MARKET_KEY, "hour").distinct()
+    """Distinct canonical rows, laid out by market for the following steps.
+
+    One hash partitioning on the market key serves the de-duplication, the
+    per-hour aggregates and the per-market windows, so the series reports
+    shuffle the canonical rows once.  A market's rows are bounded by the
+    calendar (one per hour and source row), whatever the raw volume.
+    """
+    return rows.repartition(*MARKET_KEY).distinct()
 
 
 def hourly_series(tables, reg: Registry | None = None) -> DataFrame:
@@ -96,16 +102,18 @@ def market_hour_grid(tables, reg: Registry | None = None) -> DataFrame:
     obs = _hour_means(tables, reg)
     cal_hours = tables.hourly_blocks.select(F.col("hour").cast("timestamp").alias("hour")).distinct()
     starts = obs.groupBy(*MARKET_KEY).agg(F.min("hour").alias("_first"))
-    # Each market is paired with the calendar hours from its first observation on.
-    # The market list is the output of an aggregate; adaptive execution sees
-    # its real size at run time and broadcasts it for the range join.
-    grid = cal_hours.join(starts, F.col("hour") >= F.col("_first")).drop("_first")
-    o = obs.select(*[F.col(k).alias(f"_o_{k}") for k in MARKET_KEY], F.col("hour").alias("_o_hour"),
-                   F.struct(*MEASURES).alias("_obs"))
-    cond = [grid[k].eqNullSafe(o[f"_o_{k}"]) for k in MARKET_KEY] + [grid["hour"] == o["_o_hour"]]
-    joined = grid.join(o, cond, "left").drop(*[f"_o_{k}" for k in MARKET_KEY], "_o_hour")
+    # Each market is paired with the calendar hours from its first observation
+    # on; the market list is an aggregate that adaptive execution sizes at run
+    # time before it picks the range join.
+    grid = cal_hours.join(starts, F.col("hour") >= F.col("_first")).select(
+        *MARKET_KEY, "hour", F.lit(None).cast(f"struct<{', '.join(f'{m}:double' for m in MEASURES)}>").alias("_obs"))
+    observed = obs.select(*MARKET_KEY, "hour", F.struct(*MEASURES).alias("_obs"))
+    # Grid and observations meet in one aggregate on the market layout rather
+    # than a join; max() keeps the observed struct where there is one.
+    cells = grid.unionByName(observed).repartition(*MARKET_KEY).groupBy(*MARKET_KEY, "hour").agg(
+        F.max("_obs").alias("_obs"))
     carry = Window.partitionBy(*MARKET_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    filled = joined.withColumn("_carried", F.last("_obs", ignorenulls=True).over(carry))
+    filled = cells.withColumn("_carried", F.last("_obs", ignorenulls=True).over(carry))
     return filled.select(
         *MARKET_KEY, "hour", F.col("_obs").isNotNull().alias("observed"),
         *[F.col(f"_carried.{m}").alias(m) for m in MEASURES],
