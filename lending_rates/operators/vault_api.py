@@ -65,24 +65,27 @@ def _flatten_entries(entries: str, depth: int, level: int = 0) -> str:
     replaced by their leaves, keys joined by '_', down to ``depth`` levels.
 
     Built from nested higher-order functions, so each object is flattened in
-    one projection without re-reading the response at every level.
+    one projection, and each nested value is parsed once.
     """
     if depth == 0:
         return entries
-    e, x = f"e{level}", f"x{level}"
-    parsed = f"from_json({e}.value, 'map<string,string>')"
-    children = (f"transform(map_entries({parsed}), {x} -> "
-                f"named_struct('key', concat({e}.key, '_', {x}.key), 'value', {x}.value))")
-    is_obj = f"coalesce(startswith(ltrim({e}.value), '{{'), false) AND {parsed} IS NOT NULL"
-    return (f"flatten(transform({entries}, {e} -> CASE WHEN {is_obj} "
-            f"THEN {_flatten_entries(children, depth - 1, level + 1)} ELSE array({e}) END))")
+    e, p, x = f"e{level}", f"p{level}", f"x{level}"
+    with_maps = (f"transform({entries}, {e} -> named_struct('key', {e}.key, 'value', {e}.value, 'm', "
+                 f"CASE WHEN coalesce(startswith(ltrim({e}.value), '{{'), false) "
+                 f"THEN from_json({e}.value, 'map<string,string>') END))")
+    children = (f"transform(map_entries({p}.m), {x} -> "
+                f"named_struct('key', concat({p}.key, '_', {x}.key), 'value', {x}.value))")
+    leaf = f"array(named_struct('key', {p}.key, 'value', {p}.value))"
+    return (f"flatten(transform({with_maps}, {p} -> CASE WHEN {p}.m IS NOT NULL "
+            f"THEN {_flatten_entries(children, depth - 1, level + 1)} ELSE {leaf} END))")
 
 
 def fluid_api_schema_drift(tables, max_depth: int = 8) -> DataFrame:
     """Every leaf field of the vault objects: first and last seen, presence and nulls."""
     r = tables.vault_api_responses
-    ok = r.filter(usable(r))
-    objs = ok.selectExpr("fetched_at", f"explode({json_array('body')}) AS obj")
+    arrays = r.selectExpr("fetched_at", "status", f"{json_array('body')} AS _arr").where(
+        "status = 200 AND _arr IS NOT NULL")
+    objs = arrays.selectExpr("fetched_at", "explode(_arr) AS obj")
     top = "map_entries(from_json(obj, 'map<string,string>'))"
     leaves = objs.selectExpr("fetched_at", f"explode({_flatten_entries(top, max_depth)}) AS e").selectExpr(
         "fetched_at", "e.key AS key", "e.value AS value")
