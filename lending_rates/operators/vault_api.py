@@ -136,3 +136,40 @@ SELECT TRY_CAST(json_extract_string(o, '$.id') AS BIGINT) AS id, json_extract_st
        page, CAST(epoch(fetched_at) AS BIGINT) AS ingest_timestamp
 FROM o
 """
+
+FLUID_API_RECONCILE_SQL = f"""
+WITH api AS ({FLUID_API_INGEST_SQL.replace("page, CAST(epoch(fetched_at) AS BIGINT) AS ingest_timestamp",
+                                           "page, fetched_at")}),
+a AS (SELECT DISTINCT ON (hour, vault, page) date_trunc('hour', fetched_at) AS hour, lower(address) AS vault, page,
+             borrowRate_vault_rate AS api_rate, totalBorrow
+      FROM api ORDER BY hour, vault, page, fetched_at DESC),
+pages AS (SELECT block, args,
+                 first(CASE WHEN error IS NULL AND result_json IS NOT NULL AND json_valid(result_json)
+                                 AND json_type(CAST(result_json AS JSON)) = 'ARRAY' THEN result_json END
+                       ORDER BY (error IS NULL AND result_json IS NOT NULL AND json_valid(result_json)
+                                 AND json_type(CAST(result_json AS JSON)) = 'ARRAY') DESC,
+                                fetched_at DESC, result_json DESC) AS j
+          FROM call_results WHERE method = 'getVaultsEntireData' GROUP BY 1, 2),
+b AS (SELECT block FROM pages GROUP BY 1 HAVING count(*) = count(j)),
+r AS (SELECT p.block, TRY_CAST(p.args AS BIGINT) AS pg, unnest(range(CAST(json_array_length(p.j) AS BIGINT))) AS pos, p.j
+      FROM pages p JOIN b USING (block)),
+v AS (SELECT block, pg, pos, json_extract(j, '$[' || pos || ']') AS rec FROM r),
+l AS (SELECT block, pg, pos, lower(json_extract_string(rec, '$[0]')) AS vault,
+             CASE WHEN regexp_full_match(trim(json_extract_string(rec, '$[6][1]')), '[0-9]{{1,38}}')
+                  THEN CAST(trim(json_extract_string(rec, '$[6][1]')) AS DECIMAL(38,0)) END AS total_borrowed,
+             CASE WHEN regexp_full_match(trim(json_extract_string(rec, '$[5][9]')), '[0-9]{{1,38}}')
+                  THEN CAST(trim(json_extract_string(rec, '$[5][9]')) AS DECIMAL(38,0)) END AS borrow_rate,
+             json_extract_string(rec, '$[3][9][0]') AS debt_token,
+             json_extract_string(rec, '$[3][8][0]') AS collateral_token FROM v),
+ok AS (SELECT * FROM (SELECT *, bool_and(vault IS NOT NULL AND total_borrowed IS NOT NULL AND borrow_rate IS NOT NULL
+                                         AND debt_token IS NOT NULL AND collateral_token IS NOT NULL)
+                                OVER (PARTITION BY block) AS good FROM l) WHERE good),
+chain AS (SELECT DISTINCT ON (block, vault) block, vault, total_borrowed, borrow_rate FROM ok
+          ORDER BY block, vault, pg, pos)
+SELECT a.hour, a.vault, a.page, a.api_rate, c.borrow_rate AS chain_rate,
+       CAST(CAST(a.api_rate AS DECIMAL(38,0)) - c.borrow_rate AS DECIMAL(38,0)) AS rate_diff,
+       CASE WHEN regexp_full_match(trim(a.totalBorrow), '[0-9]{{1,38}}') THEN CAST(trim(a.totalBorrow) AS DECIMAL(38,0)) END
+         AS api_debt,
+       c.total_borrowed AS chain_debt
+FROM a JOIN hourly_blocks h ON h.hour = a.hour JOIN chain c ON c.block = h.first_block AND c.vault = a.vault
+"""
