@@ -47,3 +47,35 @@ def read_all(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{folder}/epoch={e}" for e in done])
+
+
+# Landed rows are laid out by block range, so a micro-batch reads back only
+# the ranges its blocks fall in.
+BLOCK_RANGE = 100_000
+
+
+def land(df: DataFrame, folder: str, epoch_id: int, block_col: str) -> list[int]:
+    """Append a micro-batch to a landed table partitioned by (block_range, epoch).
+
+    Dynamic partition overwrite replaces only this epoch's partitions, so a
+    replayed epoch rewrites its own rows and never duplicates them.  Returns
+    the block ranges the batch touched (a handful per batch).
+    """
+    from pyspark.sql import functions as F
+
+    keyed = df.withColumns({"block_range": F.floor(F.col(block_col) / BLOCK_RANGE).cast("bigint"),
+                            "epoch": F.lit(epoch_id).cast("bigint")})
+    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("block_range", "epoch").parquet(folder))
+    return [r[0] for r in keyed.select("block_range").distinct().collect() if r[0] is not None]
+
+
+def read_landed(spark: SparkSession, folder: str, schema: str, ranges: list[int] | None = None) -> DataFrame:
+    """Landed rows, pruned to ``ranges`` of blocks when given."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(f"{schema}, block_range bigint, epoch bigint").parquet(folder)
+    if ranges is not None:
+        df = df.where(df["block_range"].isin(ranges) if ranges else "false")
+    return df.drop("block_range", "epoch")

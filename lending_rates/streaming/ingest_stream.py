@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lending_rates.operators import ingest
 from lending_rates.sources.sinks import append_rows
 from lending_rates.sources.tables import Tables, spark_schema
-from lending_rates.streaming.epochs import read_all, write_epoch
+from lending_rates.streaming.epochs import land, read_all, read_landed, write_epoch
 
 REPORT_SCHEMA = "table_name string, block bigint, rows_written bigint"
 
@@ -58,9 +58,9 @@ def run_ingest_stream(spark: SparkSession, static_root: str, calls_folder: str,
     stream = reader.parquet(calls_folder)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{state}/landed_calls", epoch_id)
+        ranges = land(batch, f"{state}/landed_calls", epoch_id, "block")
         touched = batch.select("block").distinct()
-        landed = read_all(spark, f"{state}/landed_calls", spark_schema("call_results"))
+        landed = read_landed(spark, f"{state}/landed_calls", spark_schema("call_results"), ranges)
         calls = landed.join(touched, "block", "left_semi")
         report = ingest_batch(spark, static_root, target_root, calls)
         write_epoch(report, f"{state}/reports", epoch_id)
