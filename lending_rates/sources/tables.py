@@ -106,6 +106,10 @@ def spark_schema(name: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in SCHEMAS[name])
 
 
+# Parsed registries by file version; one entry is kept.
+_REGISTRY_CACHE: dict = {}
+
+
 class Tables:
     """The tables of one data folder, read lazily with their declared types.
 
@@ -139,12 +143,38 @@ class Tables:
 
     @property
     def registry(self):
-        """The market registry as a literal dimension, read once."""
+        """The market registry as a literal dimension, read once.
+
+        The parsed registry is also kept per file version (path, modification
+        time and length), so jobs over the same folder skip re-reading it
+        while a changed file is always read again.
+        """
         if self._registry is None:
             from lending_rates.sources.registry import Registry
-            self._registry = Registry.from_frame(self.read("market_registry"))
+            if "market_registry" in self._overrides:
+                self._registry = Registry.from_frame(self.read("market_registry"))
+            else:
+                version = self._version("market_registry")
+                if version is None or version not in _REGISTRY_CACHE:
+                    reg = Registry.from_frame(self.read("market_registry"))
+                    if version is not None:
+                        _REGISTRY_CACHE.clear()
+                        _REGISTRY_CACHE[version] = reg
+                    self._registry = reg
+                else:
+                    self._registry = _REGISTRY_CACHE[version]
         return self._registry
 
+    def _version(self, name: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        return (self.path(name), status.getModificationTime(), summary.getLength(), summary.getFileCount())
+
     def has(self, name: str) -> bool:
         """True when the table is overridden or its folder exists."""
         if name in self._overrides:
