@@ -83,11 +83,12 @@ def _flatten_entries(entries: str, depth: int, level: int = 0) -> str:
 def fluid_api_schema_drift(tables, max_depth: int = 8) -> DataFrame:
     """Every leaf field of the vault objects: first and last seen, presence and nulls."""
     r = tables.vault_api_responses
-    arrays = r.selectExpr("fetched_at", "status", f"{json_array('body')} AS _arr").where(
-        "status = 200 AND _arr IS NOT NULL")
-    objs = arrays.selectExpr("fetched_at", "explode(_arr) AS obj")
-    top = "map_entries(from_json(obj, 'map<string,string>'))"
-    leaves = objs.selectExpr("fetched_at", f"explode({_flatten_entries(top, max_depth)}) AS e").selectExpr(
+    # One parse turns each body into its objects as maps of raw field text;
+    # elements that are not objects have no fields to report.
+    objs = r.where("status = 200").selectExpr(
+        "fetched_at", "explode(from_json(body, 'array<map<string,string>>')) AS obj")
+    flat = _flatten_entries("map_entries(obj)", max_depth)
+    leaves = objs.selectExpr("fetched_at", f"explode({flat}) AS e").selectExpr(
         "fetched_at", "e.key AS key", "e.value AS value")
     return leaves.groupBy(F.col("key").alias("field")).agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
