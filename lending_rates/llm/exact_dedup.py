@@ -22,6 +22,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Else every partition of the state reserves megabytes for logs, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 FILES_PER_BATCH = 10_000
 
@@ -71,8 +73,8 @@ def update_state(spark: SparkSession, folder: str, state: str) -> DataFrame:
          .trigger(availableNow=True).start().awaitTermination())
         rows = spark.read.format("statestore").load(state)
         best, copies = (f"value.`{c}`" for c in rows.schema["value"].dataType.names)
-        return rows.selectExpr("key.digest AS digest", f"-{best}.rank AS keep_id", f"{best}.file AS file",
-                               f"{copies} AS copies")
+        return saved(rows.selectExpr("key.digest AS digest", f"-{best}.rank AS keep_id", f"{best}.file AS file",
+                                     f"{copies} AS copies"))
 
 
 def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -87,7 +89,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     folder = new_folder(spark, "arrivals")
     arrivals(docs, digest).write.parquet(folder)
     came = spark.read.parquet(folder)
-    classes = saved(update_state(spark, folder, new_folder(spark, "dedup-state")))
+    classes = update_state(spark, folder, new_folder(spark, "dedup-state"))
     rows = came.join(classes.drop("file"), "digest").selectExpr("doc_id", "digest", "keep_id", "copies AS group_size")
     different = _collisions(docs, came, classes, digest)
     if not different.isEmpty():
