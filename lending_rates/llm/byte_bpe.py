@@ -23,8 +23,8 @@ from lending_rates.llm.common import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 150_000
-CACHED_WORDS = 400_000
+CACHED_PIECES = 250_000
+CACHED_WORDS = 100_000
 CACHED_LENGTH = 48
 
 
@@ -128,16 +128,19 @@ SPACES = re.compile(" [\\s\x85\xa0]")
 
 
 class _Cache(dict):
-    """Results of ``function`` for short keys, started anew when full."""
+    """Results of ``function`` for short keys.  When full it starts anew, but keeps what the last filling still serves."""
 
     def __init__(self, function, size: int):
         super().__init__()
-        self.function, self.size = function, size
+        self.function, self.size, self.last = function, size, {}
 
     def __missing__(self, key):
-        value = self.function(key)
+        value = self.last.get(key)
+        if value is None:
+            value = self.function(key)
         if len(key) <= CACHED_LENGTH:
             if len(self) >= self.size:
+                self.last = dict(self)
                 self.clear()
             self[key] = value
         return value
