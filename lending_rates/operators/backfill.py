@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lending_rates.sources.registry import Registry, registry
-from lending_rates.sources.tables import checked_broadcast
 
 DEFAULT_START = dt.datetime(2024, 1, 1)
 FLUID_START = dt.datetime(2025, 1, 1)
@@ -86,6 +85,9 @@ def compound_pending(tables, reg: Registry | None = None, start: dt.datetime = D
     return pairs
 
 
+RANGE_JOIN_PARTS = 64
+
+
 def live_silos(tables) -> DataFrame:
     return tables.silo_markets.select("silo_address", "block_live").distinct()
 
@@ -93,15 +95,17 @@ def live_silos(tables) -> DataFrame:
 def silo_pending(tables, start: dt.datetime = DEFAULT_START, by_market: bool = False) -> DataFrame:
     """Each silo from the market list at every pending block after it went live.
 
-    The pending blocks are range-joined to the silo list on
-    ``block > block_live``, with the list broadcast after a size check; the
-    result is exactly the work list, one row per (silo, block).  With
+    The pending blocks are dealt over ``RANGE_JOIN_PARTS`` parts and each part
+    meets the whole silo list, so the range condition ``block > block_live`` is
+    tested in an equi-join that any number of silos can take.  The result is
+    exactly the work list, one row per (silo, block).  With
     ``by_market`` each (silo, block) pair is checked on its own.
     """
     done = tables.silo_raw.limit(0) if by_market else tables.silo_raw
     blocks = pending_blocks(tables, done, "block", start)
-    silos = checked_broadcast(live_silos(tables))
-    pairs = blocks.join(silos, blocks["block"] > silos["block_live"], "inner")
+    blocks = blocks.withColumn("part", F.expr(f"pmod(hash(block), {RANGE_JOIN_PARTS})"))
+    silos = live_silos(tables).selectExpr("*", f"explode(sequence(0, {RANGE_JOIN_PARTS - 1})) AS part")
+    pairs = blocks.join(silos, "part").where("block > block_live")
     pairs = pairs.select("silo_address", "block", "hour").distinct()
     if by_market:
         have = tables.silo_raw.select("silo_address", "block").distinct()

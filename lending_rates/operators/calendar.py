@@ -64,7 +64,7 @@ def extend_calendar(tables, as_of: dt.datetime | str = "2025-02-28 23:59:59",
     latest = latest_stored_hour(tables)
     if latest is None and start is None:
         raise ValueError("the calendar is empty; pass the first hour as start")
-    first = (F.lit(latest).cast("timestamp") + _one_hour() if latest is not None
+    first = (F.date_trunc("hour", F.lit(latest).cast("timestamp")) + _one_hour() if latest is not None
              else F.date_trunc("hour", F.lit(start).cast("timestamp")))
     stop = F.date_trunc("hour", F.lit(as_of).cast("timestamp"))
     blocks = tables.chain_blocks.filter(F.col("ts") >= first)

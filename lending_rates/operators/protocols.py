@@ -124,7 +124,7 @@ def dolomite_summary(tables, reg: Registry | None = None) -> DataFrame:
 
 
 def fluid_debt_groups(tables, reg: Registry) -> DataFrame:
-    """Vault debt of USDC and USDT per block: exact decimal sums, then scaled.
+    """Vault debt of USDC and USDT per block, summed as doubles so that one huge vault cannot overflow.
 
     Only debt tokens spelled exactly as the registry addresses are kept.  The
     hot debt token is pre-aggregated map-side, so one token never lands in
@@ -133,8 +133,8 @@ def fluid_debt_groups(tables, reg: Registry) -> DataFrame:
     tokens = {reg.asset(s).address: s for s in FLUID_MARKETS}
     vaults = tables.fluid_vault_raw.where(sql_in("debt_token", tokens))
     grouped = vaults.groupBy("block", "debt_token").agg(
-        F.expr("sum(total_borrowed)").alias("sum_borrowed"),
-        F.expr("sum(total_borrowed * borrow_rate)").alias("sum_weighted"),
+        F.expr("sum(CAST(total_borrowed AS DOUBLE))").alias("sum_borrowed"),
+        F.expr("sum(CAST(total_borrowed AS DOUBLE) * CAST(borrow_rate AS DOUBLE))").alias("sum_weighted"),
         F.expr("count(1)").alias("vaults"),
     )
     return grouped.selectExpr(

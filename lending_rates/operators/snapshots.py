@@ -122,8 +122,7 @@ def _live(entries, key: str, block: str, strict: bool) -> str:
 def _live_count(entries, block: str, strict: bool) -> str:
     """SQL: number of registry markets already live at ``block``."""
     op = ">" if strict else ">="
-    parts = [f"CAST({block} {op} {e.start_block}L AS INT)" if e.start_block is not None else "1"
-             for e in entries]
+    parts = [f"CAST({block} {op} {e.start_block}L AS INT)" for e in entries if e.start_block is not None]
     return " + ".join(parts) or "0"
 
 
@@ -229,7 +228,7 @@ def dolomite_snapshot(tables, reg: Registry | None = None, blocks: DataFrame | N
         markets.append(
             f"named_struct('asset_index', {i}, 'asset_address', {word_address(f'_info_{i}.v', 0)}, "
             f"'borrow_index', {word_value(f'_idx_{i}.v', 0)}, 'supply_index', {word_value(f'_idx_{i}.v', 1)}, "
-            f"'last_update_index', {word_value(f'_idx_{i}.v', 2)}, 'borrow_par', {word_value(f'_par_{i}.v', 0)}, "
+            f"'last_update_index', TRY_CAST({word_value(f'_idx_{i}.v', 2)} AS BIGINT), 'borrow_par', {word_value(f'_par_{i}.v', 0)}, "
             f"'supply_par', {word_value(f'_par_{i}.v', 1)}, "
             f"'borrow_rate_per_second', {word_value(f'_info_{i}.v', 18)}, "
             f"'get_earnings_rate', {word_value('_er.v', 0)})")
@@ -273,11 +272,12 @@ def fluid_ftoken_snapshot(tables, reg: Registry | None = None, blocks: DataFrame
     c = _calls(tables, blocks).where("method = 'getFTokensEntireData'").withColumn(
         "_recs", E(json_records("result_json"))).where("_recs IS NOT NULL")
     per = c.groupBy("block").agg(E(_latest("true", "_recs")).alias("_l"))
-    numeric = (5, 7, 8, 11, 12)
-    ok = " AND ".join(["size(r) >= 13"] + [f"({json_int(f'get(r, {i})')}) IS NOT NULL" for i in numeric])
+    numeric = (7, 8, 11, 12)
+    decimals = f"TRY_CAST({json_int('get(r, 5)')} AS INT)"
+    ok = " AND ".join(["size(r) >= 13", f"{decimals} IS NOT NULL"] + [f"({json_int(f'get(r, {i})')}) IS NOT NULL" for i in numeric])
     rows = per.where(f"forall(_l.v, r -> {ok})").selectExpr("block", "explode(_l.v) AS r")
     return conform(rows.selectExpr(
-        "get(r, 3) AS name", "get(r, 4) AS symbol", f"CAST({json_int('get(r, 5)')} AS INT) AS decimals",
+        "get(r, 3) AS name", "get(r, 4) AS symbol", f"{decimals} AS decimals",
         "get(r, 6) AS underlying", f"{json_int('get(r, 7)')} AS totalAssets",
         f"{json_int('get(r, 8)')} AS totalSupply", f"{json_int('get(r, 11)')} AS rewardsRate",
         f"{json_int('get(r, 12)')} AS supplyRate", "block"), "fluid_ftoken_raw")

@@ -15,10 +15,6 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The registry is a hand-kept list of known markets; a table this large is
-# no longer a dimension and must be joined instead of read into the driver.
-MAX_REGISTRY_ROWS = 10_000
-
 # The five tracked stablecoins, by registry asset symbol.
 STABLECOINS = ("USDC", "USDT", "USDC.e", "DAI", "GHO")
 
@@ -51,11 +47,7 @@ class Registry:
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "Registry":
-        rows = df.limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(
-                f"market_registry has more than {MAX_REGISTRY_ROWS} rows; it is not a dimension"
-            )
+        rows = df.collect()
         seen: set = set()
         entries = []
         for r in rows:

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lending_rates.session import run_folder
-from lending_rates.sources.tables import conform, table_path
+from lending_rates.sources.tables import BLOCK_COLUMN, conform, table_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,9 +42,15 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def append_rows(rows: DataFrame, root: str, table: str) -> DataFrame:
-    """Append ``rows`` (projected onto ``table``'s schema) to ``root/table``; return them."""
+    """Append ``rows`` (projected onto ``table``'s schema) to ``root/table``; return them.
+
+    All rows of a block go to one file, so a stop during the commit cannot leave
+    part of a block.  Nothing is written to an existing table when there are no rows.
+    """
     staged = stage(conform(rows, table), f"append/{table}")
-    staged.write.mode("append").parquet(table_path(root, table))
+    target, block = table_path(root, table), BLOCK_COLUMN.get(table)
+    if not staged.isEmpty() or not exists(rows.sparkSession, target):
+        (staged.repartition(block) if block else staged).write.mode("append").parquet(target)
     return staged
 
 

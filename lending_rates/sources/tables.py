@@ -196,18 +196,3 @@ class Tables:
         out._read = {k: v for k, v in self._read.items() if k not in frames}
         out._registry = self._registry if "market_registry" not in frames else None
         return out
-
-
-# A dimension larger than this is joined without broadcasting it.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Used for the small side of range joins (markets × blocks), where Spark
-    cannot use a hash join and would otherwise compare all pairs across
-    partitions.  Counting stops at ``max_rows + 1``.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
