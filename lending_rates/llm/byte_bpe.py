@@ -174,7 +174,8 @@ def with_token_ids(docs: DataFrame, ranks: bytes) -> DataFrame:
             ends[i + 1] = ends[i] + len(parts[-1])
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
 
-    return docs.withColumn("token_ids", encode("text"))
+    # Not marked deterministic, or Spark would encode anew for each column made from the ids.
+    return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
 
 
 def with_decoded(docs: DataFrame, ranks: bytes) -> DataFrame:
