@@ -3,13 +3,14 @@
 Within a pre-token, the pair with the lowest merge rank joins first, the leftmost
 of equal ones before the others.  A queue finds that pair through bitmaps of the
 ranks in use, so a pre-token of n bytes costs about n log n steps, however long it is.
+All new pre-tokens of a batch share one queue.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -23,42 +24,51 @@ from lending_rates.llm.common import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 250_000
-CACHED_WORDS = 100_000
+CACHED_PIECES = 400_000
 CACHED_LENGTH = 48
+BATCH_CHARACTERS = 1 << 18
+# A byte that UTF-8 never holds, put between pre-tokens so that none merges with the next.
+GAP = b"\xff"
 
 
 class RankQueue:
-    """Positions by merge rank.  One bitmap marks the ranks of a group in use, another the groups."""
+    """A bucket of positions for each merge rank.  One bitmap marks the ranks of a group in use, another the groups."""
 
     GROUP = 256
 
-    def __init__(self):
-        self.groups, self.ranks, self.positions = 0, {}, {}
-
-    def push(self, rank: int, position: int) -> None:
-        waiting = self.positions.setdefault(rank, [])
-        if not waiting:
-            group, bit = divmod(rank, self.GROUP)
-            self.ranks[group] = self.ranks.get(group, 0) | 1 << bit
-            self.groups |= 1 << group
-        heappush(waiting, position)
-
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank and its leftmost position."""
+    def __init__(self, ranks: np.ndarray):
+        """Start with the positions of all ranks that are not negative."""
+        self.groups, self.ranks, self.buckets = 0, {}, {}
+        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0):]
+        used, starts = np.unique(ranks[order], return_index=True)
+        positions, ends = order.tolist(), [*starts[1:].tolist(), len(order)]
+        for rank, start, end in zip(used.tolist(), starts.tolist(), ends):
+            self._mark(rank)
+            self.buckets[rank] = positions[start:end]
+
+    def _mark(self, rank: int) -> None:
+        group, bit = divmod(rank, self.GROUP)
+        self.ranks[group] = self.ranks.get(group, 0) | 1 << bit
+        self.groups |= 1 << group
+
+    def open(self, rank: int, position: int) -> None:
+        """Start the bucket of a rank that has none or an empty one."""
+        self._mark(rank)
+        self.buckets[rank] = [position]
+
+    def lowest(self) -> tuple[int, list[int]]:
+        """The lowest rank in use and the heap of its positions."""
         group = (self.groups & -self.groups).bit_length() - 1
         bits = self.ranks[group]
         rank = group * self.GROUP + (bits & -bits).bit_length() - 1
-        waiting = self.positions[rank]
-        position = heappop(waiting)
-        if not waiting:
-            self.ranks[group] = bits & (bits - 1)
-            if not self.ranks[group]:
-                self.groups &= self.groups - 1
-        return rank, position
+        return rank, self.buckets[rank]
 
-    def __bool__(self) -> bool:
-        return bool(self.groups)
+    def close(self, rank: int) -> None:
+        """Unmark a rank whose positions are used up."""
+        group, bit = divmod(rank, self.GROUP)
+        self.ranks[group] ^= 1 << bit
+        if not self.ranks[group]:
+            self.groups ^= 1 << group
 
 
 class ByteBpe:
@@ -68,82 +78,83 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.pieces = _Cache(self._piece, CACHED_PIECES)
-        self.spaced = _Cache(lambda word: self._pieces(" " + word), CACHED_WORDS)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        size, ranks = len(piece), self.ranks
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        joined, queue = [None] * (size + 1), RankQueue()
-        for i in range(size - 1):
-            joined[i] = ranks.get(piece[i:i + 2])
-            if joined[i] is not None:
-                queue.push(joined[i], i)
-        while queue:
-            rank, i = queue.pop()
-            if joined[i] != rank:  # a neighbour has merged since
-                continue
-            gone = after[i]
-            joined[gone] = None
-            after[i] = end = after[gone]
-            before[end] = i
-            for left in (before[i], i):
-                if left >= 0:
-                    right = after[left]
-                    joined[left] = ranks.get(piece[left:after[right]]) if right < size else None
-                    if joined[left] is not None:
-                        queue.push(joined[left], left)
-        out, i = [], 0
-        while i < size:
-            out.append(ranks[piece[i:after[i]]])
-            i = after[i]
+        self.known: dict[str, bytes] = {}
+        self.merged = {token: i for token, i in ranks.items() if GAP not in token}
+        self.bytes = np.array([self.merged.get(bytes([b]), -2) for b in range(256)])
+        self.pairs = np.full((256, 256), -1)
+        for token, i in self.merged.items():
+            if len(token) == 2:
+                self.pairs[token[0], token[1]] = i
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each pre-token, as 32-bit integers."""
+        data = GAP + GAP.join(pieces) + GAP
+        codes, rank_of = np.frombuffer(data, np.uint8), self.merged.get
+        first = np.append(self.pairs[codes[:-1], codes[1:]], -1)
+        queue = RankQueue(first)
+        buckets = queue.buckets
+        # By position: the token that starts there, the rank of its merge with the next, and its neighbours.
+        ids, joined = self.bytes[codes].tolist(), first.tolist()
+        after, before = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+        while queue.groups:
+            rank, bucket = queue.lowest()
+            lower = False
+            while bucket and not lower:
+                i = heappop(bucket)
+                if joined[i] != rank:  # a neighbour has merged since
+                    continue
+                gone = after[i]
+                after[i] = end = after[gone]
+                before[end] = i
+                ids[i], ids[gone], joined[gone] = rank, -1, None
+                for left, right in ((before[i], end), (i, after[end])):
+                    joined[left] = new = rank_of(data[left:right])
+                    if new is not None:
+                        if waiting := buckets.get(new):
+                            heappush(waiting, left)
+                        else:
+                            queue.open(new, left)
+                        if new < rank:
+                            lower = True
+            if not bucket:
+                queue.close(rank)
+        tokens = np.array(ids, "<i4")
+        tokens = tokens[tokens != -1]
+        gaps, packed = np.flatnonzero(tokens == -2).tolist(), tokens.tobytes()
+        return [packed[4 * a + 4:4 * b] for a, b in zip(gaps, gaps[1:])]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text.  Short pre-tokens are remembered for later calls."""
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        split = list(map(self.split, texts))
+        new = list(set().union(*split).difference(self.known))
+        long = [piece for piece in new if len(piece) > CACHED_LENGTH]
+        coded = [piece.encode() for piece in new]
+        whole = {piece: self.ranks[code] for piece, code in zip(new, coded) if code in self.ranks}
+        self.known.update(zip(whole, (i.to_bytes(4, "little") for i in whole.values())))
+        parted = [(piece, code) for piece, code in zip(new, coded) if piece not in whole]
+        self.known.update(zip((piece for piece, _ in parted), self.merge([code for _, code in parted])))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<i4") for pieces in split]
+        for piece in long:
+            del self.known[piece]
         return out
 
-    def _piece(self, piece: str) -> bytes:
-        return np.array(self.merge(piece.encode()), "<i4").tobytes()
-
-    def _pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text.
-
-        No pre-token holds a single space after its start, so a text is cut
-        before those spaces first; repeated words then need no pattern match.
-        """
-        if SPACES.search(text):
-            return np.frombuffer(self._pieces(text), "<i4")
-        first, *words = text.split(" ")
-        return np.frombuffer(self._pieces(first) + b"".join(map(self.spaced.__getitem__, words)), "<i4")
-
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-# A space that more white space follows, where cutting before spaces could part a pre-token.
-SPACES = re.compile(" [\\s\x85\xa0]")
-
-
-class _Cache(dict):
-    """Results of ``function`` for short keys.  When full it starts anew, but keeps what the last filling still serves."""
-
-    def __init__(self, function, size: int):
-        super().__init__()
-        self.function, self.size, self.last = function, size, {}
-
-    def __missing__(self, key):
-        value = self.last.get(key)
-        if value is None:
-            value = self.function(key)
-        if len(key) <= CACHED_LENGTH:
-            if len(self) >= self.size:
-                self.last = dict(self)
-                self.clear()
-            self[key] = value
-        return value
+def batches(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts in lists of about ``BATCH_CHARACTERS`` characters, or one longer text."""
+    batch, size = [], 0
+    for text in texts:
+        if batch and size + len(text) > BATCH_CHARACTERS:
+            yield batch
+            batch, size = [], 0
+        batch.append(text)
+        size += len(text)
+    if batch:
+        yield batch
 
 
 def vocabulary(path: str) -> bytes:
@@ -167,12 +178,10 @@ def with_token_ids(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, parts = _codec(shared.value), []
-        ends = np.zeros(len(texts) + 1, np.int32)
-        for i, text in enumerate(texts):
-            parts.append(codec.encode(text.as_py() or ""))
-            ends[i + 1] = ends[i] + len(parts[-1])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
+        codec = _codec(shared.value)
+        ids = [row for batch in batches(text.as_py() or "" for text in texts) for row in codec.encode(batch)]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
     # Not marked deterministic, or Spark would encode anew for each column made from the ids.
     return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
@@ -184,8 +193,10 @@ def with_decoded(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        return pa.array([None if x is None else codec.decode(x) for x in (row.as_py() for row in ids)], pa.binary())
+        codec, ends = _codec(shared.value), ids.offsets.to_pylist()
+        values = ids.values.to_numpy(zero_copy_only=False).tolist()
+        return pa.array([codec.decode(values[a:b]) if known else None
+                         for a, b, known in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
 
     return docs.withColumn("decoded", decode("token_ids"))
 

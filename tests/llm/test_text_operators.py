@@ -27,10 +27,10 @@ def test_encoding_equals_tiktoken_and_decodes_back(ranks):
     pick = random.Random(1)
     parts = ["a", "the", " ", "  ", "\n", "'s", "12", "é", "中", "😀", "\x85", "\xa0", " ", "!!", "<|endoftext|>"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(3000)] + ["ab" * 3000, "a" * 999]
-    for text in texts:
-        ids = ours.encode(text).tolist()
-        assert ids == theirs.encode_ordinary(text)
-        assert ours.decode(ids) == text.encode()
+    for batch in byte_bpe.batches(texts):
+        for text, ids in zip(batch, ours.encode(batch), strict=True):
+            assert ids.tolist() == theirs.encode_ordinary(text)
+            assert ours.decode(ids.tolist()) == text.encode()
 
 
 def test_encoding_odd_rows(spark, ranks):
