@@ -24,7 +24,7 @@ from lending_rates.llm.common import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 CACHED_LENGTH = 48
 BATCH_CHARACTERS = 1 << 18
 # A byte that UTF-8 never holds, put between pre-tokens so that none merges with the next.
@@ -194,8 +194,8 @@ def with_decoded(docs: DataFrame, ranks: bytes) -> DataFrame:
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         codec, ends = _codec(shared.value), ids.offsets.to_pylist()
-        values = ids.values.to_numpy(zero_copy_only=False).tolist()
-        return pa.array([codec.decode(values[a:b]) if known else None
+        values = ids.values.to_numpy(zero_copy_only=False)
+        return pa.array([codec.decode(values[a:b].tolist()) if known else None
                          for a, b, known in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
 
     return docs.withColumn("decoded", decode("token_ids"))
