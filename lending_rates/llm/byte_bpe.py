@@ -79,6 +79,7 @@ class ByteBpe:
         self.tokens = {i: token for token, i in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.last: dict[str, bytes] = {}
         self.merged = {token: i for token, i in ranks.items() if GAP not in token}
         self.bytes = np.array([self.merged.get(bytes([b]), -2) for b in range(256)])
         self.pairs = np.full((256, 256), -1)
@@ -124,11 +125,17 @@ class ByteBpe:
         return [packed[4 * a + 4:4 * b] for a, b in zip(gaps, gaps[1:])]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text.  Short pre-tokens are remembered for later calls."""
+        """Token ids of each text.
+
+        Short pre-tokens are remembered for later calls.  When the memory is
+        full it starts anew, but takes over what the last filling still serves.
+        """
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+            self.known, self.last = {}, self.known
         split = list(map(self.split, texts))
-        new = list(set().union(*split).difference(self.known))
+        needed = set().union(*split).difference(self.known)
+        self.known.update((piece, self.last[piece]) for piece in needed.intersection(self.last))
+        new = list(needed.difference(self.last))
         long = [piece for piece in new if len(piece) > CACHED_LENGTH]
         coded = [piece.encode() for piece in new]
         whole = {piece: self.ranks[code] for piece, code in zip(new, coded) if code in self.ranks}
