@@ -65,8 +65,12 @@ def json_records(j: str) -> str:
 
 
 def json_array(j: str) -> str:
-    """A JSON array as ``array<string>`` of raw element text; NULL if not an array."""
-    return f"from_json({j}, 'array<string>')"
+    """A JSON array as ``array<string>`` of raw element text; NULL if not an array, or if more text follows it.
+
+    The text is parsed inside an outer array, which must then hold this one element.
+    """
+    outer = f"from_json(concat('[', {j}, ']'), 'array<array<string>>')"
+    return f"try_element_at(filter(array({outer}), a -> size(a) = 1), 1)[0]"
 
 
 def json_int(t: str) -> str:

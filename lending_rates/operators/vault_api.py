@@ -10,12 +10,12 @@ from lending_rates.operators.snapshots import fluid_vault_listings
 
 # Shape of one vault object; nested objects are flattened to '_'-joined names.
 VAULT_OBJECT = (
-    "array<struct<id:bigint,address:string,type:string,"
+    "struct<id:bigint,address:string,type:string,"
     "supplyToken:struct<token0:struct<address:string,decimals:bigint>>,"
     "borrowToken:struct<token0:struct<address:string,decimals:bigint>>,"
     "totalBorrow:string,borrowRate:struct<vault:struct<rate:bigint>>,"
     "limits:struct<withdrawable:string,borrowable:string>,"
-    "rewards:struct<rate:bigint,token:string>>>"
+    "rewards:struct<rate:bigint,token:string>>"
 )
 API_COLUMNS = [
     ("id", "id"), ("address", "address"), ("type", "type"),
@@ -33,6 +33,16 @@ def usable(responses: DataFrame) -> F.Column:
     return F.expr(f"status = 200 AND {json_array('body')} IS NOT NULL")
 
 
+def _objects(responses: DataFrame, shape: str) -> DataFrame:
+    """``(fetched_at, page, o)``: every object of the usable responses' arrays, parsed one by one.
+
+    Elements that are not objects are left out and cost no other element.
+    """
+    elements = responses.where("status = 200").selectExpr("fetched_at", "page", f"explode({json_array('body')}) AS text")
+    return elements.where("startswith(ltrim(text), '{')").selectExpr(
+        "fetched_at", "page", f"from_json(text, '{shape}') AS o")
+
+
 def rejected_responses(tables) -> DataFrame:
     """Failed or unparsable responses, set aside with a reason."""
     r = tables.vault_api_responses
@@ -42,10 +52,7 @@ def rejected_responses(tables) -> DataFrame:
 
 def fluid_api_rows(tables) -> DataFrame:
     """One stamped row per vault object of every usable response."""
-    r = tables.vault_api_responses
-    ok = r.filter(usable(r))
-    objs = ok.select("fetched_at", "page", F.explode(F.from_json("body", VAULT_OBJECT)).alias("o"))
-    return objs.select(
+    return _objects(tables.vault_api_responses, VAULT_OBJECT).select(
         *[F.col(f"o.{path}").alias(name) for name, path in API_COLUMNS],
         F.col("page"), F.unix_seconds("fetched_at").alias("ingest_timestamp"),
         F.col("fetched_at"))
@@ -82,12 +89,8 @@ def _flatten_entries(entries: str, depth: int, level: int = 0) -> str:
 
 def fluid_api_schema_drift(tables, max_depth: int = 8) -> DataFrame:
     """Every leaf field of the vault objects: first and last seen, presence and nulls."""
-    r = tables.vault_api_responses
-    # One parse turns each body into its objects as maps of raw field text;
-    # elements that are not objects have no fields to report.
-    objs = r.where("status = 200").selectExpr(
-        "fetched_at", "explode(from_json(body, 'array<map<string,string>>')) AS obj")
-    flat = _flatten_entries("map_entries(obj)", max_depth)
+    objs = _objects(tables.vault_api_responses, "map<string,string>")
+    flat = _flatten_entries("map_entries(o)", max_depth)
     leaves = objs.selectExpr("fetched_at", f"explode({flat}) AS e").selectExpr(
         "fetched_at", "e.key AS key", "e.value AS value")
     return leaves.groupBy(F.col("key").alias("field")).agg(

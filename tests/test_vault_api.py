@@ -48,3 +48,18 @@ def test_rejected_responses_are_set_aside(spark, odd_dir):
     assert rejected and all(r["status"] != 200 or r["reason"] == "not_an_array" for r in rejected)
     kept = vault_api.fluid_api_rows(t).select("fetched_at", "page").distinct().count()
     assert kept + len(rejected) == t.vault_api_responses.count()
+
+
+def test_one_bad_element_costs_no_other(spark, odd_dir):
+    """The bodies are made up for the test."""
+    bodies = ['[{"id": 2, "address": "0xa", "limits": {"borrowable": "1"}}, 5, null, {"id": 3}]', '[{"id": 4}] tail',
+              '[{"id": 5}], [{"id": 6}]', '{"id": 7}', '[]', '[{"id": 8}', "5", ""]
+    feed = spark.createDataFrame([(page, 200, body) for page, body in enumerate(bodies)],
+                                 "page int, status int, body string").selectExpr(
+        "timestamp_seconds(1735689600) AS fetched_at", "*")
+    t = Tables(spark, odd_dir).with_tables(vault_api_responses=feed)
+    rows = vault_api.fluid_api_rows(t).collect()
+    assert sorted((r.id, r.limits_borrowable) for r in rows) == [(2, "1"), (3, None)]
+    assert {r.field: r.objects for r in vault_api.fluid_api_schema_drift(t).collect()} == {
+        "id": 2, "address": 1, "limits_borrowable": 1}
+    assert {r.page for r in vault_api.rejected_responses(t).collect()} == {1, 2, 3, 5, 6, 7}
