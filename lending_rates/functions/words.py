@@ -56,21 +56,26 @@ def word_address(h: str, index: int) -> str:
             f"THEN concat('0x', lower(substr({word_text(h, index)}, 25, 40))) END")
 
 
+def _whole_json(j: str, kind: str) -> str:
+    """A JSON text as ``kind``; NULL if it is something else, or if more text follows it.
+
+    The text is parsed inside an outer array, which must then hold this one element.
+    """
+    outer = f"from_json(concat('[', {j}, ']'), 'array<{kind}>')"
+    return f"try_element_at(filter(array({outer}), a -> size(a) = 1), 1)[0]"
+
+
 def json_records(j: str) -> str:
     """A JSON array of positional records as ``array<array<string>>`` of raw JSON text.
 
     NULL when the text is not a JSON array of arrays.
     """
-    return f"from_json({j}, 'array<array<string>>')"
+    return _whole_json(j, "array<array<string>>")
 
 
 def json_array(j: str) -> str:
-    """A JSON array as ``array<string>`` of raw element text; NULL if not an array, or if more text follows it.
-
-    The text is parsed inside an outer array, which must then hold this one element.
-    """
-    outer = f"from_json(concat('[', {j}, ']'), 'array<array<string>>')"
-    return f"try_element_at(filter(array({outer}), a -> size(a) = 1), 1)[0]"
+    """A JSON array as ``array<string>`` of raw element text; NULL if not an array."""
+    return _whole_json(j, "array<string>")
 
 
 def json_int(t: str) -> str:
