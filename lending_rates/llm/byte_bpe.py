@@ -134,7 +134,7 @@ class ByteBpe:
             self.known, self.last = {}, self.known
         split = list(map(self.split, texts))
         needed = set().union(*split).difference(self.known)
-        self.known.update((piece, self.last[piece]) for piece in needed.intersection(self.last))
+        self.known.update((piece, self.last[piece]) for piece in needed if piece in self.last)
         new = list(needed.difference(self.last))
         long = [piece for piece in new if len(piece) > CACHED_LENGTH]
         coded = [piece.encode() for piece in new]
