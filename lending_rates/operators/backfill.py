@@ -52,9 +52,9 @@ def dolomite_pending(tables, start: dt.datetime = DEFAULT_START) -> DataFrame:
     return pending_blocks(tables, tables.dolomite_raw, "block", start, hour_of_qualifying=True)
 
 
-def fluid_pending(tables, start: dt.datetime = FLUID_START) -> DataFrame:
-    """The vault table alone decides which Fluid blocks are done."""
-    return pending_blocks(tables, tables.fluid_vault_raw, "block", start, strict=True,
+def fluid_pending(tables, start: dt.datetime = FLUID_START, done: DataFrame | None = None) -> DataFrame:
+    """The vault table alone decides which Fluid blocks are done, unless ``done`` lists them."""
+    return pending_blocks(tables, tables.fluid_vault_raw if done is None else done, "block", start, strict=True,
                           hour_of_qualifying=True)
 
 

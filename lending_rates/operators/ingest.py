@@ -63,11 +63,26 @@ def silo_ingest_rows(tables, reg: Registry | None = None,
     return conform(done, "silo_raw")
 
 
-def fluid_ingest_rows(tables, reg: Registry | None = None,
-                      start: dt.datetime = backfill.FLUID_START) -> tuple[DataFrame, DataFrame]:
-    """(lending-token rows, vault rows) for pending Fluid blocks, each table judged on its own."""
-    pending = backfill.fluid_pending(tables, start)
-    vaults = snapshots.fluid_vault_snapshot(tables, blocks=pending)
+def _absent_vaults(tables, pending: DataFrame) -> DataFrame:
+    """Vault rows of ``pending`` blocks beyond those that the raw table has of the same vault and block."""
+    read = tables.call_results.select("block").distinct()
+    have = tables.fluid_vault_raw.join(read, "block", "left_semi").groupBy("block", "vault").agg(
+        F.count(F.lit(1)).alias("_have"))
+    nth = F.row_number().over(Window.partitionBy("block", "vault").orderBy("_page", "_pos"))
+    listed = snapshots.fluid_vault_listings(tables, pending).withColumn("_nth", nth)
+    return conform(listed.join(have, ["block", "vault"], "left").where("_nth > coalesce(_have, 0)"), "fluid_vault_raw")
+
+
+def fluid_ingest_rows(tables, reg: Registry | None = None, start: dt.datetime = backfill.FLUID_START,
+                      done: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(lending-token rows, vault rows) for pending Fluid blocks, each table judged on its own.
+
+    Blocks in the vault table are done.  Where reads of a block can arrive after its
+    first vault rows were written, ``done`` lists the finished blocks instead, and
+    the others get the rows that each table lacks.
+    """
+    pending = backfill.fluid_pending(tables, start, done)
+    vaults = snapshots.fluid_vault_snapshot(tables, blocks=pending) if done is None else _absent_vaults(tables, pending)
     have_tokens = tables.fluid_ftoken_raw.select("block").filter(F.col("block").isNotNull()).distinct()
     token_blocks = pending.join(have_tokens, "block", "left_anti")
     tokens = snapshots.fluid_ftoken_snapshot(tables, blocks=token_blocks)

@@ -6,8 +6,11 @@ protocol's ingest over all landed attempts of the blocks the batch touched —
 so a block whose reads arrive over several batches is written once, when it
 becomes complete, and a failed block stays pending until a later success.
 Pending work is always computed against the raw tables being appended to,
-so a replayed batch appends nothing twice.  Each batch reports the rows it
-wrote per raw table and block.
+so a replayed batch appends nothing twice.  Fluid's token list and vault pages
+are written as each arrives, so its finished blocks are those of the vault table
+before the stream first ran; the others get what each table still lacks.  The
+number of pages is not known beforehand: pages written before another page of
+the block fails stay written.  The result has the rows written per raw table and block.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from lending_rates.operators import ingest
 from lending_rates.sources.sinks import append_rows
 from lending_rates.sources.tables import Tables, spark_schema
-from lending_rates.streaming.epochs import land, read_all, read_landed, write_epoch
+from lending_rates.streaming.epochs import epochs, land, read_all, read_landed, write_epoch
 
 REPORT_SCHEMA = "table_name string, block bigint, rows_written bigint"
 
@@ -30,7 +33,8 @@ SINGLE_TABLE_INGESTS = (
 )
 
 
-def ingest_batch(spark: SparkSession, static_root: str, target_root: str, calls: DataFrame) -> DataFrame:
+def ingest_batch(spark: SparkSession, static_root: str, target_root: str, calls: DataFrame,
+                 fluid_done: DataFrame) -> DataFrame:
     """Run the five ingests over ``calls`` against the raw tables in ``target_root``."""
     target = Tables(spark, target_root)
     raw = {n: target.read(n) for n in ("aave_raw", "compound_raw", "dolomite_raw", "silo_raw",
@@ -40,7 +44,7 @@ def ingest_batch(spark: SparkSession, static_root: str, target_root: str, calls:
     for table, rows_fn, col in SINGLE_TABLE_INGESTS:
         wrote = append_rows(rows_fn(t), target_root, table)
         reports.append(ingest.rows_written(wrote, table, col))
-    tokens, vaults = ingest.fluid_ingest_rows(t)
+    tokens, vaults = ingest.fluid_ingest_rows(t, done=fluid_done)
     reports.append(ingest.rows_written(append_rows(tokens, target_root, "fluid_ftoken_raw"), "fluid_ftoken_raw"))
     reports.append(ingest.rows_written(append_rows(vaults, target_root, "fluid_vault_raw"), "fluid_vault_raw"))
     out = reports[0]
@@ -49,6 +53,16 @@ def ingest_batch(spark: SparkSession, static_root: str, target_root: str, calls:
     return out
 
 
+def _fluid_done(spark: SparkSession, target_root: str, state: str) -> DataFrame:
+    """Blocks that the vault table had before the stream first ran, kept in ``state`` for restarts."""
+    folder = f"{state}/fluid_done"
+    if not epochs(spark, folder):
+        # Appending suits a start that stopped halfway: repeated blocks change nothing.
+        blocks = Tables(spark, target_root).fluid_vault_raw.select("block").distinct()
+        blocks.write.mode("append").parquet(f"{folder}/epoch=0")
+    return read_all(spark, folder, "block bigint")
+
+
 def run_ingest_stream(spark: SparkSession, static_root: str, calls_folder: str, target_root: str, state: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every landed call file and return the rows written per table and block."""
@@ -56,17 +70,19 @@ def run_ingest_stream(spark: SparkSession, static_root: str, calls_folder: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(calls_folder)
+    fluid_done = _fluid_done(spark, target_root, state)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         ranges = land(batch, f"{state}/landed_calls", epoch_id, "block")
         touched = batch.select("block").distinct()
         landed = read_landed(spark, f"{state}/landed_calls", spark_schema("call_results"), ranges)
         calls = landed.join(touched, "block", "left_semi")
-        report = ingest_batch(spark, static_root, target_root, calls)
+        report = ingest_batch(spark, static_root, target_root, calls, fluid_done)
         write_epoch(report, f"{state}/reports", epoch_id)
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_all(spark, f"{state}/reports", REPORT_SCHEMA).where(F.col("rows_written") > 0)
+    return read_all(spark, f"{state}/reports", REPORT_SCHEMA).groupBy("table_name", "block").agg(
+        F.sum("rows_written").alias("rows_written"))

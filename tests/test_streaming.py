@@ -64,6 +64,26 @@ def test_ingest_stream_writes_each_block_once(spark, sf_small, folder):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_ingest_stream_completes_fluid_blocks_read_over_several_batches(spark, sf_small, folder):
+    fluid = Tables(spark, sf_small).call_results.where("method IN ('getFTokensEntireData', 'getVaultsEntireData')")
+    # Made up for the test: a second vault page that repeats the first.
+    second = fluid.where("method = 'getVaultsEntireData'").withColumn("args", F.lit("1"))
+    calls = fluid.unionByName(second)
+    landing, target, once = f"{folder}/calls", f"{folder}/raw", f"{folder}/raw-batch"
+    for root in (target, once):
+        _copy_raw(spark, sf_small, root)
+    land(calls, landing, ["args = '0'"])
+    run_ingest_stream(spark, sf_small, landing, target, f"{folder}/state")
+    land(calls, landing, ["args = '1'", "method = 'getFTokensEntireData'"])
+    streamed = run_ingest_stream(spark, sf_small, landing, target, f"{folder}/state", max_files_per_trigger=1)
+    expected = ingest.run_fluid_ingest(Tables(spark, sf_small).with_tables(call_results=calls), once)
+    assert {r.table_name for r in expected.collect()} == {"fluid_ftoken_raw", "fluid_vault_raw"}
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+    for name in ("fluid_ftoken_raw", "fluid_vault_raw"):
+        a, b = Tables(spark, target).read(name), Tables(spark, once).read(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_rate_index_stream_updates_old_hours(spark, sf_small, folder):
     t = Tables(spark, sf_small)
     landing = {}
