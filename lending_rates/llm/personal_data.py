@@ -42,7 +42,9 @@ DISGUISE = re.compile(
     rf"|(?<![a-z])(?P<plus>plus)\s+(?=[0-9]|(?:{NUMBER})(?![a-z]))"
     rf"|(?<![a-z])(?P<digit>{NUMBER})(?![a-z])", re.IGNORECASE)
 SIGNS = {"at": "@", "bare_at": "@", "dot": ".", "bare_dot": ".", "plus": "+"}
-HINT = re.compile(rf"[(\[{{<]\s*(?:at|@|dot|\.)\s*[)\]}}>]|\bdot\b|(?<![a-z])(?:{NUMBER})(?![a-z])", re.IGNORECASE)
+# Found wherever DISGUISE is, but faster.
+HINT = re.compile(rf"[(\[{{<]\s*(?:at|@|dot|\.)\s*[)\]}}>]|\bdot\b|(?<![a-z])(?:plus\s+[0-9]|(?:{NUMBER})(?![a-z]))",
+                  re.IGNORECASE)
 UNUSUAL = re.compile("[­Ͱ-ԯ٠-٩۰-۹०-९​-‏‐-―⁠﻿＀-～]")
 
 

@@ -70,6 +70,7 @@ def test_token_counts_odd_rows(spark):
     ("jo (at) mail [dot] example [dot] com", ["email:0:36"]),
     ("jo at example dot com", ["email:0:21"]),
     ("plus one five five five 0123 4567", ["phone:0:33"]),
+    ("call plus 49 171 2345678", ["phone:5:24"]),
     ("look at noon dot then", []),
     ("card 4532 0151 1283 0366, not 4532 0151 1283 0367", ["card:5:24"]),
     ("10.0.0.1 and 10.0.0.256", ["ip:0:8"]),
@@ -79,6 +80,14 @@ def test_personal_data(text, found):
     assert [":".join(map(str, s)) for s in personal_data.all_spans(text)[1]] == found
 
 
+def test_no_disguise_is_skipped():
+    pick = random.Random(6)
+    parts = [" ", "  ", "\n", "at", "dot", "plus", "(", "]", "@", ".", "-", "4", "one", "Nine", "x", "com", "_"]
+    for _ in range(20_000):
+        text = "".join(pick.choices(parts, k=8))
+        assert personal_data.HINT.search(text) or not personal_data.DISGUISE.search(text)
+
+
 def test_personal_data_odd_rows(spark):
     rows = personal_data.with_personal_data(spark.createDataFrame(ODD, SCHEMA)).collect()
     assert len(rows) == len(ODD) and not any(r.found for r in rows)
