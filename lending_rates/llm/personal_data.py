@@ -28,8 +28,8 @@ NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 
 # Letters of other scripts that look like Latin ones, each above its likeness.
 LOOK_ALIKES = str.maketrans(
-    "АВЕЅІЈКМНОРСТХаеіјорсухѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧαοιν",
-    "ABESIJKMHOPCTXaeijopcyxsdqwABEZHIKMNOPTYXaoiv")
+    "АВЕЅІЈКМНОРСТХаеіјорсухѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧαοινıİ",
+    "ABESIJKMHOPCTXaeijopcyxsdqwABEZHIKMNOPTYXaoiviI")
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
           "eight": "8", "nine": "9"}
 NUMBER = "|".join(DIGITS)
@@ -45,7 +45,6 @@ SIGNS = {"at": "@", "bare_at": "@", "dot": ".", "bare_dot": ".", "plus": "+"}
 # Found wherever DISGUISE is, but faster.
 HINT = re.compile(rf"[(\[{{<]\s*(?:at|@|dot|\.)\s*[)\]}}>]|\bdot\b|(?<![a-z])(?:plus\s+[0-9]|(?:{NUMBER})(?![a-z]))",
                   re.IGNORECASE)
-UNUSUAL = re.compile("[­Ͱ-ԯ٠-٩۰-۹०-९​-‏‐-―⁠﻿＀-～]")
 
 
 def luhn(digits: str) -> bool:
@@ -97,16 +96,22 @@ def _usual(char: str) -> str:
     return plain if len(plain) == 1 else char
 
 
+class _Usual(dict):
+    """A table for ``str.translate`` that works out each character once."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = _usual(chr(code))
+        return self[code]
+
+
+USUAL = _Usual({code: chr(code) for code in range(128)})
+
+
 def normalise(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and for each of its characters where its source starts and ends."""
-    chars, starts, ends = [], [], []
-    for i, char in enumerate(text):
-        char = _usual(char) if UNUSUAL.match(char) else char
-        if char:
-            chars.append(char)
-            starts.append(i)
-            ends.append(i + 1)
-    plain, done = "".join(chars), 0
+    starts = [i for i, char in enumerate(text) if USUAL[ord(char)]]
+    ends = [i + 1 for i in starts]
+    plain, done = text.translate(USUAL), 0
     out, out_starts, out_ends = [], [], []
     for m in DISGUISE.finditer(plain):
         out += [plain[done:m.start()], SIGNS.get(m.lastgroup) or DIGITS[m[0].lower()]]
@@ -123,7 +128,7 @@ def all_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, in
     white space: digits spelled after a phone number are not part of it.
     """
     plain = plain_spans(text)
-    if not (HINT.search(text) or UNUSUAL.search(text)):
+    if not HINT.search(text) and (text.isascii() or text.translate(USUAL) == text):
         return plain, plain
     normal, starts, ends = normalise(text)
     found = list(plain)
