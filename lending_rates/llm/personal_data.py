@@ -33,11 +33,13 @@ LOOK_ALIKES = str.maketrans(
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
           "eight": "8", "nine": "9"}
 NUMBER = "|".join(DIGITS)
+# Words that go on after a full stop read aloud; none of them is a top-level domain.
+NO_ENDING = "and|but|the|then|there|these|they|this|that|those|when|where|which|while|what|after|before|because"
 # Written-out signs: bracketed anywhere, bare words only inside what reads as an address or a number.
 DISGUISE = re.compile(
     r"\s*[(\[{<]\s*(?P<at>at|@)\s*[)\]}>]\s*|\s*[(\[{<]\s*(?P<dot>dot|\.)\s*[)\]}>]\s*"
     r"|(?<=[a-z0-9_%+-])\s+(?P<bare_at>at)\s+(?=[a-z0-9-]+(?:(?:\.|\s+dot\s+)[a-z0-9-]+)*?"
-    r"\s+dot\s+(?:com|org|net|edu|gov|info|[a-z]{2})(?![a-z0-9]))"
+    rf"\s+dot\s+(?!(?:{NO_ENDING})(?![a-z0-9]))[a-z]{{2,}}+(?![a-z0-9]))"
     r"|(?<=[a-z0-9-])\s+(?P<bare_dot>dot)\s+(?=[a-z0-9-])"
     rf"|(?<![a-z])(?P<plus>plus)\s+(?=[0-9]|(?:{NUMBER})(?![a-z]))"
     rf"|(?<![a-z])(?P<digit>{NUMBER})(?![a-z])", re.IGNORECASE)

@@ -73,6 +73,8 @@ def test_token_counts_odd_rows(spark):
     ("call plus 49 171 2345678", ["phone:5:24"]),
     ("𝐣𝐨@𝐞𝐱.𝐜𝐨𝐦", ["email:0:9"]),
     ("১০.০.০.১ and ๑๐.๐.๐.๒", ["ip:0:8", "ip:13:21"]),
+    ("jo at example dot dev", ["email:0:21"]),
+    ("jo at mail dot example dot online", ["email:0:33"]),
     ("plus one fıve five five 0123 4567", ["phone:0:33"]),
     ("look at noon dot then", []),
     ("card 4532 0151 1283 0366, not 4532 0151 1283 0367", ["card:5:24"]),
