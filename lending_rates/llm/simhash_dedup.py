@@ -45,13 +45,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * count > total, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)``; ``bits`` holds the fingerprint as a signed 64-bit integer."""
+def _bits(shingle_words: int):
     @F.pandas_udf("long")
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return bits
+
+
+def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``(doc_id, bits)``; ``bits`` holds the fingerprint as a signed 64-bit integer."""
+    return docs.select("doc_id", _bits(shingle_words)("text").alias("bits"))
 
 
 def _tile(bits: str):
@@ -103,25 +107,49 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, tile_rows: int = TIL
             .mapInArrow(compare, "a long, b long"))
 
 
+def _members(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, bits, component_id, kept)`` for every document.
+
+    Equal fingerprints share one comparison.  Fingerprints are linked, not
+    doc_ids, so that a doc_id with several texts joins nothing.
+    """
+    prints = saved(with_fingerprints(docs, shingle_words))
+    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")))
+    linked = connected_components(near_links(distinct.selectExpr("bits AS id", "bits"), max_bits))
+    named = saved(distinct.join(linked.withColumnRenamed("id", "bits"), "bits", "left")
+                  .selectExpr("bits", "doc_id", "coalesce(component_id, bits) AS component"))
+    first = named.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, bits)) AS first"))
+    named = named.join(first, "component").select("bits", "first")
+    return prints.join(named, "bits").selectExpr(
+        "doc_id", "bits", "first.doc_id AS component_id", "doc_id <=> first.doc_id AND bits = first.bits AS kept")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: the smallest doc_id that links of near fingerprints reach.
 
-    Null and empty texts have fingerprint 0, which links like any other.  Equal
-    fingerprints share one representative, so repeated texts cost one
-    comparison.  Rows without doc_id belong to their fingerprint's component, but name none.
+    Null and empty texts have fingerprint 0, which links like any other.  Rows
+    without doc_id link too, but name no component.
     """
-    prints = saved(with_fingerprints(docs, shingle_words))
-    distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("id")).where("id IS NOT NULL"))
-    components = connected_components(near_links(distinct, max_bits))
-    named = distinct.join(components, "id", "left").selectExpr("bits", "coalesce(component_id, id) AS component_id")
-    return prints.join(named, "bits", "left").selectExpr(
+    return _members(docs, shingle_words, max_bits).selectExpr(
         "doc_id", "lower(lpad(hex(bits), 16, '0')) AS fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates: one with the smallest doc_id.
+
+    This also holds where rows repeat a doc_id or have none; only these are told apart by their fingerprints.
+    """
+    rows = saved(_members(docs, shingle_words, max_bits))
+    unclear = saved(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    dropped = rows.where("NOT kept").select("doc_id").union(unclear).where("doc_id IS NOT NULL").distinct()
+    left = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").select(docs.columns)
+    if unclear.isEmpty():
+        return left
+    kept = rows.where("kept").selectExpr("doc_id AS _id", "bits AS _kept_bits")
+    again = (docs.join(unclear.selectExpr("doc_id AS _id"), F.expr("doc_id <=> _id"), "left_semi")
+             .withColumn("_bits", _bits(shingle_words)("text"))
+             .join(kept, F.expr("doc_id <=> _id AND _bits = _kept_bits"), "left_semi"))
+    return left.union(again.dropDuplicates(["doc_id", "_bits"]).select(docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

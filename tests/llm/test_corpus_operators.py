@@ -55,6 +55,17 @@ def test_near_duplicate_texts_equal_brute_force(spark):
     assert simhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_drop_by_text_where_doc_ids_repeat_or_lack(spark):
+    rows = [(1, "red fox"), (7, "RED fox"), (7, "blue whale sings"), (8, "Blue whale sings"), (9, "nine lives"),
+            (None, "green tea"), (None, "GREEN tea"), (None, "Nine lives"), (5, "old oak"), (5, "OLD oak")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash_dedup.drop_near_duplicates(docs).collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in kept) == Counter(
+        [(1, "red fox"), (7, "blue whale sings"), (9, "nine lives"), (None, "green tea"), (5, "old oak")])
+    found = {(r.doc_id, r.component_id) for r in simhash_dedup.near_duplicates(docs).collect()}
+    assert found == {(1, 1), (7, 1), (7, 7), (8, 7), (9, 9), (None, None), (None, 9), (5, 5)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((12, 20))
