@@ -127,9 +127,10 @@ def learn(docs: DataFrame) -> ByteNetwork | None:
             .select("lang", F.substring("text", place.cast("int") + 1, F.lit(WINDOW)).alias("passage")).collect())
     network = ByteNetwork(sorted(lang for lang, _ in sizes))
     rows = [(lang, network.windows(passage)[0]) for lang, passage in sorted(rows) if has_letter(passage)]
-    if rows:
-        number = {lang: i for i, lang in enumerate(network.languages)}
-        network.train(np.stack([w for _, w in rows]), np.array([number[lang] for lang, _ in rows]))
+    if not rows:
+        return None
+    number = {lang: i for i, lang in enumerate(network.languages)}
+    network.train(np.stack([w for _, w in rows]), np.array([number[lang] for lang, _ in rows]))
     return network
 
 
@@ -154,8 +155,14 @@ def language_of(text: str, network: ByteNetwork | None):
 
 
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without those whose language cannot be told: no letters, or no language reaches ``min_score``."""
-    return docs.where(language_of("text", learn(docs))["score"] >= min_score)
+    """``docs`` without those whose language cannot be told: no letters, or no language reaches ``min_score``.
+
+    Where no labelled text teaches any language, every text with a letter stays.
+    """
+    network = learn(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of("text", network)["score"] >= min_score)
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:

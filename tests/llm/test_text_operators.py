@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from lending_rates.llm import byte_bpe, language_id, personal_data, token_counts, toxicity
 
@@ -128,3 +129,5 @@ def test_language_is_learnt_and_texts_without_letters_are_undetermined(spark):
     assert all(rows[i].found.lang == "und" for i in (900, 901, 902))
     assert language_id.keep_identified(frame).count() == 300
     assert language_id.learn(frame.limit(0)) is None
+    unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.keep_identified(unlabelled).count() == 300
