@@ -24,7 +24,8 @@ WINDOW = 256
 WINDOWS_AT_ONCE = 64
 TEXTS_PER_LANGUAGE = 400
 WINDOWS_PER_TEXT = 4
-MAX_LANGUAGES = 200
+LEAST_TEXTS_PER_LANGUAGE = 10
+TEXTS = 80_000
 MIN_SCORE = 0.3
 
 
@@ -113,16 +114,19 @@ def learn(docs: DataFrame) -> ByteNetwork | None:
     """Train on windows of labelled documents that are not held out.
 
     About ``TEXTS_PER_LANGUAGE`` texts of each language are drawn by a hash of the
-    doc_id, and ``WINDOWS_PER_TEXT`` windows from anywhere in each.  Of more than
-    ``MAX_LANGUAGES`` languages the most frequent are learnt.  None without labelled texts.
+    doc_id, and ``WINDOWS_PER_TEXT`` windows from anywhere in each.  Every language is
+    learnt; where there are many, each has fewer texts, so that about ``TEXTS`` are
+    drawn in all.  None without labelled texts that have letters.
     """
     labelled = docs.where(~held_out()).where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = (labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return None
-    share = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, TEXTS_PER_LANGUAGE / n)))
+    texts = max(LEAST_TEXTS_PER_LANGUAGE, min(TEXTS_PER_LANGUAGE, TEXTS // len(sizes)))
+    shares = docs.sparkSession.createDataFrame([(lang, texts / n) for lang, n in sizes], "lang string, share double")
     place = F.floor(unit_hash("doc_id", "part") * F.greatest(F.length("text") - WINDOW + 1, F.lit(1)))
-    rows = (labelled.where(unit_hash("doc_id") < share[F.col("lang")]).select("doc_id", "lang", "text")
+    rows = (labelled.join(F.broadcast(shares), "lang").where(unit_hash("doc_id") < F.col("share"))
+            .select("doc_id", "lang", "text")
             .withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(WINDOWS_PER_TEXT))))
             .select("lang", F.substring("text", place.cast("int") + 1, F.lit(WINDOW)).alias("passage")).collect())
     network = ByteNetwork(sorted(lang for lang, _ in sizes))

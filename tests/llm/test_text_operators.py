@@ -117,6 +117,12 @@ def test_toxicity_learns_from_confirmed_and_unlabelled_texts(spark):
     assert toxicity.learn(frame, spark.createDataFrame([], "doc_id long, toxic int"))[0] == {}
 
 
+def test_every_language_is_learnt(spark):
+    docs = [(i, f"text {i}", f"l{i % 230}") for i in range(2300)]
+    network = language_id.learn(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+    assert len(network.languages) == 230
+
+
 def test_language_is_learnt_and_texts_without_letters_are_undetermined(spark):
     pick = random.Random(5)
     words = {"aa": ["blor", "krat", "vix"], "bb": ["éni", "ouma", "sele"]}
