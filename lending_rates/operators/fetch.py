@@ -9,6 +9,7 @@ once.  Every attempt, failed or not, becomes a row with its own
 Reads are pinned to a block, so a task that Spark re-runs reads the same
 values again.  Compound's rate reads depend on the utilization read of the
 same block, so they are requested in a second round built from the first.
+Vault pages follow one another in further rounds until one is empty.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lending_rates.functions.words import json_records
 from lending_rates.operators import backfill, snapshots
 from lending_rates.sources.registry import Registry, registry, sql_literal
 from lending_rates.sources.sinks import stage
@@ -125,12 +127,25 @@ def rate_requests_from(attempts: DataFrame, tables, reg: Registry) -> DataFrame:
     return snapshots.compound_rate_requests(tables.with_tables(call_results=attempts), reg)
 
 
+def further_requests(attempts: DataFrame, tables, reg: Registry) -> DataFrame:
+    """Requests that follow from a round's attempts: Compound's rates, and the page after each vault page with records."""
+    read = attempts.where("method = 'getVaultsEntireData' AND error IS NULL")
+    pages = read.where(f"size({json_records('result_json')}) > 0").selectExpr(
+        "block", "contract", "method", "CAST(CAST(args AS BIGINT) + 1 AS STRING) AS args")
+    return rate_requests_from(attempts, tables, reg).unionByName(pages.distinct())
+
+
 def fetch_calls(tables, transport_factory: Callable[[], Transport], reg: Registry | None = None,
                 requests: DataFrame | None = None, **options) -> DataFrame:
-    """Both rounds of reads for all pending work; returns every attempt."""
+    """All rounds of reads for all pending work; returns every attempt.
+
+    Vault pages are read until one comes back empty, so the transport has to
+    answer a page past the last one with an empty list.
+    """
     reg = reg or registry(tables)
     first_round = requests if requests is not None else call_requests(tables, reg)
-    first = stage(fetch(first_round, transport_factory, **options), "fetch/first_round")
-    second_requests = rate_requests_from(first, tables, reg)
-    second = fetch(second_requests, transport_factory, **options)
-    return first.unionByName(stage(second, "fetch/second_round"))
+    out = attempts = stage(fetch(first_round, transport_factory, **options), "fetch/round")
+    while not (further := further_requests(attempts, tables, reg)).isEmpty():
+        attempts = stage(fetch(further, transport_factory, **options), "fetch/round")
+        out = out.unionByName(attempts)
+    return out

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from lending_rates import Tables
 from lending_rates.operators import fetch
 
+from tests.fixtures import base_folder
+
 
 def fixed_clock():
     return dt.datetime(2025, 1, 1)
@@ -35,6 +38,21 @@ def test_attempts_and_retries(spark):
     assert all(int(r["result_hex"], 16) == r["block"] for r in ok)
 
 
+def test_reads_vault_pages_until_one_is_empty(spark, folder):
+    class Paged:
+        """Made-up node for the test: block 1 has three vault pages, block 2 has one."""
+
+        def call(self, request):
+            last = {1: 2, 2: 0}[request["block"]]
+            return None, '[["0xA"]]' if int(request["args"]) <= last else "[]"
+
+    base_folder(spark, folder)
+    requests = spark.createDataFrame([(b, "0xC", "getVaultsEntireData", "0") for b in (1, 2)],
+                                     "block bigint, contract string, method string, args string")
+    rows = fetch.fetch_calls(Tables(spark, folder), Paged, requests=requests, concurrency=2).collect()
+    assert sorted((r["block"], r["args"]) for r in rows) == [(1, "0"), (1, "1"), (1, "2"), (1, "3"), (2, "0"), (2, "1")]
+
+
 def test_gives_up_after_max_retries(spark):
     class Down:
         def call(self, request):
