@@ -84,6 +84,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, *_ in odd)
 
 
+def test_vectors_at_the_limit_link(spark):
+    exact = [[1, 0, 0, 0], [49, 7, 7, 1], [49, 1, 7, 7], [49, -7, 7, 1], [0, 1, 0, 0], [7, 49, 1, 7], [7, 49, 7, -1]]
+    below = [[0, 0, 1, 0], [7, 7, 48.999999, 1]]
+    rows = [(i, 1, [float(x) * scale for x in v]) for scale, base in ((1.0, 0), (3.0, 100), (2.0 ** 600, 200))
+            for i, v in enumerate(exact + below, base)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(vectors).collect()}
+    x = np.array([exact + below][0])
+    dots = x @ x.T
+    near = dots / np.sqrt(np.outer(np.diag(dots), np.diag(dots))) >= 0.98
+    assert near[0, 1:4].all() and near[4, 5:7].all() and not near[7, 8]
+    assert all(found[base + i].n_links == 3 * near[i].sum() - 1 for base in (0, 100, 200) for i in range(len(x)))
+
+
 def test_mix_reaches_its_weights_and_repeats(spark):
     docs = spark.range(8000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'small', 'large') AS source", "'mine' AS copy")
     weights = spark.createDataFrame([("small", 1.0), ("large", 1.0)], "source string, weight double")
