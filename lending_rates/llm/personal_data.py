@@ -37,7 +37,7 @@ NUMBER = "|".join(DIGITS)
 NO_ENDING = "and|but|the|then|there|these|they|this|that|those|when|where|which|while|what|after|before|because"
 # Written-out signs: bracketed anywhere, bare words only inside what reads as an address or a number.
 DISGUISE = re.compile(
-    r"\s*[(\[{<]\s*(?P<at>at|@)\s*[)\]}>]\s*|\s*[(\[{<]\s*(?P<dot>dot|\.)\s*[)\]}>]\s*"
+    r"[(\[{<]\s*(?P<at>at|@)\s*[)\]}>]\s*|[(\[{<]\s*(?P<dot>dot|\.)\s*[)\]}>]\s*"
     r"|(?<=[a-z0-9_%+-])\s+(?P<bare_at>at)\s+(?=[a-z0-9-]+(?:(?:\.|\s+dot\s+)[a-z0-9-]+)*?"
     rf"\s+dot\s+(?!(?:{NO_ENDING})(?![a-z0-9]))[a-z]{{2,}}+(?![a-z0-9]))"
     r"|(?<=[a-z0-9-])\s+(?P<bare_dot>dot)\s+(?=[a-z0-9-])"
@@ -116,9 +116,13 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     plain, done = text.translate(USUAL), 0
     out, out_starts, out_ends = [], [], []
     for m in DISGUISE.finditer(plain):
-        out += [plain[done:m.start()], SIGNS.get(m.lastgroup) or DIGITS[m[0].lower()]]
-        out_starts += [*starts[done:m.start()], starts[m.start()]]
-        out_ends += [*ends[done:m.start()], ends[m.end() - 1]]
+        start = m.start()
+        # A bracketed sign takes the white space before it along.
+        while m.lastgroup in ("at", "dot") and start > done and plain[start - 1].isspace():
+            start -= 1
+        out += [plain[done:start], SIGNS.get(m.lastgroup) or DIGITS[m[0].lower()]]
+        out_starts += [*starts[done:start], starts[start]]
+        out_ends += [*ends[done:start], ends[m.end() - 1]]
         done = m.end()
     return "".join([*out, plain[done:]]), out_starts + starts[done:], out_ends + ends[done:]
 

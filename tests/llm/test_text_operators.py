@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -86,6 +87,15 @@ def test_personal_data(text, found):
     assert [":".join(map(str, s)) for s in personal_data.all_spans(text)[1]] == found
 
 
+def test_long_white_space_takes_linear_time():
+    start = time.perf_counter()
+    for text in ("one" + " " * 1_000_000, "one" + " \n" * 500_000 + "(at) x.com", "( " * 300_000 + "one"):
+        personal_data.all_spans(text)
+    assert time.perf_counter() - start < 10
+    text = "jo" + " " * 9 + "( at )  x.com"
+    assert personal_data.all_spans(text)[1] == [("email", 0, len(text))]
+
+
 def test_no_disguise_is_skipped():
     pick = random.Random(6)
     parts = [" ", "  ", "\n", "at", "dot", "plus", "(", "]", "@", ".", "-", "4", "one", "Nine", "x", "com", "_"]
