@@ -27,6 +27,7 @@ WINDOWS_PER_TEXT = 4
 LEAST_TEXTS_PER_LANGUAGE = 10
 TEXTS = 80_000
 MIN_SCORE = 0.3
+ABOVE_CHANCE = 1.2
 
 
 class ByteNetwork:
@@ -118,7 +119,7 @@ def learn(docs: DataFrame) -> ByteNetwork | None:
     learnt; where there are many, each has fewer texts, so that about ``TEXTS`` are
     drawn in all.  None without labelled texts that have letters.
     """
-    labelled = docs.where(~held_out()).where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = docs.select("doc_id", "lang", "text").where(~held_out()).where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return None
@@ -161,12 +162,14 @@ def language_of(text: str, network: ByteNetwork | None):
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without those whose language cannot be told: no letters, or no language reaches ``min_score``.
 
+    Where many languages share the probability, it is enough to be ``ABOVE_CHANCE`` times as likely as by guessing.
     Where no labelled text teaches any language, every text with a letter stays.
     """
     network = learn(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of("text", network)["score"] >= min_score)
+    least = min(min_score, ABOVE_CHANCE / len(network.languages))
+    return docs.where(language_of("text", network)["score"] >= least)
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:
