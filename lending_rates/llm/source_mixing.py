@@ -44,10 +44,11 @@ def poisson_steps(rates: DataFrame) -> DataFrame:
             .groupBy("source").agg(F.array_sort(F.collect_list("upto")).alias("steps")))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, rows: float | None = None, seed: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, rows: float | None = None, seed: int = 1,
+                copy: str = "copy") -> DataFrame:
     """``docs`` in random order with the copies that bring its sources to ``weights(source, weight)``.
 
-    The column ``copy`` counts a document's copies from 1 and replaces one of that name.  Documents whose draw is 0 are absent.
+    The column named by ``copy`` counts a document's copies from 1 and replaces one of that name.  Documents whose draw is 0 are absent.
     Null is a source like any other.  The same seed gives the same mix; rows that repeat
     a doc_id draw the same number of copies.
     """
@@ -58,9 +59,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, rows: float | None = None,
     draw = unit_hash("doc_id", seed=seed)
     copies = F.expr("sequence(1, size(_mix_steps))")
     wanted = F.filter(copies, lambda k: F.element_at("_mix_steps", k) <= draw)
-    order = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
+    order = F.xxhash64("doc_id", copy, F.lit(seed + 1))
     return (docs.join(steps, F.col("source").eqNullSafe(F.col("_mix_source")))
-            .select(*(c for c in docs.columns if c != "copy"), F.explode(wanted).alias("copy"))
+            .select(*(c for c in docs.columns if c != copy), F.explode(wanted).alias(copy))
             .repartition(order).sortWithinPartitions(order))
 
 
