@@ -32,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replicate documents so that their sources reach smoothed weights, and shuffle them."""
-    return source_mixing.mix_sources(docs, source_mixing.smoothed_weights(docs)).select(docs.columns)
+    weights = source_mixing.smoothed_weights(docs)
+    return source_mixing.mix_sources(docs, weights, copy="_copy_number").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
