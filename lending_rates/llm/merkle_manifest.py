@@ -17,6 +17,7 @@ from lending_rates.llm.common import read_table, saved
 FANOUT = 2
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TAMPER_EVERY = 7
+LEVELS_AT_ONCE = 3
 
 
 def leaf_digest(**changed: Column) -> Column:
@@ -75,12 +76,17 @@ def _levels(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _handed_down(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
-    """``above(tree, slot, path, ...)`` of the roots, brought down to the leaves with the siblings of each level."""
-    for level in reversed(levels):
+    """``above(tree, slot, path, ...)`` of the roots, brought down to the leaves with the siblings of each level.
+
+    Every few levels the result is saved, so that no plan grows with the height of the trees.
+    """
+    for height, level in reversed(list(enumerate(levels))):
         step = "array_repeat(named_struct('left', left, 'right', right), int(size > 1)) AS _step"
         rows = level.selectExpr("tree", "slot AS _slot", f"slot div {fanout} AS slot", step)
         above = (rows.join(above, ["tree", "slot"]).withColumn("path", F.concat("_step", "path"))
                  .drop("slot", "_step").withColumnRenamed("_slot", "slot"))
+        if height and height % LEVELS_AT_ONCE == 0:
+            above = saved(above)
     return above
 
 
