@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lending_rates.functions.words import json_array, json_int
 from lending_rates.operators.snapshots import fluid_vault_listings
+from lending_rates.sources.sinks import stage
 
 # Shape of one vault object; nested objects are flattened to '_'-joined names.
 VAULT_OBJECT = (
@@ -67,36 +68,39 @@ def fluid_api_ingest(tables) -> DataFrame:
     return rows.select(*[n for n, _ in API_COLUMNS], "page", "ingest_timestamp")
 
 
-def _flatten_entries(entries: str, depth: int, level: int = 0) -> str:
-    """SQL: an ``array<struct<key, value>>`` of JSON entries with nested objects
-    replaced by their leaves, keys joined by '_', down to ``depth`` levels.
+def _leaves(values: DataFrame, levels: int) -> DataFrame:
+    """``(fetched_at, field, value)``: the parts of every object in ``values``, down to ``levels`` levels.
 
-    Built from nested higher-order functions, so each object is flattened in
-    one projection, and each nested value is parsed once.
+    A part that is no object stays as it is.  Names are joined by '_'.
     """
-    if depth == 0:
-        return entries
-    e, p, x = f"e{level}", f"p{level}", f"x{level}"
-    with_maps = (f"transform({entries}, {e} -> named_struct('key', {e}.key, 'value', {e}.value, 'm', "
-                 f"CASE WHEN coalesce(startswith(ltrim({e}.value), '{{'), false) "
-                 f"THEN from_json({e}.value, 'map<string,string>') END))")
-    children = (f"transform(map_entries({p}.m), {x} -> "
-                f"named_struct('key', concat({p}.key, '_', {x}.key), 'value', {x}.value))")
-    leaf = f"array(named_struct('key', {p}.key, 'value', {p}.value))"
-    return (f"flatten(transform({with_maps}, {p} -> CASE WHEN {p}.m IS NOT NULL "
-            f"THEN {_flatten_entries(children, depth - 1, level + 1)} ELSE {leaf} END))")
-
-
-def fluid_api_schema_drift(tables, max_depth: int = 8) -> DataFrame:
-    """Every leaf field of the vault objects: first and last seen, presence and nulls."""
-    objs = _objects(tables.vault_api_responses, "map<string,string>")
-    flat = _flatten_entries("map_entries(o)", max_depth)
-    leaves = objs.selectExpr("fetched_at", f"explode({flat}) AS e").selectExpr(
-        "fetched_at", "e.key AS key", "e.value AS value")
-    return leaves.groupBy(F.col("key").alias("field")).agg(
-        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("objects"),
-        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_objects"))
+    rows = values.selectExpr("fetched_at", "CAST(NULL AS STRING) AS field", "value")
+    for level in range(levels):
+        parts = values.sparkSession.tvf.variant_explode_outer(F.col("value").outer()).toDF("pos", "key", "part")
+        # Only objects have keys.  An array gives a row per element, of which one is kept.
+        rows = rows.lateralJoin(parts).where("key IS NOT NULL" if not level else "key IS NOT NULL OR coalesce(pos, 0) = 0")
+        rows = rows.selectExpr("fetched_at", "if(key IS NULL, field, concat_ws('_', field, key)) AS field",
+                               "if(key IS NULL, value, part) AS value")
+    return rows
+
+
+def fluid_api_schema_drift(tables, levels: int = 4) -> DataFrame:
+    """Every leaf field of the vault objects: first and last seen, presence and nulls.
+
+    Values keep their JSON types, so text that looks like an object stays text.  Objects are
+    taken apart ``levels`` levels deep at first, and twice as deep while any is left.
+    """
+    elements = tables.vault_api_responses.where("status = 200").selectExpr(
+        "fetched_at", f"explode({json_array('body')}) AS text")
+    values = elements.selectExpr("fetched_at", "try_parse_json(text) AS value")
+    while True:
+        leaves = _leaves(values, levels).selectExpr("*", "schema_of_variant(value) AS shape").where("shape <> 'OBJECT<>'")
+        fields = stage(leaves.groupBy("field").agg(
+            F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+            F.count(F.lit(1)).alias("objects"), F.count_if(F.expr("is_variant_null(value)")).alias("null_objects"),
+            F.bool_or(F.expr("startswith(shape, 'OBJECT')")).alias("deeper")), "api_fields")
+        if fields.where("deeper").isEmpty():
+            return fields.drop("deeper")
+        levels *= 2
 
 
 def fluid_api_reconcile(tables) -> DataFrame:

@@ -13,6 +13,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Of repeated keys in a JSON object the last one counts; else the object could not be read.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -63,3 +63,20 @@ def test_one_bad_element_costs_no_other(spark, odd_dir):
     assert {r.field: r.objects for r in vault_api.fluid_api_schema_drift(t).collect()} == {
         "id": 2, "address": 1, "limits_borrowable": 1}
     assert {r.page for r in vault_api.rejected_responses(t).collect()} == {1, 2, 3, 5, 6, 7}
+
+
+def test_fields_of_any_depth_keep_their_names(spark, odd_dir):
+    """The bodies are made up for the test."""
+    deep = {"value": 1}
+    for level in range(12, 0, -1):
+        deep = {f"l{level}": deep}
+    objects = [{"id": 1, "type": '{"k":1}', "list": [{"a": 1}, 2], "none": None, "empty": {}, "void": []}, deep,
+               {"id": None, "type": {"k": None}}, "text", None, 5, []]
+    feed = spark.createDataFrame([(0, 200, json.dumps(objects)), (1, 200, '[{"twice": 1, "twice": null}]')],
+                                 "page int, status int, body string").selectExpr(
+        "timestamp_seconds(1735689600) AS fetched_at", "*")
+    rows = vault_api.fluid_api_schema_drift(Tables(spark, odd_dir).with_tables(vault_api_responses=feed)).collect()
+    name = "_".join(f"l{level}" for level in range(1, 13)) + "_value"
+    assert {r.field: (r.objects, r.null_objects) for r in rows} == {
+        "id": (2, 1), "type": (1, 0), "list": (1, 0), "none": (1, 1), "void": (1, 0), "type_k": (1, 1), name: (1, 0),
+        "twice": (1, 1)}
