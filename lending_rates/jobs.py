@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lending_rates.operators import (
     analytics, backfill, calendar, fluid, indexes, ingest, protocols, quality, series, snapshots,
-    vault_api,
+    vault_api, verification,
 )
 from lending_rates.plans import views
 from lending_rates.plans.presentation import latest_first
@@ -166,6 +166,13 @@ def unnamed_silos(spark, root): return quality.unnamed_silos(tables(spark, root)
 def compound_utilization_check(spark, root): return quality.compound_utilization_check(tables(spark, root))
 
 
+def verify_raw_tables(spark, root): return verification.verify_raw_tables(tables(spark, root))
+
+
+def repair_partial_blocks(spark, root, target_root=None):
+    return verification.repair_partial_blocks(tables(spark, root), target_root)
+
+
 def compact_raw_tables(spark, root) -> DataFrame:
     """Replace each raw table in ``root`` by its distinct rows; report counts before and after.
 

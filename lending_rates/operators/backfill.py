@@ -92,21 +92,27 @@ def live_silos(tables) -> DataFrame:
     return tables.silo_markets.select("silo_address", "block_live").distinct()
 
 
+def live_pairs(blocks: DataFrame, silos: DataFrame) -> DataFrame:
+    """``blocks(block, ...)`` with each of ``silos(silo_address, block_live)`` that was live before the block.
+
+    The blocks are dealt over ``RANGE_JOIN_PARTS`` parts and each part meets the
+    whole silo list, so the range condition ``block > block_live`` is tested in an
+    equi-join that any number of silos can take.
+    """
+    blocks = blocks.withColumn("part", F.expr(f"pmod(hash(block), {RANGE_JOIN_PARTS})"))
+    silos = silos.selectExpr("silo_address", "block_live", f"explode(sequence(0, {RANGE_JOIN_PARTS - 1})) AS part")
+    return blocks.join(silos, "part").where("block > block_live")
+
+
 def silo_pending(tables, start: dt.datetime = DEFAULT_START, by_market: bool = False) -> DataFrame:
     """Each silo from the market list at every pending block after it went live.
 
-    The pending blocks are dealt over ``RANGE_JOIN_PARTS`` parts and each part
-    meets the whole silo list, so the range condition ``block > block_live`` is
-    tested in an equi-join that any number of silos can take.  The result is
-    exactly the work list, one row per (silo, block).  With
+    The result is exactly the work list, one row per (silo, block).  With
     ``by_market`` each (silo, block) pair is checked on its own.
     """
     done = tables.silo_raw.limit(0) if by_market else tables.silo_raw
     blocks = pending_blocks(tables, done, "block", start)
-    blocks = blocks.withColumn("part", F.expr(f"pmod(hash(block), {RANGE_JOIN_PARTS})"))
-    silos = live_silos(tables).selectExpr("*", f"explode(sequence(0, {RANGE_JOIN_PARTS - 1})) AS part")
-    pairs = blocks.join(silos, "part").where("block > block_live")
-    pairs = pairs.select("silo_address", "block", "hour").distinct()
+    pairs = live_pairs(blocks, live_silos(tables)).select("silo_address", "block", "hour").distinct()
     if by_market:
         have = tables.silo_raw.select("silo_address", "block").distinct()
         pairs = pairs.join(have, ["silo_address", "block"], "left_anti")

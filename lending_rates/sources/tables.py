@@ -80,6 +80,8 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+SCHEMAS["audit_reads"] = SCHEMAS["call_results"]
+
 RAW_TABLES = (
     "aave_raw", "compound_raw", "dolomite_raw",
     "fluid_ftoken_raw", "fluid_vault_raw", "silo_raw",
