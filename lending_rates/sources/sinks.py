@@ -42,16 +42,21 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def append_rows(rows: DataFrame, root: str, table: str) -> DataFrame:
-    """Append ``rows`` (projected onto ``table``'s schema) to ``root/table``; return them.
+    """Append ``rows`` (projected onto ``table``'s schema) to ``root/table``; return them."""
+    staged = stage(conform(rows, table), f"append/{table}")
+    append_staged(staged, root, table)
+    return staged
+
+
+def append_staged(staged: DataFrame, root: str, table: str) -> None:
+    """Append rows that are already saved elsewhere.
 
     All rows of a block go to one file, so a stop during the commit cannot leave
     part of a block.  Nothing is written to an existing table when there are no rows.
     """
-    staged = stage(conform(rows, table), f"append/{table}")
     target, block = table_path(root, table), BLOCK_COLUMN.get(table)
-    if not staged.isEmpty() or not exists(rows.sparkSession, target):
+    if not staged.isEmpty() or not exists(staged.sparkSession, target):
         (staged.repartition(block) if block else staged).write.mode("append").parquet(target)
-    return staged
 
 
 def replace_table(df: DataFrame, root: str, table: str) -> str:

@@ -54,12 +54,11 @@ def read_all(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 BLOCK_RANGE = 100_000
 
 
-def land(df: DataFrame, folder: str, epoch_id: int, block_col: str) -> list[int]:
+def land(df: DataFrame, folder: str, epoch_id: int, block_col: str) -> None:
     """Append a micro-batch to a landed table partitioned by (block_range, epoch).
 
     Dynamic partition overwrite replaces only this epoch's partitions, so a
-    replayed epoch rewrites its own rows and never duplicates them.  Returns
-    the block ranges the batch touched (a handful per batch).
+    replayed epoch rewrites its own rows and never duplicates them.
     """
     from pyspark.sql import functions as F
 
@@ -67,7 +66,6 @@ def land(df: DataFrame, folder: str, epoch_id: int, block_col: str) -> list[int]
                             "epoch": F.lit(epoch_id).cast("bigint")})
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("block_range", "epoch").parquet(folder))
-    return [r[0] for r in keyed.select("block_range").distinct().collect() if r[0] is not None]
 
 
 def read_landed(spark: SparkSession, folder: str, schema: str, ranges: list[int] | None = None) -> DataFrame:

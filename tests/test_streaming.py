@@ -2,11 +2,13 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from lending_rates import Tables
 from lending_rates.operators import calendar, indexes, ingest
 from lending_rates.sources.tables import BLOCK_COLUMN, RAW_TABLES, table_path
+from lending_rates.streaming import ingest_stream
 from lending_rates.streaming.calendar_stream import run_streaming_calendar
 from lending_rates.streaming.ingest_stream import run_ingest_stream
 from lending_rates.streaming.rate_index_stream import run_streaming_rate_index
@@ -84,6 +86,48 @@ def test_ingest_stream_completes_fluid_blocks_read_over_several_batches(spark, s
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_ingest_stream_judges_a_block_by_all_its_reads(spark, sf_small, folder):
+    pages = Tables(spark, sf_small).call_results.where("method = 'getVaultsEntireData' AND error IS NULL")
+    # Made up for the test: a second page that only fails, and lands after the first.
+    failed = pages.selectExpr("block", "contract", "method", "'1' AS args", "CAST(NULL AS STRING) AS result_hex",
+                              "CAST(NULL AS STRING) AS result_json", "'timeout' AS error", "fetched_at")
+    landing, target = f"{folder}/calls", f"{folder}/raw"
+    _copy_raw(spark, sf_small, target)
+    land(pages, landing, ["true"])
+    land(failed, landing, ["block % 2 = 0"])
+    written = run_ingest_stream(spark, sf_small, landing, target, f"{folder}/state", max_files_per_trigger=1).collect()
+    assert written and all(r.table_name == "fluid_vault_raw" and r.block % 2 == 1 for r in written)
+
+
+def test_ingest_stream_finishes_what_a_stopped_run_saved(spark, sf_small, folder, monkeypatch):
+    landing, target, once, state = (f"{folder}/{name}" for name in ("calls", "raw", "raw-batch", "state"))
+    for root in (target, once):
+        _copy_raw(spark, sf_small, root)
+    land(Tables(spark, sf_small).call_results, landing, ["true"])
+    real = ingest_stream.append_staged
+
+    def stops(staged, root, table):
+        if table == "fluid_ftoken_raw":
+            # Half of the blocks get through before the stop.
+            real(staged.where("block % 2 = 0"), root, table)
+            raise RuntimeError("stopped")
+        real(staged, root, table)
+
+    monkeypatch.setattr(ingest_stream, "append_staged", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_ingest_stream(spark, sf_small, landing, target, state)
+    monkeypatch.setattr(ingest_stream, "append_staged", real)
+    streamed = run_ingest_stream(spark, sf_small, landing, target, state).collect()
+    t = Tables(spark, sf_small)
+    for run in (ingest.run_aave_ingest, ingest.run_compound_ingest, ingest.run_dolomite_ingest, ingest.run_silo_ingest):
+        run(t, once)
+    fluid = {tuple(r) for r in ingest.run_fluid_ingest(t, once).collect()}
+    assert fluid and fluid == {tuple(r) for r in streamed if r.table_name.startswith("fluid")}
+    for name in RAW_TABLES:
+        a, b = Tables(spark, target).read(name), Tables(spark, once).read(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_rate_index_stream_updates_old_hours(spark, sf_small, folder):
     t = Tables(spark, sf_small)
     landing = {}
