@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lending_rates.operators import (
-    analytics, backfill, calendar, fluid, indexes, ingest, protocols, quality, series, snapshots,
+    accrual, analytics, backfill, calendar, fluid, indexes, ingest, protocols, quality, series, snapshots,
     vault_api, verification,
 )
 from lending_rates.plans import views
@@ -41,6 +41,10 @@ def borrow_rate_index(spark, root): return indexes.borrow_rate_index(tables(spar
 def rate_indexes(spark, root): return indexes.rate_indexes(tables(spark, root))
 def stablecoin_rate_index(spark, root): return indexes.stablecoin_rate_index(tables(spark, root))
 def rate_breakdown(spark, root): return indexes.rate_breakdown(tables(spark, root))
+def index_by_stablecoin_daily(spark, root): return indexes.index_by_stablecoin_daily(tables(spark, root))
+def index_change_drivers(spark, root): return indexes.index_change_drivers(tables(spark, root))
+def accrued_vs_quoted_rates(spark, root): return accrual.accrued_vs_quoted_rates(tables(spark, root))
+def net_capital_flows(spark, root): return accrual.net_capital_flows(tables(spark, root))
 def protocol_market_share(spark, root): return indexes.protocol_market_share(tables(spark, root))
 def stablecoin_totals_hourly(spark, root): return indexes.stablecoin_totals_hourly(tables(spark, root))
 def cross_protocol_spread(spark, root): return indexes.cross_protocol_spread(tables(spark, root))
@@ -104,6 +108,7 @@ def dolomite_pending(spark, root): return backfill.dolomite_pending(tables(spark
 def fluid_pending(spark, root): return backfill.fluid_pending(tables(spark, root))
 def silo_pending(spark, root): return backfill.silo_pending(tables(spark, root))
 def silo_work_batches(spark, root): return backfill.silo_work_batches(tables(spark, root))
+def compound_work_batches(spark, root): return backfill.compound_work_batches(tables(spark, root))
 def pending_work_summary(spark, root): return backfill.pending_work_summary(tables(spark, root))
 
 
@@ -137,6 +142,18 @@ def silo_ingest(spark, root, target_root=None): return ingest.run_silo_ingest(ta
 def fluid_ingest(spark, root, target_root=None): return ingest.run_fluid_ingest(tables(spark, root), target_root)
 
 
+def refresh_markets(spark, root, as_of: dt.datetime | str = "2025-02-28 23:59:59") -> DataFrame:
+    """Catch up with everything that arrived: extend the calendar, run all five ingests, return the canonical table.
+
+    Each step reads what the earlier ones appended, and appends only what is missing.  So a
+    run that stopped anywhere is completed by the next one.
+    """
+    extend_calendar(spark, root, as_of)
+    for run in (aave_ingest, compound_ingest, dolomite_ingest, fluid_ingest, silo_ingest):
+        run(spark, root)
+    return all_markets(spark, root)
+
+
 def fluid_api_ingest(spark, root, target_root: str | None = None) -> DataFrame:
     """Append flattened vault API rows to ``fluid_api_raw``; set rejected responses aside."""
     t = tables(spark, root)

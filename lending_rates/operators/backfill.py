@@ -127,6 +127,13 @@ def silo_work_batches(tables) -> DataFrame:
     return agg.select("block", "hour", "silos", F.size("silos").cast("int").alias("silo_count"))
 
 
+def compound_work_batches(tables, reg: Registry | None = None) -> DataFrame:
+    """One fetch batch per pending block with the sorted list of its Compound markets."""
+    agg = compound_pending(tables, reg).groupBy("block").agg(
+        F.min("hour").alias("hour"), F.sort_array(F.collect_set("contract_address")).alias("markets"))
+    return agg.select("block", "hour", "markets", F.size("markets").cast("int").alias("market_count"))
+
+
 def pending_work_summary(tables, reg: Registry | None = None) -> DataFrame:
     """Pending blocks, work items and hour range per protocol; always five rows."""
     reg = reg or registry(tables)
@@ -192,6 +199,12 @@ SELECT block, min(hour) AS hour, list_sort(list(DISTINCT silo_address)) AS silos
 FROM p GROUP BY block
 """
 
+COMPOUND_WORK_BATCHES_SQL = f"""WITH p AS ({COMPOUND_PENDING_SQL})
+SELECT block, min(hour) AS hour, list_sort(list(DISTINCT contract_address)) AS markets,
+       CAST(count(DISTINCT contract_address) AS INT) AS market_count
+FROM p GROUP BY block
+"""
+
 PENDING_WORK_SUMMARY_SQL = f"""WITH w AS (
   SELECT 'aave' AS protocol, block, hour FROM ({AAVE_PENDING_SQL})
   UNION ALL SELECT 'compound', block, hour FROM ({COMPOUND_PENDING_SQL})

@@ -8,11 +8,11 @@ aggregation, so a hot hour or stablecoin is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lending_rates.operators.protocols import ALL_MARKETS_SQL, all_markets, dated_markets
-from lending_rates.sources.registry import Registry
+from lending_rates.sources.registry import Registry, registry, sql_map
 
 E = F.expr
 
@@ -95,6 +95,55 @@ def rate_breakdown(tables, reg: Registry | None = None, period: str = "day") ->
         "_tb / hours AS avg_total_borrow", "CAST(hours AS BIGINT) AS hours")
 
 
+def index_by_stablecoin_daily(tables, reg: Registry | None = None) -> DataFrame:
+    """Both indexes and the average balances of each stablecoin, by day."""
+    reg = reg or registry(tables)
+    symbols: dict[str, str] = {}
+    for e in reg.of("asset", "token"):
+        if e.symbol is not None:
+            symbols[e.key] = min(e.symbol, symbols.get(e.key, e.symbol))
+    rows = dated_markets(tables, reg).selectExpr("*", "to_date(hour) AS day", "lower(debt_asset_address) AS stablecoin")
+    sw, s = _weighted("net_supply_rate_f", "total_supply_f")
+    bw, b = _weighted("net_borrow_rate_f", "total_borrow_f")
+    agg = rows.groupBy("day", "stablecoin").agg(
+        E(sw).alias("_sw"), E(s).alias("_s"), E(bw).alias("_bw"), E(b).alias("_b"),
+        E("sum(total_supply_f)").alias("_ts"), E("sum(total_borrow_f)").alias("_tb"),
+        E("count(DISTINCT hour)").alias("hours"))
+    return agg.selectExpr(
+        "day", "stablecoin", f"{sql_map('stablecoin', symbols)} AS symbol", "try_divide(_sw, _s) AS supply_rate_index",
+        "try_divide(_bw, _b) AS borrow_rate_index", "_ts / hours AS avg_total_supply", "_tb / hours AS avg_total_borrow",
+        "CAST(hours AS BIGINT) AS hours")
+
+
+def index_change_drivers(tables, reg: Registry | None = None) -> DataFrame:
+    """Each day's change of the supply rate index since the latest earlier day, by protocol and stablecoin.
+
+    The change is split into what came from changed rates and what from shifted
+    balances.  Both are measured around the mean of the two days, so that they add up
+    exactly.  A group that is absent on one of the days has no balance there, and its
+    rate of the other day.
+    """
+    groups = dated_markets(tables, reg).where("net_supply_rate_f IS NOT NULL AND total_supply_f IS NOT NULL").groupBy(
+        E("to_date(hour) AS day"), "protocol", E("lower(debt_asset_address) AS stablecoin")).agg(
+        E("sum(total_supply_f)").alias("s"), E("sum(net_supply_rate_f * total_supply_f)").alias("sr")).where("s <> 0")
+    # One row per day: a few thousand for a decade, so one task can order them.
+    by_day = Window.orderBy("day")
+    days = groups.groupBy("day").agg(E("sum(s)").alias("total"), E("try_divide(sum(sr), sum(s))").alias("x")).select(
+        "*", F.lag("x").over(by_day).alias("x0"), F.lead("day").over(by_day).alias("next_day"))
+    shares = groups.join(days, "day").selectExpr(
+        "day", "next_day", "protocol", "stablecoin", "try_divide(s, total) AS w", "sr / s AS r")
+    # Every group takes part in its own day's change and, as the earlier state, in the next day's.
+    sides = shares.selectExpr("day", "protocol", "stablecoin", "w", "r", "NULL AS w0", "NULL AS r0").union(
+        shares.where("next_day IS NOT NULL").selectExpr(
+            "next_day", "protocol", "stablecoin", "NULL AS w", "NULL AS r", "w AS w0", "r AS r0"))
+    pairs = sides.groupBy("day", "protocol", "stablecoin").agg(*(F.max(c).alias(c) for c in ("w", "r", "w0", "r0")))
+    pairs = pairs.selectExpr("day", "protocol", "stablecoin", "coalesce(w, 0D) AS w", "coalesce(w0, 0D) AS w0",
+                             "coalesce(r, r0) AS r", "coalesce(r0, r) AS r0")
+    return pairs.join(days.where("x0 IS NOT NULL").select("day", "x", "x0"), "day").selectExpr(
+        "day", "protocol", "stablecoin", "(w + w0) / 2 * (r - r0) AS rate_effect",
+        "(w - w0) * ((r + r0) / 2 - (x + x0) / 2) AS balance_effect", "x - x0 AS index_change")
+
+
 def protocol_market_share(tables, reg: Registry | None = None) -> DataFrame:
     rows = dated_markets(tables, reg)
     per = rows.groupBy("hour", "protocol").agg(
@@ -179,6 +228,35 @@ FROM (SELECT CAST(hour AS DATE) AS day, protocol, lower(debt_asset_address) AS s
       FROM am WHERE hour IS NOT NULL GROUP BY 1, 2, 3)
 """
 
+INDEX_BY_STABLECOIN_DAILY_SQL = _AM + f"""
+SELECT day, stablecoin, (SELECT min(symbol) FROM market_registry r WHERE r.protocol = 'asset' AND r.kind = 'token'
+                         AND lower(r.address) = stablecoin) AS symbol,
+       sw / NULLIF(s, 0) AS supply_rate_index, bw / NULLIF(b, 0) AS borrow_rate_index,
+       ts / hours AS avg_total_supply, tb / hours AS avg_total_borrow, hours
+FROM (SELECT CAST(hour AS DATE) AS day, lower(debt_asset_address) AS stablecoin, {_W},
+             sum(total_supply_f) AS ts, sum(total_borrow_f) AS tb, count(DISTINCT hour) AS hours
+      FROM am WHERE hour IS NOT NULL GROUP BY 1, 2)
+"""
+
+# Days are paired by a self-join, and groups by a full join.
+INDEX_CHANGE_DRIVERS_SQL = _AM + """
+, g AS (SELECT CAST(hour AS DATE) AS day, protocol, coalesce(lower(debt_asset_address), '-') AS coin,
+               sum(total_supply_f) AS s, sum(net_supply_rate_f * total_supply_f) / NULLIF(sum(total_supply_f), 0) AS r
+        FROM am WHERE hour IS NOT NULL AND net_supply_rate_f IS NOT NULL AND total_supply_f IS NOT NULL
+        GROUP BY 1, 2, 3 HAVING sum(total_supply_f) <> 0),
+t AS (SELECT day, sum(s) AS total FROM g GROUP BY 1),
+w AS (SELECT g.*, s / total AS w FROM g JOIN t USING (day)),
+x AS (SELECT day, sum(w * r) AS x FROM w GROUP BY 1),
+p AS (SELECT a.day, max(b.day) AS before FROM t a JOIN t b ON b.day < a.day GROUP BY 1),
+n AS (SELECT p.day, w.protocol, w.coin, w.w, w.r FROM p JOIN w USING (day)),
+o AS (SELECT p.day, w.protocol, w.coin, w.w, w.r FROM p JOIN w ON w.day = p.before),
+j AS (SELECT day, protocol, coin, coalesce(n.w, 0) AS w, coalesce(o.w, 0) AS w0, coalesce(n.r, o.r) AS r,
+             coalesce(o.r, n.r) AS r0 FROM n FULL JOIN o USING (day, protocol, coin))
+SELECT j.day, protocol, NULLIF(coin, '-') AS stablecoin, (w + w0) / 2 * (r - r0) AS rate_effect,
+       (w - w0) * ((r + r0) / 2 - (a.x + b.x) / 2) AS balance_effect, a.x - b.x AS index_change
+FROM j JOIN p USING (day) JOIN x a ON a.day = j.day JOIN x b ON b.day = p.before
+"""
+
 PROTOCOL_MARKET_SHARE_SQL = _AM + """
 SELECT hour, protocol, supply, borrow,
        supply / NULLIF(sum(supply) OVER (PARTITION BY hour), 0) AS supply_share,

@@ -11,6 +11,8 @@ deduplicated and no sort is applied.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,16 @@ def attach_hour(df: DataFrame, tables, block_col: str) -> DataFrame:
     return df.join(cal, df[block_col] == cal["_cal_block"], "left")
 
 
-def _canonical(df: DataFrame, protocol: str, exprs: dict[str, str]) -> DataFrame:
+def _canonical(df: DataFrame, protocol: str, exprs: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     exprs = {"protocol": sql_literal(protocol), "hour": "hour", **exprs}
-    return df.selectExpr(*[f"CAST({exprs[c]} AS {_TYPES[c]}) AS {c}" for c in CANONICAL])
+    return df.selectExpr(*[f"CAST({exprs[c]} AS {_TYPES[c]}) AS {c}" for c in CANONICAL], *keep)
+
 
+def aave_summary(tables, reg: Registry | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Aave stablecoin reserves; variable debt only; net rates equal base rates.
 
-def aave_summary(tables, reg: Registry | None = None) -> DataFrame:
-    """Aave stablecoin reserves; variable debt only; net rates equal base rates."""
+    ``keep`` names raw columns to return beside the canonical ones.
+    """
     raw = tables.aave_raw.where(sql_in("lower(symbol)", AAVE_SYMBOLS))
     supply_rate, borrow_rate = scaled("liquidityRate", 27), scaled("variableBorrowRate", 27)
     return _canonical(attach_hour(raw, tables, "block"), "aave", {
@@ -62,7 +67,7 @@ def aave_summary(tables, reg: Registry | None = None) -> DataFrame:
         "total_borrow_f": token_units("totalVariableDebt", "decimals"),
         "supply_rate_f": supply_rate, "borrow_rate_f": borrow_rate,
         "net_supply_rate_f": supply_rate, "net_borrow_rate_f": borrow_rate,
-    })
+    }, keep)
 
 
 def incentive_rate(speed: str, price: str, total_f: str) -> str:
@@ -102,8 +107,11 @@ def compound_summary(tables, reg: Registry | None = None) -> DataFrame:
     })
 
 
-def dolomite_summary(tables, reg: Registry | None = None) -> DataFrame:
-    """Dolomite: balances are par × index; the supply rate is derived from utilization."""
+def dolomite_summary(tables, reg: Registry | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Dolomite: balances are par × index; the supply rate is derived from utilization.
+
+    ``keep`` names raw columns to return beside the canonical ones.
+    """
     reg = reg or registry(tables)
     coins = reg.stablecoins()
     raw = tables.dolomite_raw.where(sql_in("lower(asset_address)", [e.key for e in coins])).selectExpr(
@@ -120,7 +128,7 @@ def dolomite_summary(tables, reg: Registry | None = None) -> DataFrame:
         "total_supply_f": supply_f, "total_borrow_f": borrow_f,
         "supply_rate_f": supply_rate, "borrow_rate_f": borrow_rate,
         "net_supply_rate_f": supply_rate, "net_borrow_rate_f": borrow_rate,
-    })
+    }, keep)
 
 
 def fluid_debt_groups(tables, reg: Registry) -> DataFrame:

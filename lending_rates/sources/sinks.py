@@ -22,6 +22,10 @@ from lending_rates.session import run_folder
 from lending_rates.sources.tables import BLOCK_COLUMN, conform, table_path
 
 
+# Columns whose equal rows are appended whole or not at all.
+WHOLE = {**{table: (column,) for table, column in BLOCK_COLUMN.items()}, "fluid_api_raw": ("ingest_timestamp", "page")}
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -52,11 +56,16 @@ def append_staged(staged: DataFrame, root: str, table: str) -> None:
     """Append rows that are already saved elsewhere.
 
     All rows of a block go to one file, so a stop during the commit cannot leave
-    part of a block.  Nothing is written to an existing table when there are no rows.
+    part of a block; so do those of an API page, and the calendar's new hours, which must
+    not have gaps.  Nothing is written to an existing table when there are no rows.
     """
-    target, block = table_path(root, table), BLOCK_COLUMN.get(table)
+    target = table_path(root, table)
     if not staged.isEmpty() or not exists(staged.sparkSession, target):
-        (staged.repartition(block) if block else staged).write.mode("append").parquet(target)
+        if table == "hourly_blocks":
+            staged = staged.coalesce(1)
+        elif table in WHOLE:
+            staged = staged.repartition(*WHOLE[table])
+        staged.write.mode("append").parquet(target)
 
 
 def replace_table(df: DataFrame, root: str, table: str) -> str:

@@ -11,7 +11,7 @@ import pytest
 from lending_rates import jobs
 
 MODULES = ("protocols", "indexes", "series", "calendar", "backfill", "quality", "fluid", "analytics",
-           "snapshots", "vault_api", "ingest", "verification")
+           "snapshots", "vault_api", "ingest", "verification", "accrual")
 # Jobs that write are checked through their read-only parts elsewhere.
 WRITERS = {"extend_calendar", "compact_raw_tables", "aave_ingest", "compound_ingest", "dolomite_ingest",
            "silo_ingest", "fluid_ingest", "fluid_api_ingest", "quarantine_bad_results"}
