@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lending_rates.operators import (
-    accrual, analytics, backfill, calendar, fluid, indexes, ingest, protocols, quality, series, snapshots,
+    accrual, analytics, backfill, calendar, fetch, fluid, indexes, ingest, protocols, quality, series, snapshots,
     vault_api, verification,
 )
 from lending_rates.plans import views
@@ -142,6 +142,11 @@ def silo_ingest(spark, root, target_root=None): return ingest.run_silo_ingest(ta
 def fluid_ingest(spark, root, target_root=None): return ingest.run_fluid_ingest(tables(spark, root), target_root)
 
 
+def fetch_calls(spark, root, transport_factory, target_root=None, **options) -> DataFrame:
+    """Read contracts at all pending blocks through a transport and append every attempt to ``call_results``."""
+    return fetch.fetch_calls(tables(spark, root), transport_factory, target_root, **options)
+
+
 def refresh_markets(spark, root, as_of: dt.datetime | str = "2025-02-28 23:59:59") -> DataFrame:
     """Catch up with everything that arrived: extend the calendar, run all five ingests, return the canonical table.
 

@@ -1,15 +1,16 @@
 """Reading contracts at pending blocks and landing every attempt.
 
-``call_requests`` lists every read the pending work needs, per protocol, as
-(block, contract, method, args) rows.  ``fetch_calls`` sends them through a
-caller-supplied transport inside ``mapInPandas``.  The number of partitions
-bounds how many readers run at once, and each partition opens its transport
-once.  Every attempt, failed or not, becomes a row with its own
-``fetched_at``, and a failed read is retried up to ``max_retries`` times.
-Reads are pinned to a block, so a task that Spark re-runs reads the same
-values again.  Compound's rate reads depend on the utilization read of the
-same block, so they are requested in a second round built from the first.
-Vault pages follow one another in further rounds until one is empty.
+``outstanding_requests`` lists the reads that pending work still needs, as (block,
+contract, method, args) rows: those that have not succeeded yet.  ``fetch_calls`` sends
+them through a caller-supplied transport inside ``mapInPandas``, a block's reads
+in one call.  The number of partitions bounds how many readers run at once, and each
+partition opens its transport once.  Every attempt, failed or not, becomes a row with
+its own ``fetched_at``, and failed reads are retried up to ``max_retries`` times.
+
+Some reads follow from the results of others: Compound's rates from the utilization of
+the same block, and a vault page from the one before it, until one is empty.  So each
+round's attempts are landed before the next round is worked out.  A run that stops is
+continued by the next one, which asks only for what is still missing.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Protocol
 
 import pandas as pd
@@ -26,126 +29,148 @@ from pyspark.sql import functions as F
 from lending_rates.functions.words import json_records
 from lending_rates.operators import backfill, snapshots
 from lending_rates.sources.registry import Registry, registry, sql_literal
-from lending_rates.sources.sinks import stage
-from lending_rates.sources.tables import SCHEMAS
+from lending_rates.sources.sinks import append_rows, stage
+from lending_rates.sources.tables import SCHEMAS, Tables
 
 REQUEST_COLUMNS = ["block", "contract", "method", "args"]
 ATTEMPT_SCHEMA = ", ".join(f"{c} {t}" for c, t in SCHEMAS["call_results"])
 
 
 class Transport(Protocol):
-    def call(self, request: dict) -> tuple[str | None, str | None]:
-        """Read one contract call; returns (result_hex, result_json) or raises."""
+    def read(self, block: int, requests: list[dict]) -> list[tuple[str | None, str | None, str | None]]:
+        """Read contracts at one block; ``(result_hex, result_json, error)`` of each request, in order.
 
+        May raise instead, which counts as a failure of every request.
+        """
 
-def _requests(rows: DataFrame, specs: list[tuple[str, str, str]]) -> DataFrame:
-    """Cross each work row with a literal list of (contract, method, args) SQL expressions."""
-    arr = ", ".join(f"named_struct('contract', {c}, 'method', {m}, 'args', {a})" for c, m, a in specs)
-    return rows.selectExpr("block", f"explode(array({arr})) AS r").selectExpr(
+
+def _requests(rows: DataFrame, specs: list[tuple[str, str, str, int]]) -> DataFrame:
+    """Each work row with the (contract, method, args) SQL expressions of ``specs`` whose first block it has reached."""
+    listed = ", ".join(f"named_struct('contract', {c}, 'method', {m}, 'args', {a}, 'start', {start}L)"
+                       for c, m, a, start in specs)
+    return rows.selectExpr("block", f"explode(filter(array({listed}), s -> block >= s.start)) AS r").selectExpr(
         "block", "r.contract AS contract", "r.method AS method", "r.args AS args")
 
 
 def call_requests(tables, reg: Registry | None = None) -> DataFrame:
-    """First-round reads for all pending work, deduplicated by call."""
+    """Reads for all pending work that need no other read's result."""
     reg = reg or registry(tables)
-    parts = []
-    pool = reg.one("aave", "pool").address
+    pool = sql_literal(reg.one("aave", "pool").address)
+    tokens = reg.of("aave", "deposit_token") + reg.of("aave", "debt_token")
+    aave = []
     for e in reg.of("aave", "reserve"):
-        tokens = [t for t in reg.of("aave", "deposit_token") + reg.of("aave", "debt_token")
-                  if t.underlying and t.underlying.lower() == e.key]
-        work = backfill.aave_pending(tables).where(f"block >= {e.start_block or 0}")
-        specs = [(sql_literal(pool), "'getReserveData'", sql_literal(e.address))]
-        specs += [(sql_literal(t.address), "'totalSupply'", "''") for t in tokens]
-        parts.append(_requests(work, specs))
-    for e in reg.of("compound", "comet"):
-        work = backfill.compound_pending(tables, reg).where(f"contract_address = {sql_literal(e.address)}")
-        methods = [m for m in snapshots.COMPOUND_METHODS if m not in ("getSupplyRate", "getBorrowRate")]
-        parts.append(_requests(work, [(sql_literal(e.address), sql_literal(m), "''") for m in methods]))
-    margin = reg.one("dolomite", "margin").address
-    specs = [(sql_literal(margin), "'getEarningsRate'", "''")]
-    for e in reg.of("dolomite", "market"):
-        specs += [(sql_literal(margin), sql_literal(m), sql_literal(str(e.market_id)))
-                  for m in ("getMarketWithInfo", "getMarketCachedIndex", "getMarketTotalPar")]
-    parts.append(_requests(backfill.dolomite_pending(tables), specs))
-    fluid_work = backfill.fluid_pending(tables)
-    parts.append(_requests(fluid_work, [
-        (sql_literal(reg.one("fluid", "lending_resolver").address), "'getFTokensEntireData'", "''"),
-        (sql_literal(reg.one("fluid", "vault_resolver").address), "'getVaultsEntireData'", "'0'")]))
+        aave.append((pool, "'getReserveData'", sql_literal(e.address), e.start_block or 0))
+        aave += [(sql_literal(t.address), "'totalSupply'", "''", e.start_block or 0)
+                 for t in tokens if t.underlying and t.underlying.lower() == e.key]
+    comet = [("contract_address", sql_literal(m), "''", 0)
+             for m in snapshots.COMPOUND_METHODS if m not in ("getSupplyRate", "getBorrowRate")]
+    margin = sql_literal(reg.one("dolomite", "margin").address)
+    dolomite = [(margin, "'getEarningsRate'", "''", 0)] + [
+        (margin, sql_literal(m), sql_literal(str(e.market_id)), 0) for e in reg.of("dolomite", "market")
+        for m in ("getMarketWithInfo", "getMarketCachedIndex", "getMarketTotalPar")]
+    fluid = [(sql_literal(e.address), m, a, 0) for kind, m, a in (
+        ("lending_resolver", "'getFTokensEntireData'", "''"), ("vault_resolver", "'getVaultsEntireData'", "'0'"))
+        for e in reg.of("fluid", kind)]
     lens = reg.one("silo", "lens")
-    silo_work = backfill.silo_pending(tables).selectExpr(
-        "block", f"concat(silo_address, ',', {sql_literal(lens.underlying)}) AS silo_args")
-    for m in snapshots.SILO_METHODS:
-        parts.append(silo_work.selectExpr("block", f"{sql_literal(lens.address)} AS contract",
-                                          f"{sql_literal(m)} AS method", "silo_args AS args"))
+    silo = [(sql_literal(lens.address), sql_literal(m), f"concat(silo_address, ',', {sql_literal(lens.underlying)})", 0)
+            for m in snapshots.SILO_METHODS]
+    work = [(backfill.aave_pending(tables), aave), (backfill.compound_pending(tables, reg), comet),
+            (backfill.dolomite_pending(tables), dolomite), (backfill.fluid_pending(tables), fluid),
+            (backfill.silo_pending(tables), silo)]
+    parts = [_requests(rows, specs) for rows, specs in work if specs]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
-def _fetcher(transport_factory: Callable[[], Transport], max_retries: int, retry_delay_s: float,
-             clock: Callable[[], dt.datetime]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
-        for pdf in batches:
-            out = []
-            for request in pdf.to_dict("records"):
-                for attempt in range(max_retries + 1):
-                    fetched_at = clock()
-                    try:
-                        hex_result, json_result = transport.call(request)
-                        error = None
-                    except Exception as exc:  # every failure is landed as an attempt row
-                        hex_result, json_result, error = None, None, f"{type(exc).__name__}: {exc}"
-                    out.append({**{c: request[c] for c in REQUEST_COLUMNS}, "result_hex": hex_result,
-                                "result_json": json_result, "error": error, "fetched_at": fetched_at})
-                    if error is None:
-                        break
-                    if attempt < max_retries and retry_delay_s:
-                        time.sleep(retry_delay_s)
-            yield pd.DataFrame(out, columns=[c for c, _ in SCHEMAS["call_results"]])
-    return run
+def dependent_requests(tables, reg: Registry) -> DataFrame:
+    """Reads at pending blocks that follow from landed ones: Compound's rates, and the page after each vault page with records."""
+    comets = backfill.compound_pending(tables, reg).selectExpr("block", "contract_address AS contract")
+    rates = snapshots.compound_rate_requests(tables, reg).join(comets, ["block", "contract"], "left_semi")
+    read = tables.call_results.where("method = 'getVaultsEntireData' AND error IS NULL").join(
+        backfill.fluid_pending(tables), "block", "left_semi")
+    pages = read.where(f"size({json_records('result_json')}) > 0").selectExpr(
+        "block", "contract", "method", "CAST(CAST(args AS BIGINT) + 1 AS STRING) AS args")
+    return rates.select(*REQUEST_COLUMNS).unionByName(pages.distinct())
+
+
+# Calls are the same whatever the case of their addresses.
+CALL_KEY = ("block", "lower(contract) AS _contract", "method", "lower(args) AS _args")
+
+
+def _except_calls(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    keyed = requests.selectExpr("*", CALL_KEY[1], CALL_KEY[3])
+    return keyed.join(calls.selectExpr(*CALL_KEY).distinct(), ["block", "_contract", "method", "_args"],
+                      "left_anti").select(*REQUEST_COLUMNS)
+
+
+def outstanding_requests(tables, reg: Registry | None = None) -> DataFrame:
+    """Every read that pending work needs and that has no landed success."""
+    reg = reg or registry(tables)
+    needed = call_requests(tables, reg).unionByName(dependent_requests(tables, reg))
+    return _except_calls(needed, tables.call_results.where("error IS NULL"))
+
+
+def _attempts(transport: Transport, block: int, requests: list[dict], max_retries: int, retry_delay_s: float,
+              clock: Callable[[], dt.datetime]) -> Iterator[dict]:
+    """Every attempt at the requests of one block.  Only those that failed are sent again."""
+    for attempt in range(max_retries + 1):
+        fetched_at = clock()
+        try:
+            replies = transport.read(block, requests)
+            if len(replies) != len(requests):
+                raise ValueError(f"{len(replies)} replies to {len(requests)} requests")
+        except Exception as exc:  # every failure is landed as an attempt row
+            replies = [(None, None, f"{type(exc).__name__}: {exc}")] * len(requests)
+        for request, (result_hex, result_json, error) in zip(requests, replies):
+            yield {**{c: request[c] for c in REQUEST_COLUMNS}, "result_hex": result_hex, "result_json": result_json,
+                   "error": error, "fetched_at": fetched_at}
+        requests = [request for request, reply in zip(requests, replies) if reply[2] is not None]
+        if not requests:
+            return
+        if attempt < max_retries and retry_delay_s:
+            time.sleep(retry_delay_s)
 
 
 def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], concurrency: int = 8,
-          max_retries: int = 3, retry_delay_s: float = 3.0,
+          max_retries: int = 3, retry_delay_s: float = 3.0, reads_per_call: int = 500,
           clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
           ) -> DataFrame:
     """Send ``requests`` through the transport with at most ``concurrency`` readers at once.
 
-    Requests of one block stay in one partition, so a block is read by one
-    reader and its calls can be batched by the transport.
+    The requests of a block go to one reader, which hands them over together, at most
+    ``reads_per_call`` at once.  Columns beside those of a request are handed over too.
     """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        transport = transport_factory()
+        rows = (request for pdf in batches for request in pdf.to_dict("records"))
+        for block, of_block in groupby(rows, key=itemgetter("block")):
+            while some := list(islice(of_block, reads_per_call)):
+                yield pd.DataFrame(_attempts(transport, block, some, max_retries, retry_delay_s, clock),
+                                   columns=[c for c, _ in SCHEMAS["call_results"]])
+
     # Newest blocks first within each reader, as backfills catch up from the present.
     ordered = requests.repartition(concurrency, "block").sortWithinPartitions(F.col("block").desc())
-    return ordered.mapInPandas(
-        _fetcher(transport_factory, max_retries, retry_delay_s, clock), ATTEMPT_SCHEMA)
-
-
-def rate_requests_from(attempts: DataFrame, tables, reg: Registry) -> DataFrame:
-    """Second-round Compound rate requests from first-round utilization attempts."""
-    return snapshots.compound_rate_requests(tables.with_tables(call_results=attempts), reg)
-
-
-def further_requests(attempts: DataFrame, tables, reg: Registry) -> DataFrame:
-    """Requests that follow from a round's attempts: Compound's rates, and the page after each vault page with records."""
-    read = attempts.where("method = 'getVaultsEntireData' AND error IS NULL")
-    pages = read.where(f"size({json_records('result_json')}) > 0").selectExpr(
-        "block", "contract", "method", "CAST(CAST(args AS BIGINT) + 1 AS STRING) AS args")
-    return rate_requests_from(attempts, tables, reg).unionByName(pages.distinct())
+    return ordered.mapInPandas(run, ATTEMPT_SCHEMA)
 
 
-def fetch_calls(tables, transport_factory: Callable[[], Transport], reg: Registry | None = None,
-                requests: DataFrame | None = None, **options) -> DataFrame:
-    """All rounds of reads for all pending work; returns every attempt.
+def fetch_calls(tables, transport_factory: Callable[[], Transport], target_root: str | None = None,
+                reg: Registry | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests,
+                **options) -> DataFrame:
+    """Fetch and land all reads that pending work still needs; returns this run's attempts.
 
-    Vault pages are read until one comes back empty, so the transport has to
-    answer a page past the last one with an empty list.
+    Attempts are appended to ``call_results`` in ``target_root`` (by default the tables' own folder).
+    ``prepare`` may add columns to the requests, for transports that need more than a request.
+    Vault pages are read until one comes back empty, so the transport has to answer a page past
+    the last one with an empty list.  A read that failed every time is left for the next run.
     """
     reg = reg or registry(tables)
-    first_round = requests if requests is not None else call_requests(tables, reg)
-    out = attempts = stage(fetch(first_round, transport_factory, **options), "fetch/round")
-    while not (further := further_requests(attempts, tables, reg)).isEmpty():
-        attempts = stage(fetch(further, transport_factory, **options), "fetch/round")
-        out = out.unionByName(attempts)
-    return out
+    root = target_root or tables.root
+    made = tables.spark.createDataFrame([], ATTEMPT_SCHEMA)
+    while True:
+        landed = tables.with_tables(call_results=Tables(tables.spark, root).call_results)
+        requests = stage(_except_calls(outstanding_requests(landed, reg), made), "fetch/requests")
+        if requests.isEmpty():
+            return made
+        made = made.unionByName(append_rows(fetch(prepare(requests), transport_factory, **options), root, "call_results"))

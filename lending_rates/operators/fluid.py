@@ -39,7 +39,7 @@ def _clean_vaults(tables) -> DataFrame:
 def vault_concentration(tables) -> DataFrame:
     """Largest vault, its share and the Herfindahl index per block and debt token."""
     per_vault = _clean_vaults(tables).groupBy("block", "debt_token", "vault").agg(
-        F.sum("total_borrowed").alias("debt"))
+        F.sum(F.col("total_borrowed").cast("double")).alias("debt"))
     w = Window.partitionBy("block", "debt_token")
     shares = per_vault.withColumn("_total", F.sum("debt").over(w))
     shares = shares.withColumn("_share", F.expr(safe_div(dbl("debt"), dbl("_total"))))
@@ -61,14 +61,15 @@ def vault_debt_by_collateral(tables) -> DataFrame:
     """Vault debt per block and token pair: exact sums, distinct vaults, vaults owing zero.
 
     Vaults are counted by grouping per vault first (no ``count(DISTINCT)``
-    expansion), so the whole report runs on the one shuffle by block.
+    expansion), so the whole report runs on the one shuffle by block.  A sum too
+    large to store is NULL.
     """
     rows = _clean_vaults(tables)
     per_vault = rows.groupBy("block", "collateral_token", "debt_token", "vault").agg(
-        F.expr("sum(total_borrowed)").alias("_debt"),
+        F.expr("try_sum(total_borrowed)").alias("_debt"),
         F.expr("max(CAST(total_borrowed = 0 AS INT))").alias("_zero"))
     agg = per_vault.groupBy("block", "collateral_token", "debt_token").agg(
-        F.expr("count(1)").alias("vaults"), F.expr("sum(_debt)").alias("total_borrowed"),
+        F.expr("count(1)").alias("vaults"), F.expr("if(count(_debt) = count(1), try_sum(_debt), NULL)").alias("total_borrowed"),
         F.expr("sum(_zero)").alias("zero_debt_vaults"))
     return agg.selectExpr("block", "collateral_token", "debt_token", "CAST(vaults AS BIGINT) AS vaults",
                           "CAST(total_borrowed AS DECIMAL(38,0)) AS total_borrowed",

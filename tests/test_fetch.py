@@ -1,11 +1,13 @@
-"""Fetching through a transport: every attempt is landed, failures are retried."""
+"""Fetching through a transport: every attempt is landed, failures are retried, and a later run asks for the rest."""
 
 import datetime as dt
 
-from lending_rates import Tables
+from lending_rates import Tables, jobs
 from lending_rates.operators import fetch
 
-from tests.fixtures import base_folder
+from tests.fixtures import BLOCK, SILO, base_folder, write
+
+REQUEST = "block bigint, contract string, method string, args string"
 
 
 def fixed_clock():
@@ -13,51 +15,69 @@ def fixed_clock():
 
 
 class FlakyTransport:
-    """Made-up node for the test: odd blocks fail once, then answer."""
+    """Made-up node for the test: one read in three fails once, and the whole call for block 7."""
 
     def __init__(self):
         self.seen = set()
 
-    def call(self, request):
-        key = (request["block"], request["method"])
-        if request["block"] % 2 == 1 and key not in self.seen:
-            self.seen.add(key)
+    def read(self, block, requests):
+        assert {r["block"] for r in requests} == {block}
+        if block == 7:
             raise TimeoutError("timeout after 10s")
-        return "0x" + f"{request['block']:064x}", None
+        replies = []
+        for r in requests:
+            fails = r["method"] == "c" and (block, r["method"]) not in self.seen
+            self.seen.add((block, r["method"]))
+            # The number of requests that came together.
+            replies.append((None, None, "busy") if fails else (f"0x{len(requests):064x}", None, None))
+        return replies
 
 
-def test_attempts_and_retries(spark):
-    requests = spark.createDataFrame([(b, "0xC", m, "") for b in range(10) for m in ("a", "b")],
-                                     "block bigint, contract string, method string, args string")
+def test_a_block_is_read_in_one_call_and_failures_again(spark):
+    requests = spark.createDataFrame([(b, "0xC", m, "") for b in range(10) for m in ("a", "b", "c")], REQUEST)
     rows = fetch.fetch(requests, FlakyTransport, concurrency=3, max_retries=2, retry_delay_s=0.0,
                        clock=fixed_clock).collect()
-    failed = [r for r in rows if r["error"] is not None]
-    ok = [r for r in rows if r["error"] is None]
-    assert len(ok) == 20 and len(failed) == 10
-    assert all(r["error"].startswith("TimeoutError") and r["block"] % 2 == 1 for r in failed)
-    assert all(int(r["result_hex"], 16) == r["block"] for r in ok)
+    found = {(r.method, r.error, r.result_hex and int(r.result_hex, 16)) for r in rows if r.block != 7}
+    assert found == {("a", None, 3), ("b", None, 3), ("c", "busy", None), ("c", None, 1)}
+    lost = [r for r in rows if r.block == 7]
+    assert len(lost) == 9 and all(r.error == "TimeoutError: timeout after 10s" for r in lost)
+    assert len(rows) == 9 * 4 + 9
 
 
-def test_reads_vault_pages_until_one_is_empty(spark, folder):
-    class Paged:
-        """Made-up node for the test: block 1 has three vault pages, block 2 has one."""
+class Node:
+    """Made-up node for the test: three vault pages, one kind of read that is down, everything else answers 5."""
 
-        def call(self, request):
-            last = {1: 2, 2: 0}[request["block"]]
-            return None, '[["0xA"]]' if int(request["args"]) <= last else "[]"
+    def read(self, block, requests):
+        return [self.reply(r["method"], r["args"]) for r in requests]
 
-    base_folder(spark, folder)
-    requests = spark.createDataFrame([(b, "0xC", "getVaultsEntireData", "0") for b in (1, 2)],
-                                     "block bigint, contract string, method string, args string")
-    rows = fetch.fetch_calls(Tables(spark, folder), Paged, requests=requests, concurrency=2).collect()
-    assert sorted((r["block"], r["args"]) for r in rows) == [(1, "0"), (1, "1"), (1, "2"), (1, "3"), (2, "0"), (2, "1")]
+    def reply(self, method, args):
+        if method == "getVaultsEntireData":
+            return None, '[["0xA"]]' if int(args) <= 2 else "[]", None
+        if method == "getFTokensEntireData":
+            return None, "[]", None
+        return (None, None, "down") if method == "depositAPY" else (f"0x{5:064x}", None, None)
 
 
-def test_gives_up_after_max_retries(spark):
-    class Down:
-        def call(self, request):
-            raise ConnectionError("node down")
+class MendedNode(Node):
+    def reply(self, method, args):
+        assert method == "depositAPY"
+        return f"0x{6:064x}", None, None
 
-    requests = spark.createDataFrame([(1, "0xC", "a", "")], "block bigint, contract string, method string, args string")
-    rows = fetch.fetch(requests, Down, concurrency=1, max_retries=3, retry_delay_s=0.0).collect()
-    assert len(rows) == 4 and all(r["result_hex"] is None for r in rows)
+
+def test_attempts_land_and_the_next_run_asks_for_the_rest(spark, folder):
+    base_folder(spark, folder)
+    t = Tables(spark, folder)
+    resolvers = [("fluid", kind, f"0x{i:040x}", None, None, None, None, None)
+                 for i, kind in enumerate(("lending_resolver", "vault_resolver"), 1)]
+    registry = [tuple(r) for r in t.market_registry.collect()] + resolvers
+    write(spark, folder, "market_registry", registry)
+    write(spark, folder, "silo_markets", [(SILO, "one", None, 1)])
+    first = jobs.fetch_calls(spark, folder, Node, concurrency=2, max_retries=1, retry_delay_s=0.0).collect()
+    assert sorted(r.args for r in first if r.method == "getVaultsEntireData") == ["0", "1", "2", "3"]
+    assert sorted((r.method, r.args) for r in first if r.method.endswith("Rate") and r.args) == [
+        ("getBorrowRate", "5"), ("getSupplyRate", "5")]
+    assert [r.error for r in first if r.method == "depositAPY"] == ["down", "down"]
+    assert Tables(spark, folder).call_results.count() == len(first)
+    again = jobs.fetch_calls(spark, folder, MendedNode, concurrency=2, max_retries=1, retry_delay_s=0.0).collect()
+    assert [(r.block, r.method, r.error) for r in again] == [(BLOCK, "depositAPY", None)]
+    assert jobs.silo_ingest(spark, folder).count() == 1
