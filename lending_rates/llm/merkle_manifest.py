@@ -5,6 +5,7 @@ the roots of these trees form one more, whose root stands for the whole corpus.
 At each level, nodes find their siblings by an equi-join on computed positions,
 and the first node of each run of siblings gives the parent.  Then the siblings
 met on the way to the root are handed down, level by level, as each leaf's proof.
+Levels are joined by sorting: broadcasting one after the other would fill the driver.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     for shift in range(1, fanout):
         place = "slot ^ 1" if fanout == 2 else f"slot - slot % {fanout} + (slot + {shift}) % {fanout}"
         others = nodes.selectExpr("tree", "slot AS _at", f"digest AS _sibling{shift}")
-        out = out.withColumn("_at", F.expr(place)).join(others, ["tree", "_at"], "left").drop("_at")
+        out = out.withColumn("_at", F.expr(place)).join(others.hint("merge"), ["tree", "_at"], "left").drop("_at")
     siblings = f"array({', '.join(f'_sibling{shift}' for shift in range(1, fanout))})"
     own = f"int(slot % {fanout})"
     return out.selectExpr(
@@ -83,7 +84,7 @@ def _handed_down(levels: list[DataFrame], above: DataFrame, fanout: int) -> Data
     for height, level in reversed(list(enumerate(levels))):
         step = "array_repeat(named_struct('left', left, 'right', right), int(size > 1)) AS _step"
         rows = level.selectExpr("tree", "slot AS _slot", f"slot div {fanout} AS slot", step)
-        above = (rows.join(above, ["tree", "slot"]).withColumn("path", F.concat("_step", "path"))
+        above = (rows.join(above.hint("merge"), ["tree", "slot"]).withColumn("path", F.concat("_step", "path"))
                  .drop("slot", "_step").withColumnRenamed("_slot", "slot"))
         if height and height % LEVELS_AT_ONCE == 0:
             above = saved(above)
@@ -107,7 +108,7 @@ def with_proofs(leaves: DataFrame, *order: str, fanout: int = FANOUT) -> DataFra
     above = root.selectExpr("tree", "slot", "digest AS root", "CAST(array() AS array<struct<left: binary, right: binary>>) AS path")
     above = _handed_down(upper, above, fanout).join(trees.selectExpr("tree", "slot", "name", "digest AS subroot"), ["tree", "slot"])
     above = saved(above.selectExpr("name AS tree", "0L AS slot", "subroot", "root", "path"))
-    return leaves.join(_handed_down(levels, above, fanout), ["tree", "slot"]).drop("slot", "size")
+    return leaves.join(_handed_down(levels, above, fanout).hint("merge"), ["tree", "slot"]).drop("slot", "size")
 
 
 def folded(digest: Column, path: str = "path") -> Column:
