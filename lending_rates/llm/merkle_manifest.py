@@ -5,7 +5,6 @@ the roots of these trees form one more, whose root stands for the whole corpus.
 At each level, nodes find their siblings by an equi-join on computed positions,
 and the first node of each run of siblings gives the parent.  Then the siblings
 met on the way to the root are handed down, level by level, as each leaf's proof.
-Levels are joined by sorting: broadcasting one after the other would fill the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lending_rates.llm.common import read_table, saved
+from lending_rates.llm.common import new_folder, read_table
 
 FANOUT = 2
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -31,12 +30,22 @@ def leaf_digest(**changed: Column) -> Column:
     return F.sha2(F.concat(*sized), 256)
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a table in the shared folder.
+
+    A checkpoint would carry what Spark knows of its values on to the next level, which doubles with each.
+    """
+    folder = new_folder(rows.sparkSession, "manifest")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """``rows`` with ``slot``, their place in their ``tree`` from 0, and ``size``, the tree's number of rows.
 
     Rows are sorted over all tasks at once, so a large tree is not numbered in one task.
     """
-    rows = saved(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    rows = _written(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
                  .withColumn("_place", F.monotonically_increasing_id()))
     rows = rows.withColumn("_part", F.shiftright("_place", 33))
     tree = Window.partitionBy("tree")
@@ -54,7 +63,7 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     for shift in range(1, fanout):
         place = "slot ^ 1" if fanout == 2 else f"slot - slot % {fanout} + (slot + {shift}) % {fanout}"
         others = nodes.selectExpr("tree", "slot AS _at", f"digest AS _sibling{shift}")
-        out = out.withColumn("_at", F.expr(place)).join(others.hint("merge"), ["tree", "_at"], "left").drop("_at")
+        out = out.withColumn("_at", F.expr(place)).join(others, ["tree", "_at"], "left").drop("_at")
     siblings = f"array({', '.join(f'_sibling{shift}' for shift in range(1, fanout))})"
     own = f"int(slot % {fanout})"
     return out.selectExpr(
@@ -68,12 +77,12 @@ def _levels(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
     levels, largest = [], nodes.agg(F.max("size")).first()[0] or 0
     nodes = nodes.select("tree", "slot", "size", "digest")
     while largest > 1:
-        levels.append(saved(_with_siblings(nodes, fanout)))
+        levels.append(_written(_with_siblings(nodes, fanout)))
         nodes = levels[-1].where(f"slot % {fanout} = 0").selectExpr(
             "tree", f"slot div {fanout} AS slot", f"(size + {fanout - 1}) div {fanout} AS size",
             "if(size > 1, sha2(concat(digest, lower(hex(right))), 256), digest) AS digest")
         largest = -(-largest // fanout)
-    return levels, saved(nodes)
+    return levels, _written(nodes)
 
 
 def _handed_down(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
@@ -84,10 +93,10 @@ def _handed_down(levels: list[DataFrame], above: DataFrame, fanout: int) -> Data
     for height, level in reversed(list(enumerate(levels))):
         step = "array_repeat(named_struct('left', left, 'right', right), int(size > 1)) AS _step"
         rows = level.selectExpr("tree", "slot AS _slot", f"slot div {fanout} AS slot", step)
-        above = (rows.join(above.hint("merge"), ["tree", "slot"]).withColumn("path", F.concat("_step", "path"))
+        above = (rows.join(above, ["tree", "slot"]).withColumn("path", F.concat("_step", "path"))
                  .drop("slot", "_step").withColumnRenamed("_slot", "slot"))
         if height and height % LEVELS_AT_ONCE == 0:
-            above = saved(above)
+            above = _written(above)
     return above
 
 
@@ -101,14 +110,14 @@ def with_proofs(leaves: DataFrame, *order: str, fanout: int = FANOUT) -> DataFra
     """
     if fanout < 2:
         raise ValueError("fanout must be at least 2")
-    leaves = saved(_numbered(leaves, *order, "digest"))
+    leaves = _written(_numbered(leaves, *order, "digest"))
     levels, subroots = _levels(leaves, fanout)
-    trees = saved(_numbered(subroots.selectExpr("'' AS tree", "tree AS name", "digest"), "name"))
+    trees = _written(_numbered(subroots.selectExpr("'' AS tree", "tree AS name", "digest"), "name"))
     upper, root = _levels(trees, fanout)
     above = root.selectExpr("tree", "slot", "digest AS root", "CAST(array() AS array<struct<left: binary, right: binary>>) AS path")
     above = _handed_down(upper, above, fanout).join(trees.selectExpr("tree", "slot", "name", "digest AS subroot"), ["tree", "slot"])
-    above = saved(above.selectExpr("name AS tree", "0L AS slot", "subroot", "root", "path"))
-    return leaves.join(_handed_down(levels, above, fanout).hint("merge"), ["tree", "slot"]).drop("slot", "size")
+    above = _written(above.selectExpr("name AS tree", "0L AS slot", "subroot", "root", "path"))
+    return leaves.join(_handed_down(levels, above, fanout), ["tree", "slot"]).drop("slot", "size")
 
 
 def folded(digest: Column, path: str = "path") -> Column:
