@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lending_rates.functions.words import json_records
 from lending_rates.operators import backfill, snapshots
-from lending_rates.sources.registry import Registry, registry, sql_literal
+from lending_rates.sources.registry import Registry, registry, sql_literal, sql_map
 from lending_rates.sources.sinks import append_rows, stage
 from lending_rates.sources.tables import SCHEMAS, Tables
 
@@ -62,7 +62,9 @@ def call_requests(tables, reg: Registry | None = None) -> DataFrame:
         aave.append((pool, "'getReserveData'", sql_literal(e.address), e.start_block or 0))
         aave += [(sql_literal(t.address), "'totalSupply'", "''", e.start_block or 0)
                  for t in tokens if t.underlying and t.underlying.lower() == e.key]
-    comet = [("contract_address", sql_literal(m), "''", 0)
+    # A market's price is asked for by its token.
+    token = sql_map("contract_address", {e.address: e.underlying for e in reg.of("compound", "comet")})
+    comet = [("contract_address", sql_literal(m), f"coalesce({token}, '')" if m == "getPrice" else "''", 0)
              for m in snapshots.COMPOUND_METHODS if m not in ("getSupplyRate", "getBorrowRate")]
     margin = sql_literal(reg.one("dolomite", "margin").address)
     dolomite = [(margin, "'getEarningsRate'", "''", 0)] + [

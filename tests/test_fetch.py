@@ -5,7 +5,7 @@ import datetime as dt
 from lending_rates import Tables, jobs
 from lending_rates.operators import fetch
 
-from tests.fixtures import BLOCK, SILO, base_folder, write
+from tests.fixtures import BLOCK, SILO, USDC, base_folder, write
 
 REQUEST = "block bigint, contract string, method string, args string"
 
@@ -76,6 +76,7 @@ def test_attempts_land_and_the_next_run_asks_for_the_rest(spark, folder):
     assert sorted(r.args for r in first if r.method == "getVaultsEntireData") == ["0", "1", "2", "3"]
     assert sorted((r.method, r.args) for r in first if r.method.endswith("Rate") and r.args) == [
         ("getBorrowRate", "5"), ("getSupplyRate", "5")]
+    assert [r.args for r in first if r.method == "getPrice"] == [USDC]
     assert [r.error for r in first if r.method == "depositAPY"] == ["down", "down"]
     assert Tables(spark, folder).call_results.count() == len(first)
     again = jobs.fetch_calls(spark, folder, MendedNode, concurrency=2, max_retries=1, retry_delay_s=0.0).collect()
