@@ -13,14 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lending_rates.operators import (
-    accrual, analytics, backfill, calendar, fetch, fluid, indexes, ingest, protocols, quality, series, snapshots,
+    accrual, analytics, backfill, calendar, dashboard, fetch, fluid, indexes, ingest, protocols, quality, series, snapshots,
     vault_api, verification,
 )
 from lending_rates.plans import views
 from lending_rates.plans.presentation import latest_first
 from lending_rates.session import prepare_session
-from lending_rates.sources import sinks
-from lending_rates.sources.tables import RAW_TABLES, Tables
+from lending_rates.sources import catalog, sinks
+from lending_rates.sources.tables import CATALOG_ROOT, RAW_TABLES, Tables
 
 
 def tables(spark: SparkSession, root: str) -> Tables:
@@ -170,8 +170,9 @@ def fluid_api_ingest(spark, root, target_root: str | None = None) -> DataFrame:
     if Tables(spark, target).has("fluid_api_rejected"):
         seen = Tables(spark, target).read("fluid_api_rejected").select("fetched_at", "page")
         rejected = rejected.join(seen, ["fetched_at", "page"], "left_anti")
-    sinks.stage(rejected, "api_rejected").write.mode("append").parquet(
-        f"{target.rstrip('/')}/fluid_api_rejected.parquet")
+    rejected = sinks.stage(rejected, "api_rejected")
+    if not rejected.isEmpty() or not Tables(spark, target).has("fluid_api_rejected"):
+        rejected.write.mode("append").parquet(f"{target.rstrip('/')}/fluid_api_rejected.parquet")
     return sinks.append_rows(rows, target, "fluid_api_raw")
 
 
@@ -196,13 +197,21 @@ def repair_partial_blocks(spark, root, target_root=None):
 
 
 def compact_raw_tables(spark, root) -> DataFrame:
-    """Replace each raw table in ``root`` by its distinct rows; report counts before and after.
+    """Replace each raw table by its distinct rows; report row counts before and after.
 
-    Counts are computed and staged before any table is replaced.
+    ``root`` names a catalog schema (``catalog:<schema>``, see ``catalog.register_tables``): only
+    there can a table be replaced in one step, which readers and appending jobs don't notice.
     """
-    t = tables(spark, root)
-    counts = sinks.stage(quality.compaction_counts(t), "compaction_counts")
-    counts.count()
-    for name in RAW_TABLES:
-        sinks.replace_table(t.read(name).distinct(), root, name)
-    return counts
+    if not root.startswith(CATALOG_ROOT):
+        raise ValueError("compaction needs a root catalog:<schema>; register the folder's tables first")
+    prepare_session(spark)
+    counts = [(name, *catalog.compact_table(spark, root, name)) for name in RAW_TABLES]
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def dashboard_tables(spark, root, schema: str, folder: str) -> DataFrame:
+    """Bring the dashboard's tables in catalog ``schema`` up to date, rewriting only the days that changed.
+
+    New versions of days are written below ``folder``.
+    """
+    return dashboard.dashboard_tables(tables(spark, root), schema, folder)

@@ -71,7 +71,8 @@ def stablecoin_rate_index(tables, reg: Registry | None = None) -> DataFrame:
         "coalesce(_s, 0.0D) AS total_supply", "coalesce(_b, 0.0D) AS total_borrow")
 
 
-def rate_breakdown(tables, reg: Registry | None = None, period: str = "day") -> DataFrame:
+def rate_breakdown(tables, reg: Registry | None = None, period: str = "day",
+                   markets: DataFrame | None = None) -> DataFrame:
     """Indexes and average balances by period, protocol and stablecoin.
 
     ``period`` is ``hour``, ``day`` (the default, keyed by a ``day`` date),
@@ -82,7 +83,8 @@ def rate_breakdown(tables, reg: Registry | None = None, period: str = "day") ->
     key = ("to_date(hour) AS day" if period == "day"
            else f"date_trunc('{period}', hour) AS period_start")
     key_name = "day" if period == "day" else "period_start"
-    rows = dated_markets(tables, reg).selectExpr("*", key, "lower(debt_asset_address) AS stablecoin")
+    rows = (markets if markets is not None else dated_markets(tables, reg)).selectExpr(
+        "*", key, "lower(debt_asset_address) AS stablecoin")
     sw, s = _weighted("net_supply_rate_f", "total_supply_f")
     bw, b = _weighted("net_borrow_rate_f", "total_borrow_f")
     agg = rows.groupBy(key_name, "protocol", "stablecoin").agg(
@@ -95,14 +97,15 @@ def rate_breakdown(tables, reg: Registry | None = None, period: str = "day") ->
         "_tb / hours AS avg_total_borrow", "CAST(hours AS BIGINT) AS hours")
 
 
-def index_by_stablecoin_daily(tables, reg: Registry | None = None) -> DataFrame:
+def index_by_stablecoin_daily(tables, reg: Registry | None = None, markets: DataFrame | None = None) -> DataFrame:
     """Both indexes and the average balances of each stablecoin, by day."""
     reg = reg or registry(tables)
     symbols: dict[str, str] = {}
     for e in reg.of("asset", "token"):
         if e.symbol is not None:
             symbols[e.key] = min(e.symbol, symbols.get(e.key, e.symbol))
-    rows = dated_markets(tables, reg).selectExpr("*", "to_date(hour) AS day", "lower(debt_asset_address) AS stablecoin")
+    rows = (markets if markets is not None else dated_markets(tables, reg)).selectExpr(
+        "*", "to_date(hour) AS day", "lower(debt_asset_address) AS stablecoin")
     sw, s = _weighted("net_supply_rate_f", "total_supply_f")
     bw, b = _weighted("net_borrow_rate_f", "total_borrow_f")
     agg = rows.groupBy("day", "stablecoin").agg(

@@ -89,21 +89,6 @@ def compound_utilization_check(tables, reg: Registry | None = None, tolerance: f
     return out.where(f"computed IS NULL OR abs(diff) > {float(tolerance)}")
 
 
-def compaction_counts(tables) -> DataFrame:
-    """Row counts of each raw table before and after removing exact repeats."""
-    parts = []
-    for name in RAW_TABLES:
-        df = tables.read(name)
-        # A struct is never NULL, so rows differing only in NULLs stay distinct
-        # and rows equal with NULLs in the same places count once.
-        parts.append(df.agg(
-            F.count(F.lit(1)).alias("rows_before"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("rows_after"),
-        ).select(F.lit(name).alias("table_name"), F.col("rows_before").cast("bigint"),
-                 F.col("rows_after").cast("bigint")))
-    return _union(parts)
-
-
 # Reference SQL (DuckDB dialect) for the queries above.
 _RAW = [("aave_raw", "block", "lower(underlyingAsset)"), ("compound_raw", "block_number", "lower(market)"),
         ("dolomite_raw", "block", "CAST(asset_index AS VARCHAR)"), ("fluid_ftoken_raw", "block", "lower(symbol)"),

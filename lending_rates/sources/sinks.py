@@ -8,7 +8,8 @@ Tables are plain Parquet folders, so the write rules are kept here:
   nothing left to add).  Jobs compute what to append with an anti-join
   against the table itself, so a rerun appends nothing.
 * **Replace** writes the new version to a sibling folder and swaps folders
-  with two renames, so a reader lists either the old files or the new ones.
+  with two renames; between them the table is missing for a moment.  Where
+  readers must not notice, use a catalog table (``sources/catalog.py``).
   The previous version is kept beside the table, never deleted.
 """
 
@@ -19,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lending_rates.session import run_folder
+from lending_rates.sources.catalog import append_missing
 from lending_rates.sources.tables import BLOCK_COLUMN, conform, table_path
 
 
@@ -66,6 +68,10 @@ def append_staged(staged: DataFrame, root: str, table: str) -> None:
         elif table in WHOLE:
             staged = staged.repartition(*WHOLE[table])
         staged.write.mode("append").parquet(target)
+        now = table_path(root, table)
+        if now != target:
+            # The table moved to another location meanwhile, maybe without these rows.
+            append_missing(staged, now)
 
 
 def replace_table(df: DataFrame, root: str, table: str) -> str:

@@ -94,8 +94,17 @@ BLOCK_COLUMN = {
 }
 
 
+# Roots that start so name a schema of the session's catalog instead of a data folder.
+CATALOG_ROOT = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """The folder of a table; for a table of a catalog schema, its location at this moment."""
+    if not root.startswith(CATALOG_ROOT):
+        return f"{root.rstrip('/')}/{name}.parquet"
+    schema = root.removeprefix(CATALOG_ROOT)
+    described = SparkSession.active().sql(f"DESCRIBE TABLE EXTENDED `{schema}`.`{name}`")
+    return described.where("col_name = 'Location'").first()["data_type"]
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
