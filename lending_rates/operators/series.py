@@ -1,14 +1,13 @@
 """Per-market hourly series and the reports built on them.
 
 A market is (protocol, market_name, debt_asset_address), NULL counting as a
-value.  Windows are always partitioned by market, so one task holds at most
-one market's hourly series — bounded by the calendar's length, not by the
-number of raw rows.
+value.  Rows are first combined by market and hour.  Windows then run over a
+market's hours, so one task holds at most one market's hourly series — bounded
+by the calendar's length, not by the number of raw rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +19,14 @@ from lending_rates.sources.registry import Registry
 
 
 def _by_market_hour(rows: DataFrame) -> DataFrame:
-    """Distinct canonical rows, laid out by market for the following steps.
+    """Distinct canonical rows, laid out by market and hour for the aggregates of an hour.
 
-    One hash partitioning on the market key serves the de-duplication, the
-    per-hour aggregates and the per-market windows, so the series reports
-    shuffle the canonical rows once.  A market's rows are bounded by the
-    calendar (one per hour and source row), whatever the raw volume.
+    Repeats are removed before the shuffle too, so neither a market with much of the data
+    nor a row that came very often ends up in one task.
     """
-    return rows.repartition(*MARKET_KEY).distinct()
+    rest = [c for c in CANONICAL if c not in (*MARKET_KEY, "hour")]
+    sets = rows.groupBy(*MARKET_KEY, "hour").agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+    return sets.select(*MARKET_KEY, "hour", F.inline("_rows"))
 
 
 def hourly_series(tables, reg: Registry | None = None) -> DataFrame:
@@ -63,33 +62,19 @@ def daily_rate_volatility(tables, reg: Registry | None = None) -> DataFrame:
     )
 
 
-_GROWTH_SCHEMA = ("protocol string, market_name string, debt_asset_address string, "
-                  "hour timestamp, net_supply_rate double, growth double")
-
-
-def _accrue(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Compound one market's hourly rates in hour order (exact sequential product)."""
-    pdf = pdf.sort_values("hour", kind="stable").reset_index(drop=True)
-    gap_hours = pdf["hour"].diff().dt.total_seconds().div(3600.0)
-    rate = pdf["net_supply_rate"].fillna(0.0).shift(1)
-    factor = (1.0 + rate * gap_hours / HOURS_PER_YEAR).fillna(1.0)
-    growth = []
-    g = 1.0
-    for f in factor.to_numpy():
-        g = g * f
-        growth.append(g)
-    pdf["growth"] = growth
-    return pdf[["protocol", "market_name", "debt_asset_address", "hour", "net_supply_rate", "growth"]]
-
-
 def supply_growth_accrual(tables, reg: Registry | None = None) -> DataFrame:
     """Value of one unit supplied at a market's first hour, accrued hour by hour.
 
-    The running product is sequential, so each market's series is compounded
-    in one pandas group; a group holds one row per hour of one market.
+    An hour without a rate accrues nothing until the market's next one.
     """
-    s = hourly_series(tables, reg).select(*MARKET_KEY, "hour", "net_supply_rate")
-    return s.groupBy(*MARKET_KEY).applyInPandas(_accrue, _GROWTH_SCHEMA)
+    w = _market_window()
+    gap_hours = (F.unix_timestamp("hour") - F.unix_timestamp(F.lag("hour").over(w))) / 3600
+    rate = F.coalesce(F.lag("net_supply_rate").over(w), F.lit(0.0))
+    s = hourly_series(tables, reg).select(
+        *MARKET_KEY, "hour", "net_supply_rate",
+        F.coalesce(1 + rate * gap_hours / HOURS_PER_YEAR, F.lit(1.0)).alias("_factor"))
+    return s.select(*MARKET_KEY, "hour", "net_supply_rate",
+                    F.product("_factor").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("growth"))
 
 
 def _hour_means(tables, reg: Registry | None) -> DataFrame:
@@ -98,26 +83,20 @@ def _hour_means(tables, reg: Registry | None) -> DataFrame:
 
 
 def market_hour_grid(tables, reg: Registry | None = None) -> DataFrame:
-    """Dense market × calendar-hour grid, carrying the last observed hour forward."""
-    obs = _hour_means(tables, reg)
-    cal_hours = tables.hourly_blocks.select(F.col("hour").cast("timestamp").alias("hour")).distinct()
-    starts = obs.groupBy(*MARKET_KEY).agg(F.min("hour").alias("_first"))
-    # Each market is paired with the calendar hours from its first observation
-    # on; the market list is an aggregate that adaptive execution sizes at run
-    # time before it picks the range join.
-    grid = cal_hours.join(starts, F.col("hour") >= F.col("_first")).select(
-        *MARKET_KEY, "hour", F.lit(None).cast(f"struct<{', '.join(f'{m}:double' for m in MEASURES)}>").alias("_obs"))
-    observed = obs.select(*MARKET_KEY, "hour", F.struct(*MEASURES).alias("_obs"))
-    # Grid and observations meet in one aggregate on the market layout rather
-    # than a join; max() keeps the observed struct where there is one.
-    cells = grid.unionByName(observed).repartition(*MARKET_KEY).groupBy(*MARKET_KEY, "hour").agg(
-        F.max("_obs").alias("_obs"))
-    carry = Window.partitionBy(*MARKET_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    filled = cells.withColumn("_carried", F.last("_obs", ignorenulls=True).over(carry))
-    return filled.select(
-        *MARKET_KEY, "hour", F.col("_obs").isNotNull().alias("observed"),
-        *[F.col(f"_carried.{m}").alias(m) for m in MEASURES],
-    )
+    """Dense market × calendar-hour grid, carrying the last observed hour forward.
+
+    Each observation is repeated for the clock hours up to the market's next one, and meets the
+    calendar there in an equi-join.  A clock hour in which one observation follows another
+    belongs to both, so the exact times decide.
+    """
+    hours = tables.hourly_blocks.select(F.col("hour").alias("_cal")).distinct()
+    last = tables.hourly_blocks.agg(F.max("hour")).scalar()
+    clock = lambda c: F.date_trunc("hour", c)
+    obs = _hour_means(tables, reg).withColumn("_next", F.lead("hour").over(_market_window())).select(
+        "*", F.explode(F.sequence(clock("hour"), clock(F.coalesce("_next", last)), F.expr("INTERVAL 1 HOUR"))).alias("_clock"))
+    return obs.join(hours.withColumn("_clock", clock("_cal")), "_clock").where(
+        "_cal >= hour AND (_next IS NULL OR _cal < _next)").select(
+        *MARKET_KEY, F.col("_cal").alias("hour"), (F.col("_cal") == F.col("hour")).alias("observed"), *MEASURES)
 
 
 def stale_markets(tables, reg: Registry | None = None, min_hours: int = 6) -> DataFrame:
@@ -157,23 +136,19 @@ def index_daily_ohlc(tables, reg: Registry | None = None) -> DataFrame:
 def index_moving_average(tables, reg: Registry | None = None, window_hours: int = 168) -> DataFrame:
     """Trailing means over (h - window, h] of each hourly index.
 
-    Each index point is sent to the hours whose window it falls in and summed
-    there, so the average is a distributed group-by rather than one ordered
-    window over the whole history.
+    Time is cut into spans as long as the window.  Each span also gets the points of the span
+    before it, which is all that its own hours look back on, so spans are averaged in parallel.
     """
     # Both indexes come from one aggregation pass over the canonical table.
-    points = rate_indexes(tables, reg).selectExpr("hour", "supply_rate_index AS s", "borrow_rate_index AS b")
-    hours = points.select("hour")
-    spread = points.select(
-        F.explode(F.sequence(F.lit(0), F.lit(window_hours - 1))).alias("_k"), "hour", "s", "b")
-    spread = spread.select(
-        (F.col("hour") + F.make_dt_interval(hours=F.col("_k"))).alias("hour"), "s", "b")
-    agg = spread.join(hours, "hour", "left_semi").groupBy("hour").agg(
-        F.avg("s").alias("supply_ma_7d"), F.avg("b").alias("borrow_ma_7d"),
-        F.count("s").alias("points"))
-    return hours.join(agg, "hour", "left").select(
-        "hour", "supply_ma_7d", "borrow_ma_7d",
-        F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("points"))
+    points = rate_indexes(tables, reg).selectExpr(
+        "hour", "supply_rate_index AS s", "borrow_rate_index AS b", "unix_timestamp(hour) AS _at")
+    length = window_hours * 3600
+    spans = points.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "_span", F.expr(f"floor(_at / {length}) + _later"))
+    w = Window.partitionBy("_span").orderBy("_at").rangeBetween(1 - length, 0)
+    return spans.select(
+        "hour", "_later", F.avg("s").over(w).alias("supply_ma_7d"), F.avg("b").over(w).alias("borrow_ma_7d"),
+        F.count("s").over(w).alias("points")).where("_later = 0").drop("_later")
 
 
 def latest_rates(tables, reg: Registry | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plan shape: native expressions only, pruned scans, broadcast dimensions."""
 
 from lending_rates import Tables
-from lending_rates.operators import indexes, protocols, snapshots
+from lending_rates.operators import indexes, protocols, series, snapshots
 
 
 def plan(df) -> str:
@@ -31,3 +31,17 @@ def test_snapshot_shuffles_once_on_block(spark, sf_small):
     t = Tables(spark, sf_small)
     text = plan(snapshots.aave_snapshot(t))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_market_series_read_raw_tables_once_without_products(spark, sf_small):
+    t = Tables(spark, sf_small)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (series.rate_deltas, series.daily_rate_volatility, series.supply_growth_accrual,
+                    series.market_hour_grid, series.stale_markets, series.index_moving_average):
+            text = plan(job(t))
+            assert "CartesianProduct" not in text and "NestedLoop" not in text and "Python" not in text, job
+            assert "Pandas" not in text and text.count("/silo_raw.parquet") == 1, job
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
