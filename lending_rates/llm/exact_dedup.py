@@ -3,7 +3,8 @@
 Each arriving text is reduced to a digest.  The stream's state, kept on disk and
 never expired, holds for every digest the document that stays, where its content
 lies, and how many copies came.  Texts whose digest came more than once are then
-compared in full, so that equal digests alone never merge two documents.
+read again from the files that hold them and compared in full, so that equal digests
+alone never merge two documents.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 FILES_PER_BATCH = 10_000
+# With more files to read than this, all are read: Spark would have to look each one up in a longer list.
+LISTED_FILES = 10_000
 
 
 def without_white_space(text: Column) -> Column:
@@ -48,11 +52,42 @@ def _settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def _file(docs: DataFrame) -> Column:
+    """The file each row comes from; empty for rows that Spark computed."""
+    try:
+        docs.select("_metadata.file_path")
+    except AnalysisException:
+        return F.lit("")
+    return F.col("_metadata.file_path")
+
+
 def arrivals(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """What the state needs of each document: its digest, id, length in code points and the file that holds it."""
     return docs.select(
         digest(without_white_space(F.col("text"))).alias("digest"), "doc_id",
-        F.coalesce(F.length("text"), F.lit(0)).alias("chars"), F.input_file_name().alias("file"))
+        F.coalesce(F.length("text"), F.lit(0)).alias("chars"), _file(docs).alias("file"))
+
+
+def _in_files(docs: DataFrame, files: DataFrame) -> DataFrame:
+    """``docs`` without the files that ``files`` doesn't name, as far as a list of names can tell Spark to skip them."""
+    names = [r["file"] for r in files.select("file").distinct().limit(LISTED_FILES + 1).collect()]
+    return docs if len(names) > LISTED_FILES else docs.where(_file(docs).isin(names))
+
+
+def _add_arrivals(docs: DataFrame, folder: str, digest: Callable[[Column], Column]) -> None:
+    """Write the arrivals of those files that ``folder`` has no arrivals of yet.
+
+    All arrivals of a file are written to one file, so a stopped write never leaves some of them.
+    """
+    spark = docs.sparkSession
+    arrivals(docs.limit(0), digest).write.mode("ignore").parquet(folder)
+    files = docs.select(_file(docs).alias("file")).distinct()
+    new = saved(files.join(spark.read.parquet(folder), "file", "left_anti"))
+    if not new.where("file = ''").isEmpty():
+        raise ValueError("a state can only go on with documents that are read straight from files")
+    if not new.isEmpty():
+        came = arrivals(_in_files(docs, new), digest).join(new, "file", "left_semi")
+        came.select("digest", "doc_id", "chars", "file").repartition("file").write.mode("append").parquet(folder)
 
 
 def _best() -> Column:
@@ -77,19 +112,27 @@ def update_state(spark: SparkSession, folder: str, state: str) -> DataFrame:
                                      f"{copies} AS copies"))
 
 
-def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
+                     state: str | None = None) -> DataFrame:
     """``(doc_id, digest, keep_id, group_size, kept)`` for every document.
 
     Texts are equal when they agree after white space is deleted; null counts
     as empty.  Of equal texts the one with the most code points stays, then the
     smallest doc_id.  Rows that repeat a doc_id count as copies each.  A text
     that has no doc_id stays only where no copy has one.
+
+    ``state`` names a folder for a table that grows: each call takes the whole table, and
+    digests only the files that earlier calls with this folder have not seen.
     """
     spark = docs.sparkSession
-    folder = new_folder(spark, "arrivals")
-    arrivals(docs, digest).write.parquet(folder)
+    home = (state or new_folder(spark, "dedup")).rstrip("/")
+    folder = f"{home}/arrivals"
+    if state:
+        _add_arrivals(docs, folder, digest)
+    else:
+        arrivals(docs, digest).write.parquet(folder)
     came = spark.read.parquet(folder)
-    classes = update_state(spark, folder, new_folder(spark, "dedup-state"))
+    classes = update_state(spark, folder, f"{home}/state")
     rows = came.join(classes.drop("file"), "digest").selectExpr("doc_id", "digest", "keep_id", "copies AS group_size")
     different = _collisions(docs, came, classes, digest)
     if not different.isEmpty():
@@ -102,9 +145,11 @@ def _collisions(docs: DataFrame, came: DataFrame, classes: DataFrame, digest) ->
     """``(doc_id, digest, exact_id, exact_size)`` of documents that share a digest with a different text."""
     spark = docs.sparkSession
     folder = new_folder(spark, "hits")
-    came.join(classes.where("copies > 1"), "digest", "left_semi").select("doc_id").distinct().write.parquet(folder)
+    (came.join(classes.where("copies > 1"), "digest", "left_semi").select("doc_id", "file").distinct()
+     .write.parquet(folder))
+    found = spark.read.parquet(folder)
     text = without_white_space(F.col("text"))
-    hits = (docs.select("doc_id", "text").join(spark.read.parquet(folder), "doc_id", "left_semi")
+    hits = (_in_files(docs, found).select("doc_id", "text").join(found, "doc_id", "left_semi")
             .select("doc_id", digest(text).alias("digest"), text.alias("content"),
                     F.coalesce(F.length("text"), F.lit(0)).alias("chars"), F.lit("").alias("file")))
     texts = hits.groupBy("digest", "content").agg((-_best()["rank"]).alias("exact_id"), F.count("*").alias("exact_size"))
