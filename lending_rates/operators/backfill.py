@@ -89,7 +89,8 @@ RANGE_JOIN_PARTS = 64
 
 
 def live_silos(tables) -> DataFrame:
-    return tables.silo_markets.select("silo_address", "block_live").distinct()
+    """Each silo once, with the earliest block it is listed as live at."""
+    return tables.silo_markets.groupBy("silo_address").agg(F.min("block_live").alias("block_live"))
 
 
 def live_pairs(blocks: DataFrame, silos: DataFrame) -> DataFrame:
@@ -97,9 +98,10 @@ def live_pairs(blocks: DataFrame, silos: DataFrame) -> DataFrame:
 
     The blocks are dealt over ``RANGE_JOIN_PARTS`` parts and each part meets the
     whole silo list, so the range condition ``block > block_live`` is tested in an
-    equi-join that any number of silos can take.
+    equi-join that any number of silos can take.  The few blocks are spread over as many
+    tasks, because each of them becomes a row per silo.
     """
-    blocks = blocks.withColumn("part", F.expr(f"pmod(hash(block), {RANGE_JOIN_PARTS})"))
+    blocks = blocks.withColumn("part", F.expr(f"pmod(hash(block), {RANGE_JOIN_PARTS})")).repartition(RANGE_JOIN_PARTS, "part")
     silos = silos.selectExpr("silo_address", "block_live", f"explode(sequence(0, {RANGE_JOIN_PARTS - 1})) AS part")
     return blocks.join(silos, "part").where("block > block_live")
 
@@ -112,7 +114,7 @@ def silo_pending(tables, start: dt.datetime = DEFAULT_START, by_market: bool = F
     """
     done = tables.silo_raw.limit(0) if by_market else tables.silo_raw
     blocks = pending_blocks(tables, done, "block", start)
-    pairs = live_pairs(blocks, live_silos(tables)).select("silo_address", "block", "hour").distinct()
+    pairs = live_pairs(blocks, live_silos(tables)).select("silo_address", "block", "hour")
     if by_market:
         have = tables.silo_raw.select("silo_address", "block").distinct()
         pairs = pairs.join(have, ["silo_address", "block"], "left_anti")

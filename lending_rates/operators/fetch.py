@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lending_rates.functions.words import json_records
 from lending_rates.operators import backfill, snapshots
-from lending_rates.sources.registry import Registry, registry, sql_literal, sql_map
+from lending_rates.sources.registry import Registry, registry, sql_in, sql_literal, sql_map
 from lending_rates.sources.sinks import append_rows, stage
 from lending_rates.sources.tables import SCHEMAS, Tables
 
@@ -77,13 +77,18 @@ def call_requests(tables, reg: Registry | None = None) -> DataFrame:
     silo = [(sql_literal(lens.address), sql_literal(m), f"concat(silo_address, ',', {sql_literal(lens.underlying)})", 0)
             for m in snapshots.SILO_METHODS]
     work = [(backfill.aave_pending(tables), aave), (backfill.compound_pending(tables, reg), comet),
-            (backfill.dolomite_pending(tables), dolomite), (backfill.fluid_pending(tables), fluid),
-            (backfill.silo_pending(tables), silo)]
+            (backfill.dolomite_pending(tables), dolomite), (backfill.fluid_pending(tables), fluid)]
     parts = [_requests(rows, specs) for rows, specs in work if specs]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    # Most reads are those of silos.  Their pending list has no repeats and no other
+    # protocol uses their methods, so they need no comparison.
+    return out.distinct().unionByName(_requests(backfill.silo_pending(tables), silo))
+
+
+# Methods whose requests can follow from landed reads.
+DEPENDENT_METHODS = ("getSupplyRate", "getBorrowRate", "getVaultsEntireData")
 
 
 def dependent_requests(tables, reg: Registry) -> DataFrame:
@@ -97,14 +102,11 @@ def dependent_requests(tables, reg: Registry) -> DataFrame:
     return rates.select(*REQUEST_COLUMNS).unionByName(pages.distinct())
 
 
-# Calls are the same whatever the case of their addresses.
-CALL_KEY = ("block", "lower(contract) AS _contract", "method", "lower(args) AS _args")
-
-
 def _except_calls(requests: DataFrame, calls: DataFrame) -> DataFrame:
-    keyed = requests.selectExpr("*", CALL_KEY[1], CALL_KEY[3])
-    return keyed.join(calls.selectExpr(*CALL_KEY).distinct(), ["block", "_contract", "method", "_args"],
-                      "left_anti").select(*REQUEST_COLUMNS)
+    """``requests`` without those in ``calls``.  Calls are the same whatever the case of their addresses."""
+    made = calls.selectExpr("block AS _block", "lower(contract) AS _contract", "method AS _method", "lower(args) AS _args")
+    return requests.join(made, F.expr("block = _block AND lower(contract) = _contract AND method = _method "
+                                      "AND lower(args) = _args"), "left_anti")
 
 
 def outstanding_requests(tables, reg: Registry | None = None) -> DataFrame:
@@ -170,9 +172,13 @@ def fetch_calls(tables, transport_factory: Callable[[], Transport], target_root:
     reg = reg or registry(tables)
     root = target_root or tables.root
     made = tables.spark.createDataFrame([], ATTEMPT_SCHEMA)
-    while True:
-        landed = tables.with_tables(call_results=Tables(tables.spark, root).call_results)
-        requests = stage(_except_calls(outstanding_requests(landed, reg), made), "fetch/requests")
-        if requests.isEmpty():
-            return made
-        made = made.unionByName(append_rows(fetch(prepare(requests), transport_factory, **options), root, "call_results"))
+    landed = Tables(tables.spark, root).call_results
+    requests = stage(outstanding_requests(tables.with_tables(call_results=landed), reg), "fetch/requests")
+    while not requests.isEmpty():
+        attempts = append_rows(fetch(prepare(requests), transport_factory, **options), root, "call_results")
+        made = made.unionByName(attempts)
+        # All else was asked for already: only reads that came back just now can lead to more.
+        following = dependent_requests(tables.with_tables(call_results=attempts), reg)
+        done = landed.where(f"error IS NULL AND {sql_in('method', DEPENDENT_METHODS)}").unionByName(made)
+        requests = stage(_except_calls(following, done), "fetch/requests")
+    return made

@@ -82,3 +82,18 @@ def test_attempts_land_and_the_next_run_asks_for_the_rest(spark, folder):
     again = jobs.fetch_calls(spark, folder, MendedNode, concurrency=2, max_retries=1, retry_delay_s=0.0).collect()
     assert [(r.block, r.method, r.error) for r in again] == [(BLOCK, "depositAPY", None)]
     assert jobs.silo_ingest(spark, folder).count() == 1
+
+
+def test_all_pending_work_is_listed_once_a_run(spark, folder, monkeypatch):
+    base_folder(spark, folder)
+    resolver = ("fluid", "vault_resolver", f"0x{2:040x}", None, None, None, None, None)
+    write(spark, folder, "market_registry", [*map(tuple, Tables(spark, folder).market_registry.collect()), resolver])
+    # Made up for the test: one silo listed with two launch blocks.
+    write(spark, folder, "silo_markets", [(SILO, "one", None, 1), (SILO, "one again", None, 2)])
+    listed, real = [], fetch.call_requests
+    monkeypatch.setattr(fetch, "call_requests", lambda *args: listed.append(args) or real(*args))
+    rows = jobs.fetch_calls(spark, folder, Node, concurrency=2, max_retries=0, retry_delay_s=0.0).collect()
+    assert len(listed) == 1
+    assert sorted(r.args for r in rows if r.method == "getVaultsEntireData") == ["0", "1", "2", "3"]
+    assert len([r for r in rows if r.method == "borrowAPY"]) == 1
+    assert len({(r.contract, r.method, r.args) for r in rows}) == len(rows)
