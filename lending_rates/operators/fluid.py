@@ -8,7 +8,7 @@ across blocks and combined before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lending_rates.functions.fixed_point import dbl, safe_div, token_units
@@ -23,38 +23,37 @@ def fluid_debt_by_token(tables, reg: Registry | None = None) -> DataFrame:
                     F.col("vaults").cast("bigint"))
 
 
-def _clean_vaults(tables) -> DataFrame:
-    """Distinct vault rows with lower-cased addresses, laid out by block.
+def _per_vault(tables, keys: list[str], measures: dict[str, str]) -> DataFrame:
+    """SQL ``measures`` over the distinct rows of each vault, by block and ``keys``; addresses are lower-cased.
 
-    Every report below groups by block first, so one shuffle on ``block``
-    serves the de-duplication, the per-vault sums and the per-token window.
-    A block holds at most one row per vault, so no block is a hot key.
+    Exact repeats have to be found among whole rows, which are wide.  They are shuffled
+    and sorted once, by block first; everything after that walks the sorted rows and holds
+    one vault at a time.  In a measure, ``_new`` is true on the first of equal rows.
     """
-    return tables.fluid_vault_raw.repartition("block").distinct().select(
-        F.lower("vault").alias("vault"), "total_borrowed", "borrow_rate",
-        F.lower("debt_token").alias("debt_token"), F.lower("collateral_token").alias("collateral_token"),
-        "block")
+    table = tables.fluid_vault_raw
+    rows = table.repartition("block").select(
+        "block", *[F.lower(c).alias(f"_{c}") for c in (*keys, "vault")], *[c for c in table.columns if c != "block"])
+    vault = f"PARTITION BY block, {', '.join(f'_{c}' for c in (*keys, 'vault'))}"
+    ordered = f"({vault} ORDER BY {', '.join(c for c in table.columns if c != 'block')})"
+    numbered = rows.selectExpr("*", f"row_number() OVER {ordered} AS _n", f"rank() OVER {ordered} AS _rank")
+    per_vault = numbered.withColumn("_new", F.expr("_n = _rank")).selectExpr(
+        "*", *[f"{sql} OVER ({vault}) AS {name}" for name, sql in measures.items()]).where("_n = 1")
+    return per_vault.selectExpr("block", *[f"_{c} AS {c}" for c in (*keys, "vault")], *measures)
 
 
 def vault_concentration(tables) -> DataFrame:
     """Largest vault, its share and the Herfindahl index per block and debt token."""
-    per_vault = _clean_vaults(tables).groupBy("block", "debt_token", "vault").agg(
-        F.sum(F.col("total_borrowed").cast("double")).alias("debt"))
-    w = Window.partitionBy("block", "debt_token")
-    shares = per_vault.withColumn("_total", F.sum("debt").over(w))
-    shares = shares.withColumn("_share", F.expr(safe_div(dbl("debt"), dbl("_total"))))
-    agg = shares.groupBy("block", "debt_token").agg(
+    per_vault = _per_vault(tables, ["debt_token"], {"debt": "sum(CASE WHEN _new THEN CAST(total_borrowed AS DOUBLE) END)"})
+    agg = per_vault.groupBy("block", "debt_token").agg(
         F.count(F.lit(1)).alias("vaults"),
-        F.first("_total").alias("_total"),
+        F.sum("debt").alias("_total"),
         # Largest debt first, then the smallest address.
-        F.min(F.struct((-F.col("debt")).alias("k"), F.col("vault").alias("v"), F.col("_share").alias("s"))).alias("_top"),
-        F.sum(F.col("_share") * F.col("_share")).alias("hhi"),
+        F.min(F.struct((-F.col("debt")).alias("k"), F.col("vault").alias("v"), F.col("debt").alias("d"))).alias("_top"),
+        F.sum(F.col("debt") * F.col("debt")).alias("_squares"),
     )
-    return agg.select(
-        "block", "debt_token", F.col("vaults").cast("bigint"),
-        F.col("_total").cast("double").alias("total_debt"), F.col("_top.v").alias("top_vault"),
-        F.col("_top.s").alias("top_share"),
-        F.when(F.col("_total") != 0, F.col("hhi")).alias("hhi"))
+    return agg.selectExpr(
+        "block", "debt_token", "CAST(vaults AS BIGINT) AS vaults", "_total AS total_debt", "_top.v AS top_vault",
+        f"{safe_div('_top.d', '_total')} AS top_share", f"{safe_div('_squares', '_total * _total')} AS hhi")
 
 
 def vault_debt_by_collateral(tables) -> DataFrame:
@@ -64,10 +63,8 @@ def vault_debt_by_collateral(tables) -> DataFrame:
     expansion), so the whole report runs on the one shuffle by block.  A sum too
     large to store is NULL.
     """
-    rows = _clean_vaults(tables)
-    per_vault = rows.groupBy("block", "collateral_token", "debt_token", "vault").agg(
-        F.expr("try_sum(total_borrowed)").alias("_debt"),
-        F.expr("max(CAST(total_borrowed = 0 AS INT))").alias("_zero"))
+    per_vault = _per_vault(tables, ["collateral_token", "debt_token"], {
+        "_debt": "try_sum(CASE WHEN _new THEN total_borrowed END)", "_zero": "max(CAST(total_borrowed = 0 AS INT))"})
     agg = per_vault.groupBy("block", "collateral_token", "debt_token").agg(
         F.expr("count(1)").alias("vaults"), F.expr("if(count(_debt) = count(1), try_sum(_debt), NULL)").alias("total_borrowed"),
         F.expr("sum(_zero)").alias("zero_debt_vaults"))

@@ -1,7 +1,7 @@
 """Plan shape: native expressions only, pruned scans, broadcast dimensions."""
 
 from lending_rates import Tables
-from lending_rates.operators import indexes, protocols, series, snapshots
+from lending_rates.operators import fluid, indexes, protocols, series, snapshots
 
 
 def plan(df) -> str:
@@ -45,3 +45,11 @@ def test_market_series_read_raw_tables_once_without_products(spark, sf_small):
             assert "Pandas" not in text and text.count("/silo_raw.parquet") == 1, job
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_vault_reports_hold_whole_rows_once(spark, sf_small):
+    t = Tables(spark, sf_small)
+    for job in (fluid.vault_concentration, fluid.vault_debt_by_collateral):
+        text = plan(job(t))
+        wide = [line for line in text.splitlines() if "HashAggregate" in line and "borrow_rate" in line]
+        assert not wide and text.count("Sort [") == 1 and text.count("Exchange hashpartitioning") == 1, job
