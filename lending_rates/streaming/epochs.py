@@ -58,13 +58,15 @@ def land(df: DataFrame, folder: str, epoch_id: int, block_col: str) -> None:
     """Append a micro-batch to a landed table partitioned by (block_range, epoch).
 
     Dynamic partition overwrite replaces only this epoch's partitions, so a
-    replayed epoch rewrites its own rows and never duplicates them.
+    replayed epoch rewrites its own rows and never duplicates them.  A task sorts
+    its rows before it writes them, so they are first dealt out by range, in
+    amounts that do not depend on how large the arriving files are.
     """
     from pyspark.sql import functions as F
 
     keyed = df.withColumns({"block_range": F.floor(F.col(block_col) / BLOCK_RANGE).cast("bigint"),
                             "epoch": F.lit(epoch_id).cast("bigint")})
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (keyed.hint("rebalance", F.col("block_range")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("block_range", "epoch").parquet(folder))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lending_rates import Tables
 from lending_rates.operators import calendar, indexes, ingest
 from lending_rates.sources.tables import BLOCK_COLUMN, RAW_TABLES, table_path
-from lending_rates.streaming import ingest_stream
+from lending_rates.streaming import epochs, ingest_stream
 from lending_rates.streaming.calendar_stream import run_streaming_calendar
 from lending_rates.streaming.ingest_stream import run_ingest_stream
 from lending_rates.streaming.rate_index_stream import run_streaming_rate_index
@@ -147,3 +147,11 @@ def test_rate_index_stream_updates_old_hours(spark, sf_small, folder):
     for h, row in w.items():
         for x, y in zip(g[h], row):
             assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-9)
+
+
+def test_landed_rows_are_dealt_out_by_block_range(spark, folder):
+    # Each of the four tasks has rows of all three ranges.
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id * 1000 % 300000 AS block")
+    epochs.land(rows, f"{folder}/landed", 0, "block")
+    assert len(spark.read.parquet(f"{folder}/landed").inputFiles()) == 3
+    assert epochs.read_landed(spark, f"{folder}/landed", "block bigint").count() == 4000
